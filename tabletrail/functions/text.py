@@ -28,14 +28,14 @@ def split_fields(c: Column | str, pattern: str = ",", drop_trailing: bool = True
     gives none, while an empty line still gives one empty token.
     """
     c = _col(c)
-    parts = F.split(c, pattern, -1)
     if not drop_trailing:
-        return parts
-    kept = F.size(parts) - F.coalesce(
-        F.array_position(F.reverse(F.transform(parts, lambda t: t != F.lit(""))), True) - 1,
-        F.size(parts),
+        return F.split(c, pattern, -1)
+    stripped = F.regexp_replace(c, f"(?:{pattern})+$", "")
+    return (
+        F.when(c == "", F.array(F.lit("")))
+        .when(stripped == "", F.array().cast("array<string>"))
+        .otherwise(F.split(stripped, pattern, -1))
     )
-    return F.when(c == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, kept))
 
 
 def split_quoted(c: Column | str) -> Column:
