@@ -7,7 +7,7 @@ every field they need is valid and report rejects as a count, never by failing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabletrail.functions.math import array_sum
@@ -119,19 +119,40 @@ def parse_delimited_ids(line: Column, separator: str, n_ints: int, with_number:
     return keep, fields
 
 
-def parse_ratings(lines: DataFrame, line: str = "line", key: str = "line_id") -> DataFrame:
+def _kept(lines: DataFrame, keep: Column, observation: Observation | None) -> DataFrame:
+    """Filter on ``keep``; with an observation, count lines read and rejected in the
+    same pass (each line once, whatever the number of later actions on the result)."""
+    if observation is None:
+        return lines.where(keep)
+    flagged = lines.withColumn("__keep", keep).observe(
+        observation,
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(~F.col("__keep")).alias("lines_rejected"),
+    )
+    return flagged.where("__keep").drop("__keep")
+
+
+def parse_ratings(
+    lines: DataFrame, line: str = "line", key: str = "line_id", observation: Observation | None = None
+) -> DataFrame:
     """``user::movie::rating[::more]`` lines to ``key, user_id, movie_id, rating``."""
     keep, (user, movie, rating) = parse_delimited_ids(F.col(line), RATING_SEPARATOR, 2, True)
-    return lines.where(keep).select(key, user.alias("user_id"), movie.alias("movie_id"), rating.alias("rating"))
+    return _kept(lines, keep, observation).select(
+        key, user.alias("user_id"), movie.alias("movie_id"), rating.alias("rating")
+    )
 
 
-def parse_play_counts(lines: DataFrame, line: str = "line", key: str = "line_id") -> DataFrame:
+def parse_play_counts(
+    lines: DataFrame, line: str = "line", key: str = "line_id", observation: Observation | None = None
+) -> DataFrame:
     """``user artist count`` lines (single space or tab separators) to plays.
 
     Leading blanks and doubled separators make empty fields, which reject the line.
     """
     keep, (user, artist, plays) = parse_delimited_ids(F.col(line), WHITESPACE_SEPARATOR, 2, True)
-    return lines.where(keep).select(key, user.alias("user_id"), artist.alias("artist_id"), plays.alias("plays"))
+    return _kept(lines, keep, observation).select(
+        key, user.alias("user_id"), artist.alias("artist_id"), plays.alias("plays")
+    )
 
 
 def parse_aliases(lines: DataFrame, line: str = "line", key: str = "line_id") -> DataFrame:
