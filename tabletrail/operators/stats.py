@@ -121,9 +121,12 @@ def crosstab_long(df: DataFrame, row: Column | str, col: Column | str, row_name:
     grid = counts.select(large).distinct().select(
         large, F.explode(F.array(*[F.lit(v).cast(field) for v in small_values])).alias(small)
     )
-    keys = [grid[row_name].eqNullSafe(counts[row_name]), grid[col_name].eqNullSafe(counts[col_name])]
-    return grid.join(counts, keys, "left").select(
-        grid[row_name], grid[col_name], F.coalesce(counts["count"], F.lit(0)).cast("bigint").alias("count")
+    found = counts.select(
+        F.col(row_name).alias("__row"), F.col(col_name).alias("__col"), F.col("count").alias("__count")
+    )
+    keys = [F.col(row_name).eqNullSafe(F.col("__row")), F.col(col_name).eqNullSafe(F.col("__col"))]
+    return grid.join(found, keys, "left").select(
+        row_name, col_name, F.coalesce(F.col("__count"), F.lit(0)).cast("bigint").alias("count")
     )
 
 

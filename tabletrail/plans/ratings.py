@@ -38,3 +38,89 @@ def parse_rating_lines_job(spark: SparkSession, base: str) -> JobResult:
 def rating_lines_parsed(spark: SparkSession, base: str) -> DataFrame:
     """Kept rating lines with user, movie and rating."""
     return parse_rating_lines_job(spark, base).table
+
+
+# --- rating factorisation ----------------------------------------------------------------------
+
+ALS_PARAMS = {"rank": 12, "reg_param": 0.1, "max_iter": 20, "seed": 42}
+TEST_SHARE = 0.2
+SPLIT_SEED = 42
+
+
+def rating_model(spark: SparkSession, base: str):
+    """The fitted rating factorisation and the part-labelled ratings.
+
+    A hash of the line id puts about 20% of kept lines in the test part; the fit
+    on the rest is saved under the shared work folder and reused by later runs.
+    """
+    from pyspark.sql import functions as F
+
+    from tabletrail.operators import models, splits
+    from tabletrail.session import stable_work_dir
+
+    labelled = parsed_ratings(spark, base).withColumn(
+        "part", splits.keyed_part("line_id", [1 - TEST_SHARE, TEST_SHARE], ["train", "test"], SPLIT_SEED)
+    )
+    path = stable_work_dir(spark, "movie_rating_als", base, repr(sorted(ALS_PARAMS.items())), "v1")
+    model = models.fit_or_load(
+        models.als_estimator("user_id", "movie_id", "rating", **ALS_PARAMS),
+        labelled.where(F.col("part") == "train"),
+        path,
+        models.ALSModel,
+    )
+    return model, labelled
+
+
+def movie_rating_als_job(spark: SparkSession, base: str) -> JobResult:
+    """Parse ratings, fit on 80%, and report held-out error after dropping cold starts.
+
+    ``rmse`` and ``mse`` are over scored pairs; ``mse_all`` divides the same error
+    sum by every test pair.
+    """
+    from pyspark.sql import functions as F
+
+    from tabletrail.operators import metrics
+
+    lines_read = read_table(spark, base, "rating_lines").count()
+    model, labelled = rating_model(spark, base)
+    sizes = labelled.agg(
+        F.count(F.lit(1)).alias("kept"),
+        F.count_if(F.col("part") == "train").alias("train"),
+        F.count_if(F.col("part") == "test").alias("test"),
+    ).first()
+    err = metrics.scored_error(model.transform(labelled.where(F.col("part") == "test")), "rating", "prediction")
+    table = err.select(
+        F.lit(lines_read).cast("bigint").alias("lines_read"),
+        F.lit(sizes["kept"]).cast("bigint").alias("lines_kept"),
+        F.lit(sizes["train"]).cast("bigint").alias("train_rows"),
+        F.col("test_rows").cast("bigint").alias("test_rows"),
+        F.col("scored_rows").cast("bigint").alias("scored_rows"),
+        F.col("dropped_rows").cast("bigint").alias("dropped_rows"),
+        "rmse",
+        "mse",
+        "mse_all",
+    )
+    return JobResult(table=table, metrics={"lines_rejected": lines_read - sizes["kept"]})
+
+
+def movie_rating_als(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out error of the rank-12 rating factorisation with line counts."""
+    return movie_rating_als_job(spark, base).table
+
+
+def movie_rating_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted rating for every held-out user/movie pair (NaN when unseen)."""
+    from pyspark.sql import functions as F
+
+    model, labelled = rating_model(spark, base)
+    return model.transform(labelled.where(F.col("part") == "test")).select(
+        "line_id", "user_id", "movie_id", "rating", "prediction"
+    )
+
+
+def rating_factors(spark: SparkSession, base: str) -> DataFrame:
+    """Latent user and movie factor vectors of the fitted rating model."""
+    from tabletrail.operators import models
+
+    model, _ = rating_model(spark, base)
+    return models.latent_factors(model)
