@@ -205,3 +205,59 @@ def mpg_training_summary(spark: SparkSession, base: str) -> DataFrame:
     """Objective value per solver iteration, with the total iteration count."""
     _, _, _, path = mpg_model(spark, base)
     return spark.read.parquet(f"{path}/history")
+
+
+# --- file exports ------------------------------------------------------------------------------
+
+CARS_OF_YEAR = 2012
+
+
+def car_specs_export_job(spark: SparkSession, input_dir: str, output_dir: str):
+    """Read the car table, write it as CSV with a header and as Parquet partitioned by
+    year (each replacing any earlier output), and read the Parquet copy back.
+
+    The copy is read with the declared schema and columns in their original order,
+    so a null year comes back null and the partition column keeps its type.
+    """
+    from tabletrail.plans.results import JobResult
+    from tabletrail.sources.files import read_parquet, write_csv, write_partitioned
+
+    cars = _cars(spark, input_dir)
+    rows_read = cars.count()
+    csv_path = write_csv(cars, f"{output_dir}/csv", mode="overwrite")
+    parquet_path = write_partitioned(cars, f"{output_dir}/by_year", ["year"], mode="overwrite")
+    back = read_parquet(spark, parquet_path, SCHEMAS["car_specs"]).select(*CAR_COLUMNS)
+    return JobResult(table=back, metrics={"rows_read": rows_read}, outputs={"csv": csv_path, "parquet": parquet_path})
+
+
+def car_specs_export(spark: SparkSession, base: str) -> DataFrame:
+    """Car rows read back from the year-partitioned Parquet copy."""
+    from tabletrail.session import new_work_dir
+
+    return car_specs_export_job(spark, base, new_work_dir(spark, "car_specs_export_job")).table
+
+
+def car_specs_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Car rows written as CSV with a header to a new folder and read back unchanged."""
+    from tabletrail.session import new_work_dir
+    from tabletrail.sources.files import read_csv, write_csv
+
+    out = write_csv(_cars(spark, base), new_work_dir(spark, "car_specs_csv_roundtrip"))
+    return read_csv(spark, out, SCHEMAS["car_specs"], multiline=True)
+
+
+def cars_of_year(spark: SparkSession, base: str) -> DataFrame:
+    """Cars of model year 2012, read from a year-partitioned Parquet copy.
+
+    Only the ``year=2012`` folder is scanned: the filter on the partition column
+    becomes a partition filter of the scan.
+    """
+    from tabletrail.session import new_work_dir
+    from tabletrail.sources.files import read_parquet, write_partitioned
+
+    out = write_partitioned(_cars(spark, base), new_work_dir(spark, "cars_of_year"), ["year"], mode="errorifexists")
+    return read_parquet(spark, out, SCHEMAS["car_specs"]).where(F.col("year") == CARS_OF_YEAR).select(*CAR_COLUMNS)
+
+
+CARS_OF_YEAR_SQL = f"SELECT * FROM car_specs WHERE year = {CARS_OF_YEAR}"
+CAR_SPECS_ROUNDTRIP_SQL = "SELECT * FROM car_specs"

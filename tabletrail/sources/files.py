@@ -39,9 +39,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header. Without a schema every column is a string."""
-    reader = spark.read.option("header", True).option("nullValue", CSV_NULL)
+def read_csv(
+    spark: SparkSession, path: str, schema: str | T.StructType | None = None, multiline: bool = False
+) -> DataFrame:
+    """Read CSV with a header. Without a schema every column is a string.
+
+    ``multiline`` allows quoted values with line breaks; each file is then read by
+    one task, which suits folders of many part files such as :func:`write_csv` makes.
+    """
+    reader = spark.read.option("header", True).option("nullValue", CSV_NULL).option("multiLine", multiline)
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if schema is not None:
         reader = reader.schema(schema)
