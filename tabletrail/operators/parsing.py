@@ -11,14 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabletrail.functions.math import array_sum
-from tabletrail.functions.text import (
-    NUMBER_TOKEN,
-    finite_number_or_null,
-    int32_or_null,
-    is_int32,
-    split_fields,
-    split_quoted,
-)
+from tabletrail.functions.text import NUMBER_TOKEN, is_int32, split_fields, split_quoted
 
 WHITESPACE_SEPARATOR = r"[ \t]"
 RATING_SEPARATOR = "::"
@@ -102,20 +95,38 @@ def token_sum(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+# Token grammars used inside whole-line patterns (no anchors).
+_INT = r"[+-]?[0-9]+"
+_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def delimited_line_pattern(separator: str, n_ints: int, with_number: bool) -> str:
+    """Whole-line pattern: ``n_ints`` integer fields, optionally a number field,
+    then optionally a separator and anything (further fields are ignored).
+
+    Fields cannot contain the separator, so matching this pattern is the same as
+    splitting at every separator and checking the leading fields, but it reads
+    each line once instead of splitting it once per field reference.
+    """
+    fields = [f"({_INT})"] * n_ints + ([f"({_NUMBER})"] if with_number else [])
+    return "^" + separator.join(fields) + f"(?:{separator}.*)?$"
+
+
 def parse_delimited_ids(line: Column, separator: str, n_ints: int, with_number: bool) -> tuple[Column, list[Column]]:
-    """Split ``line`` at every ``separator`` match and validate leading fields.
+    """Validate the leading fields of ``line`` and return (keep flag, parsed fields).
 
     The first ``n_ints`` fields must be 32-bit integers and, with ``with_number``,
-    the next a finite decimal; later fields are ignored. Returns the keep flag and
-    the parsed fields (null where invalid).
+    the next a finite decimal (exponent allowed). Invalid fields parse to null.
     """
-    parts = F.split(line, separator, -1)
-    fields = [int32_or_null(F.get(parts, i)) for i in range(n_ints)]
+    pattern = delimited_line_pattern(separator, n_ints, with_number)
+    fields = [F.regexp_extract(line, pattern, i + 1).try_cast("int") for i in range(n_ints)]
     if with_number:
-        fields.append(finite_number_or_null(F.get(parts, n_ints)))
-    keep = F.lit(True)
+        number = F.regexp_extract(line, pattern, n_ints + 1).try_cast("double")
+        fields.append(F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number))
+    keep = line.rlike(pattern)
     for f in fields:
         keep = keep & f.isNotNull()
+    fields = [F.when(line.rlike(pattern), f) for f in fields]
     return keep, fields
 
 
@@ -158,12 +169,12 @@ def parse_play_counts(
 def parse_aliases(lines: DataFrame, line: str = "line", key: str = "line_id") -> DataFrame:
     """``alias<TAB>canonical`` lines to ``key, alias_id, canonical_id``.
 
-    A line with an empty alias field is dropped rather than read as id 0; a line
-    whose first two fields are not both integers is rejected.
+    A line with an empty alias field is dropped rather than read as id 0 (an empty
+    field is not an integer); a line whose first two fields are not both integers
+    is rejected.
     """
     keep, (alias, canonical) = parse_delimited_ids(F.col(line), WHITESPACE_SEPARATOR, 2, False)
-    first_empty = F.get(F.split(F.col(line), WHITESPACE_SEPARATOR, -1), 0) == ""
-    return lines.where(keep & ~first_empty).select(
+    return lines.where(keep).select(
         key, alias.alias("alias_id"), canonical.alias("canonical_id")
     )
 

@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Session setting whose value is part of every resumable-state key.
+STATE_TAG = "spark.tabletrail.stateTag"
+
 
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for job outputs and checkpoints.
@@ -27,10 +30,9 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="tabletrail-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tabletrail-"))
+        root = spark.sparkContext.getCheckpointDir()
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -45,8 +47,10 @@ def stable_work_dir(spark: SparkSession, job: str, *key: str) -> str:
 
     Used for state that must survive a stop, such as stream checkpoints and saved
     models: a rerun with the same inputs finds and resumes what an earlier run left.
+    Setting ``spark.tabletrail.stateTag`` to a new value starts all such state afresh.
     """
-    digest = hashlib.sha1("\x1f".join(key).encode("utf-8")).hexdigest()[:16]
+    tag = spark.conf.get(STATE_TAG, "")
+    digest = hashlib.sha1("\x1f".join((tag, *key)).encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/tabletrail/{job}/{digest}"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
+import uuid
 from collections import Counter
 
 import duckdb
@@ -32,10 +32,8 @@ def spark():
         .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tabletrail-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    # Saved models and stream checkpoints from earlier test sessions are not reused.
+    session.conf.set("spark.tabletrail.stateTag", f"test-{uuid.uuid4().hex}")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
