@@ -20,7 +20,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletrail.session import path_exists
+from tabletrail.session import path_exists, work_root
 
 
 def fit_or_load(
@@ -150,41 +150,45 @@ def kmeans_estimator(k: int, seed: int, max_iter: int = 100) -> KMeans:
     return KMeans(featuresCol="features", predictionCol="prediction", k=k, seed=seed, maxIter=max_iter)
 
 
-def numbered_clusters(model: KMeansModel, points: DataFrame, key: str) -> DataFrame:
-    """``key, cluster`` with clusters numbered 0..k-1 by their smallest key.
+def cluster_summary(model: KMeansModel, points: DataFrame, key: str, x: str, y: str) -> DataFrame:
+    """One row per cluster: model ``prediction``, ``cluster`` number, centre, size and cost.
 
-    Model cluster ids depend on initialisation; numbering by smallest member makes
-    the labels a property of the clustering itself. The renumbering table has one
-    row per cluster, so broadcasting it is bounded by k.
+    Clusters are numbered 0..k-1 by their smallest ``key``, which makes the labels
+    a property of the clustering rather than of the initialisation. The centre is
+    the mean of the cluster's points and ``cost`` the clustering's total squared
+    distance of points to their own centre, repeated on every row. Two passes over
+    the points: one grouped aggregation, then distances against the k-row centre
+    table (broadcast, bounded by k). The k-row result is checkpointed so that
+    later uses do not rescan the points.
     """
-    assigned = model.transform(points).select(key, "prediction")
-    firsts = assigned.groupBy("prediction").agg(F.min(key).alias("first_key"))
     from pyspark.sql import Window
 
-    order = firsts.select(
-        "prediction", (F.row_number().over(Window.orderBy("first_key")) - 1).cast("int").alias("cluster")
+    work_root(points.sparkSession)
+    scored = model.transform(points).select(key, x, y, "prediction")
+    stats = scored.groupBy("prediction").agg(
+        F.min(key).alias("first_key"), F.avg(x).alias("centre_x"), F.avg(y).alias("centre_y"),
+        F.count(F.lit(1)).alias("size"),
     )
-    return assigned.join(F.broadcast(order), "prediction").select(key, "cluster")
-
-
-def cluster_report(assigned: DataFrame, points: DataFrame, key: str, x: str, y: str) -> DataFrame:
-    """Per cluster: centre (mean of its points), size and the clustering's total cost.
+    numbered = stats.select(
+        "prediction", "centre_x", "centre_y", "size",
+        (F.row_number().over(Window.orderBy("first_key")) - 1).cast("int").alias("cluster"),
+    ).checkpoint(eager=True)
+    sq = F.pow(F.col(x) - F.col("centre_x"), 2) + F.pow(F.col(y) - F.col("centre_y"), 2)
+    per_cluster = (
+        scored.join(F.broadcast(numbered.select("prediction", "centre_x", "centre_y")), "prediction")
+        .groupBy("prediction")
+        .agg(F.sum(sq).alias("cluster_cost"))
+    )
+    return numbered.join(per_cluster, "prediction").select(
+        "prediction", "cluster", "centre_x", "centre_y", "size",
+        F.sum("cluster_cost").over(Window.partitionBy()).alias("cost"),
+    ).checkpoint(eager=True)
 
-    Cost is the sum over all points of the squared distance to their own cluster's
-    centre, computed in a second pass against the k-row centre table.
-    """
-    from pyspark.sql import Window
 
-    joined = points.select(key, x, y).join(assigned, key)
-    centres = joined.groupBy("cluster").agg(
-        F.avg(x).alias("centre_x"), F.avg(y).alias("centre_y"), F.count(F.lit(1)).alias("size")
-    )
-    sq = F.pow(F.col(x) - F.col("centre_x"), 2) + F.pow(F.col(y) - F.col("centre_y"), 2)
-    per_cluster = joined.join(F.broadcast(centres.select("cluster", "centre_x", "centre_y")), "cluster").groupBy(
-        "cluster"
-    ).agg(F.sum(sq).alias("cluster_cost"))
-    return centres.join(per_cluster, "cluster").select(
-        "cluster", "centre_x", "centre_y", "size", F.sum("cluster_cost").over(Window.partitionBy()).alias("cost")
+def numbered_clusters(model: KMeansModel, points: DataFrame, key: str, summary: DataFrame) -> DataFrame:
+    """``key, cluster`` for every point, with the numbering of :func:`cluster_summary`."""
+    return model.transform(points).join(F.broadcast(summary.select("prediction", "cluster")), "prediction").select(
+        key, "cluster"
     )
 
 
@@ -192,18 +196,25 @@ def cluster_report(assigned: DataFrame, points: DataFrame, key: str, x: str, y:
 
 
 def als_estimator(user: str, item: str, rating: str, rank: int = 12, reg_param: float = 0.1,
-                  max_iter: int = 20, seed: int = 42, checkpoint_interval: int = 5) -> ALS:
+                  max_iter: int = 20, seed: int = 42, checkpoint_interval: int = 5, blocks: int = 10) -> ALS:
     """Explicit-feedback ALS. Unseen users or items score NaN (``coldStartStrategy="nan"``);
     every ``checkpoint_interval`` rounds the factors are checkpointed to the
     session's checkpoint folder, cutting lineage so a lost executor costs at most
-    that many rounds."""
+    that many rounds. ``blocks`` sets the user and item block counts, the
+    parallelism of each alternating solve."""
     return ALS(
         userCol=user, itemCol=item, ratingCol=rating, rank=rank, regParam=reg_param, maxIter=max_iter,
         implicitPrefs=False, nonnegative=False, coldStartStrategy="nan", seed=seed,
-        checkpointInterval=checkpoint_interval,
+        checkpointInterval=checkpoint_interval, numUserBlocks=blocks, numItemBlocks=blocks,
     )
 
 
+def solve_blocks(spark: SparkSession) -> int:
+    """Block count for ALS: the session's shuffle partitions, which are sized for
+    the data, and at least Spark's default of 10."""
+    return max(10, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def latent_factors(model: ALSModel) -> DataFrame:
     """``kind`` ('user' or 'item'), ``id`` and ``features`` of a fitted ALS model."""
     users = model.userFactors.select(F.lit("user").alias("kind"), "id", "features")

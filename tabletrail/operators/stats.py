@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabletrail.session import work_root
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -105,6 +107,7 @@ def crosstab_long(df: DataFrame, row: Column | str, col: Column | str, row_name:
     pairs = df.select(_col(row).alias(row_name), _col(col).alias(col_name))
     # The pair counts are at most grid-sized; a reliable checkpoint computes them
     # in one pass over the input and serves the small reads that follow.
+    work_root(df.sparkSession)
     counts = pairs.groupBy(row_name, col_name).agg(F.count(F.lit(1)).alias("count")).checkpoint(eager=True)
 
     def distinct_values(c: str) -> list:

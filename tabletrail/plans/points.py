@@ -30,8 +30,8 @@ def complete_points(spark: SparkSession, base: str) -> DataFrame:
     return models.assemble_features(points, ["X", "Y"])
 
 
-def cluster_assignments_by_k(spark: SparkSession, base: str) -> dict[int, DataFrame]:
-    """``point_id, cluster`` per k, clusters numbered by their smallest point id."""
+def clusterings(spark: SparkSession, base: str) -> dict[int, tuple]:
+    """For each k: the fitted model, the complete points and the cluster summary."""
     from tabletrail.operators import models
     from tabletrail.session import stable_work_dir
 
@@ -40,24 +40,29 @@ def cluster_assignments_by_k(spark: SparkSession, base: str) -> dict[int, DataFr
     for k in CLUSTER_KS:
         path = stable_work_dir(spark, "kmeans", base, f"k={k}", f"seed={CLUSTER_SEED}", "v1")
         model = models.fit_or_load(models.kmeans_estimator(k, CLUSTER_SEED), points, path, models.KMeansModel)
-        out[k] = models.numbered_clusters(model, points, "point_id")
+        out[k] = (model, points, models.cluster_summary(model, points, "point_id", "X", "Y"))
+    return out
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
 def point_clustering_job(spark: SparkSession, base: str):
     """Cluster points at k = 2 and k = 4; report centres, sizes and cost per k."""
-    from tabletrail.operators import models, relational
+    from tabletrail.operators import relational
     from tabletrail.plans.results import JobResult
 
     audit = relational.missing_audit(read_table(spark, base, "map_points"), ["X", "Y"]).first()
-    points = complete_points(spark, base)
-    reports = [
-        models.cluster_report(assigned, points, "point_id", "X", "Y").select(F.lit(k).alias("k"), "*")
-        for k, assigned in cluster_assignments_by_k(spark, base).items()
-    ]
-    table = reports[0]
-    for r in reports[1:]:
-        table = table.unionByName(r)
+    table = _union(
+        [
+            summary.select(F.lit(k).alias("k"), "cluster", "centre_x", "centre_y", "size", "cost")
+            for k, (_, _, summary) in clusterings(spark, base).items()
+        ]
+    )
     return JobResult(table=table, metrics={"dropped_points": audit["dropped_rows"]})
 
 
@@ -68,18 +73,21 @@ def point_clustering(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_assignments(spark: SparkSession, base: str) -> DataFrame:
     """Cluster of each complete point under the k = 2 and k = 4 models."""
-    parts = [a.select("point_id", F.lit(k).alias("k"), "cluster") for k, a in cluster_assignments_by_k(spark, base).items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    from tabletrail.operators import models
+
+    return _union(
+        [
+            models.numbered_clusters(model, points, "point_id", summary).select("point_id", F.lit(k).alias("k"), "cluster")
+            for k, (model, points, summary) in clusterings(spark, base).items()
+        ]
+    )
 
 
 def cluster_cost(spark: SparkSession, base: str) -> DataFrame:
     """Within-cluster sum of squared distances per k."""
-    return point_clustering(spark, base).groupBy("k").agg(F.max("cost").alias("cost"))
+    return _union([s.select(F.lit(k).alias("k"), "cost").limit(1) for k, (_, _, s) in clusterings(spark, base).items()])
 
 
 def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Number of points in each cluster per k."""
-    return point_clustering(spark, base).select("k", "cluster", "size")
+    return _union([s.select(F.lit(k).alias("k"), "cluster", "size") for k, (_, _, s) in clusterings(spark, base).items()])

@@ -63,7 +63,7 @@ def rating_model(spark: SparkSession, base: str):
     )
     path = stable_work_dir(spark, "movie_rating_als", base, repr(sorted(ALS_PARAMS.items())), "v1")
     model = models.fit_or_load(
-        models.als_estimator("user_id", "movie_id", "rating", **ALS_PARAMS),
+        models.als_estimator("user_id", "movie_id", "rating", blocks=models.solve_blocks(spark), **ALS_PARAMS),
         labelled.where(F.col("part") == "train"),
         path,
         models.ALSModel,
