@@ -10,6 +10,12 @@ _SLASH_LONG = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 _ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 
 
+def to_date(c: Column | str, fmt: str | None = None) -> Column:
+    """Text to a date (ISO form by default); null instead of failing on bad text."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.try_to_date(col, fmt) if fmt else F.try_to_date(col)
+
+
 def parse_order_date(c: Column | str, pivot: int = 50) -> Column:
     """Parse ``M/d/yy``, ``M/d/yyyy`` or ``yyyy-MM-dd`` text (trimmed) to a date.
 

@@ -220,3 +220,42 @@ def latent_factors(model: ALSModel) -> DataFrame:
     users = model.userFactors.select(F.lit("user").alias("kind"), "id", "features")
     items = model.itemFactors.select(F.lit("item").alias("kind"), "id", "features")
     return users.unionByName(items)
+
+
+# --- fit, score and audit helpers over plain column names ---------------------------------------
+
+
+def fit_linear(train: DataFrame, label: str, features: Sequence[str], **params) -> LinearRegressionModel:
+    """Assemble ``features`` and fit the elastic-net model (see :func:`linear_estimator`)."""
+    return linear_estimator(label, **params).fit(assemble_features(train, features))
+
+
+def linear_residuals(model: LinearRegressionModel, df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
+    """``df`` with ``prediction`` and ``residual = label - prediction``; row keys are kept."""
+    scored = model.transform(assemble_features(df, features)).drop("features")
+    return scored.withColumn("residual", F.col(label) - F.col("prediction"))
+
+
+def fit_tree(train: DataFrame, label: str, features: Sequence[str], **params) -> DecisionTreeClassificationModel:
+    """Assemble ``features`` and fit the classification tree (see :func:`tree_estimator`)."""
+    return tree_estimator(label, **params).fit(assemble_features(train, features))
+
+
+def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int, **params) -> KMeansModel:
+    """Assemble ``features`` and fit k-means with a fixed seed."""
+    return kmeans_estimator(k, seed, **params).fit(assemble_features(df, features))
+
+
+def fit_als(train: DataFrame, user: str, item: str, rating: str, **params) -> ALSModel:
+    """Fit explicit-feedback ALS (see :func:`als_estimator`)."""
+    return als_estimator(user, item, rating, **params).fit(train)
+
+
+def drop_cold_start(predictions: DataFrame, prediction: str = "prediction") -> tuple[DataFrame, DataFrame]:
+    """Scored rows (prediction present and not NaN) and a one-row audit of the drop:
+    ``original_rows, final_rows, dropped_rows``."""
+    ok = F.col(prediction).isNotNull() & ~F.isnan(prediction)
+    audit = predictions.agg(F.count(F.lit(1)).alias("original_rows"), F.count_if(ok).alias("final_rows")).withColumn(
+        "dropped_rows", F.col("original_rows") - F.col("final_rows")
+    )
+    return predictions.where(ok), audit

@@ -93,3 +93,12 @@ def first_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
 def row_count(df: DataFrame) -> DataFrame:
     """One row: ``row_count``."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def top_k(df: DataFrame, by: Sequence[Column], k: int, ties: Sequence[Column]) -> DataFrame:
+    """The first ``k`` rows ordered by ``by`` then the tie-breakers ``ties``.
+
+    ``orderBy`` followed by ``limit`` plans as a per-partition top-k, so only k
+    rows per partition reach the final merge.
+    """
+    return df.orderBy(*by, *ties).limit(k)

@@ -181,6 +181,13 @@ def quarantine_flags(lines: DataFrame) -> DataFrame:
     return lines.select("order_id", "product_id", "unit_price", "qty", "discount", bad.alias("bad_field"))
 
 
+def order_lines_with_country(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each order line with its order's ship country, fields as stored (inner join)."""
+    return lines.join(headers.select("order_id", "ship_country"), "order_id", "inner").select(
+        "order_id", "ship_country", "unit_price", "qty", "discount"
+    )
+
+
 def orphan_order_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Order ids of the lines with no header, with their line counts.
 

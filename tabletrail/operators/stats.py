@@ -137,11 +137,14 @@ def crosstab_wide(df: DataFrame, row: str, col: str, values: Sequence | None = N
     """Contingency table with one column per value of ``col`` (gaps filled with 0).
 
     Pass ``values`` to fix the output schema and skip the extra pass that finds
-    the distinct values.
+    the distinct values (Spark refuses more than ``spark.sql.pivotMaxValues``).
     """
-    key = F.coalesce(F.col(col).cast("string"), F.lit("null"))
-    out = df.groupBy(F.col(row).alias(f"{row}_{col}")).pivot(key, [str(v) for v in values] if values else None).count()
-    return out.na.fill(0)
+    keyed = df.select(
+        F.col(row).alias(f"{row}_{col}"), F.coalesce(F.col(col).cast("string"), F.lit("null")).alias("__value")
+    )
+    grouped = keyed.groupBy(f"{row}_{col}")
+    pivoted = grouped.pivot("__value", [str(v) for v in values]) if values else grouped.pivot("__value")
+    return pivoted.count().na.fill(0)
 
 
 def mean_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str], prefix: str = "avg_") -> DataFrame:
@@ -157,3 +160,29 @@ def mean_all(df: DataFrame, cols: Sequence[str], prefix: str = "avg_") -> DataFr
 def count_by(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Number of rows per group (null keys form their own groups)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+
+
+def correlation(df: DataFrame, pairs: Sequence[tuple[str, str]], nulls: str = "zero") -> DataFrame:
+    """Pearson correlation per column pair (see :func:`correlation_covariance`)."""
+    return correlation_covariance(df, pairs, nulls).select("col_a", "col_b", "corr")
+
+
+def covariance(df: DataFrame, pairs: Sequence[tuple[str, str]], nulls: str = "zero") -> DataFrame:
+    """Sample covariance per column pair (see :func:`correlation_covariance`)."""
+    return correlation_covariance(df, pairs, nulls).select("col_a", "col_b", "cov")
+
+
+def bucket_crosstab(df: DataFrame, row: str, col: str, width: int, name: str | None = None) -> DataFrame:
+    """Contingency table of ``row`` against ``col`` cut into brackets of ``width``
+    (``c - c % width``, truncated toward zero)."""
+    from tabletrail.functions.math import bucket
+
+    return crosstab_long(df, row, bucket(col, width), row, name or f"{col}_bracket")
+
+
+def row_sum_stats(df: DataFrame, numbers: str) -> DataFrame:
+    """Statistics of one sum per row of a numeric array column (count, total, mean,
+    population stdev, min, max)."""
+    from tabletrail.functions.math import array_sum
+
+    return value_stats(df.select(array_sum(F.col(numbers)).alias("row_sum")), "row_sum")

@@ -121,6 +121,12 @@ MPG_FEATURES = [
 MPG_PARAMS = {"max_iter": 100, "reg_param": 0.3, "elastic_net": 0.8}
 
 
+def _mpg_path(spark: SparkSession, base: str) -> str:
+    from tabletrail.session import stable_work_dir
+
+    return stable_work_dir(spark, "mpg_model", base, repr(sorted(MPG_PARAMS.items())), "v1")
+
+
 def mpg_model(spark: SparkSession, base: str):
     """The fitted fuel-economy model with its training and test rows.
 
@@ -128,21 +134,11 @@ def mpg_model(spark: SparkSession, base: str):
     heavier ones test it. The fit is saved under the shared work folder with its
     objective history, and reused by later runs over the same input.
     """
-    from tabletrail.operators import models
-    from tabletrail.operators.splits import threshold_split
-    from tabletrail.session import stable_work_dir
+    from tabletrail.plans.workflows import train_regression
 
-    complete = complete_cars(spark, base)
-    train, test = threshold_split(complete, "weight", WEIGHT_SPLIT)
-    train_f = models.assemble_features(train, MPG_FEATURES)
-    test_f = models.assemble_features(test, MPG_FEATURES)
-
-    def save_history(model, path):
-        models.linear_training_summary(spark, model).write.mode("overwrite").parquet(f"{path}/history")
-
-    path = stable_work_dir(spark, "mpg_model", base, repr(sorted(MPG_PARAMS.items())), "v1")
-    model = models.fit_or_load(
-        models.linear_estimator("mpg", **MPG_PARAMS), train_f, path, models.LinearRegressionModel, save_history
+    path = _mpg_path(spark, base)
+    model, train_f, test_f = train_regression(
+        spark, _cars(spark, base), MPG_FEATURES, "mpg", "weight", WEIGHT_SPLIT, path, **MPG_PARAMS
     )
     return model, train_f, test_f, path
 
@@ -153,24 +149,10 @@ def mpg_regression_job(spark: SparkSession, base: str):
     Reports the rows dropped as incomplete, the split sizes, training and test
     error, and the solver's iteration count and objective history.
     """
-    from tabletrail.operators import models
-    from tabletrail.plans.results import JobResult
+    from tabletrail.plans.workflows import regression_workflow
 
-    cars = _cars(spark, base)
-    audit = relational.missing_audit(cars).first()
-    model, train_f, test_f, path = mpg_model(spark, base)
-    train_m = metrics.regression_metrics(model.transform(train_f), "mpg", "prediction").first()
-    test_m = metrics.regression_metrics(model.transform(test_f), "mpg", "prediction").first()
-    table = spark.createDataFrame(
-        [(train_m["rows"], test_m["rows"], train_m["rmse"], train_m["r2"], test_m["rmse"], test_m["rmse"] ** 2 if test_m["rmse"] is not None else None)],
-        "train_rows bigint, test_rows bigint, train_rmse double, train_r2 double, test_rmse double, test_mse double",
-    )
-    history = spark.read.parquet(f"{path}/history")
-    return JobResult(
-        table=table,
-        metrics={"dropped_rows": audit["dropped_rows"], "test_mse_evaluated": test_m["mse"]},
-        reports={"training_summary": history, "coefficients": models.linear_coefficients(spark, model, MPG_FEATURES)},
-        outputs={"model": path},
+    return regression_workflow(
+        spark, _cars(spark, base), MPG_FEATURES, "mpg", "weight", WEIGHT_SPLIT, _mpg_path(spark, base), **MPG_PARAMS
     )
 
 

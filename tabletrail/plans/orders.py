@@ -272,11 +272,11 @@ def discount_report_job(spark: SparkSession, input_dir: str) -> JobResult:
     Both inputs are read with declared schemas, counted in the same pass that
     feeds the report, and registered as ``order_headers`` and ``order_lines``.
     """
-    counted = Observation("order_inputs")
-    headers = read_table(spark, input_dir, "order_headers")
-    lines = read_table(spark, input_dir, "order_lines").observe(counted, F.count(F.lit(1)).alias("order_lines"))
+    headers_read, lines_read = Observation("order_headers_read"), Observation("order_lines_read")
+    headers = read_table(spark, input_dir, "order_headers").observe(headers_read, F.count(F.lit(1)).alias("rows"))
+    lines = read_table(spark, input_dir, "order_lines").observe(lines_read, F.count(F.lit(1)).alias("rows"))
     table = run_sql(spark, DISCOUNT_BY_COUNTRY_SPARK_SQL, order_headers=headers, order_lines=lines)
-    return JobResult(table=table, metrics={"observation": counted})
+    return JobResult(table=table, metrics={"order_headers": headers_read, "order_lines": lines_read})
 
 
 # --- named queries: (spark, base) -> DataFrame ----------------------------------------
@@ -325,11 +325,7 @@ def order_line_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def order_lines_with_country(spark: SparkSession, base: str) -> DataFrame:
     """Each order line with its order's ship country, fields as stored."""
-    headers = read_table(spark, base, "order_headers").select("order_id", "ship_country")
-    lines = read_table(spark, base, "order_lines")
-    return lines.join(headers, "order_id", "inner").select(
-        "order_id", "ship_country", "unit_price", "qty", "discount"
-    )
+    return sales.order_lines_with_country(read_table(spark, base, "order_headers"), read_table(spark, base, "order_lines"))
 
 
 def order_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -163,31 +163,26 @@ def survival_data(spark: SparkSession, base: str) -> DataFrame:
     dropped; the 90/10 train/test label is a hash of the passenger id, so it does
     not change with partitioning.
     """
-    from tabletrail.operators import models
+    from tabletrail.plans.workflows import prepare_classification
 
-    p = _passengers(spark, base)
-    indexed = models.fit_category_index(p, "Gender", "GenderCat").transform(p)
-    complete = relational.drop_missing(indexed, MODEL_FIELDS)
-    labelled = complete.withColumn(
-        "part", splits.keyed_part("passenger_id", [0.9, 0.1], ["train", "test"], SPLIT_SEED)
+    return prepare_classification(
+        _passengers(spark, base), TREE_FEATURES, {"Gender": "GenderCat"}, MODEL_FIELDS, "passenger_id", 0.1, SPLIT_SEED
     )
-    return models.assemble_features(labelled, TREE_FEATURES)
+
+
+def _tree_path(spark: SparkSession, base: str) -> str:
+    from tabletrail.session import stable_work_dir
+
+    return stable_work_dir(spark, "survival_tree", base, repr(sorted(TREE_PARAMS.items())), "v1")
 
 
 def survival_model(spark: SparkSession, base: str):
     """The fitted survival tree, its data and where it is saved."""
-    from tabletrail.operators import models
-    from tabletrail.session import stable_work_dir
+    from tabletrail.plans.workflows import train_classification
 
     data = survival_data(spark, base)
-    path = stable_work_dir(spark, "survival_tree", base, repr(sorted(TREE_PARAMS.items())), "v1")
-    model = models.fit_or_load(
-        models.tree_estimator("Survived", **TREE_PARAMS),
-        data.where(F.col("part") == "train"),
-        path,
-        models.DecisionTreeClassificationModel,
-    )
-    return model, data, path
+    path = _tree_path(spark, base)
+    return train_classification(data, "Survived", path, **TREE_PARAMS), data, path
 
 
 def survival_tree_job(spark: SparkSession, base: str):
@@ -196,31 +191,9 @@ def survival_tree_job(spark: SparkSession, base: str):
     Reports the split sizes, the number of tree nodes, accuracy, and the seconds
     spent fitting and scoring.
     """
-    import time
+    from tabletrail.plans.workflows import classification_workflow
 
-    from tabletrail.operators import models
-    from tabletrail.plans.results import JobResult
-
-    started = time.perf_counter()
-    model, data, path = survival_model(spark, base)
-    fitted = time.perf_counter()
-    sizes = data.agg(
-        F.count(F.lit(1)).alias("complete_rows"),
-        F.count_if(F.col("part") == "train").alias("train_rows"),
-        F.count_if(F.col("part") == "test").alias("test_rows"),
-    ).first()
-    scored = models.predict_classes(model, data.where(F.col("part") == "test"))
-    acc = metrics.accuracy(scored, "Survived", "prediction").first()
-    done = time.perf_counter()
-    table = spark.createDataFrame(
-        [(sizes["complete_rows"], sizes["train_rows"], sizes["test_rows"], int(model.numNodes), acc["accuracy"])],
-        "complete_rows bigint, train_rows bigint, test_rows bigint, num_nodes int, accuracy double",
-    )
-    return JobResult(
-        table=table,
-        metrics={"fit_seconds": fitted - started, "score_seconds": done - fitted},
-        outputs={"model": path},
-    )
+    return classification_workflow(spark, survival_data(spark, base), "Survived", _tree_path(spark, base), **TREE_PARAMS)
 
 
 def survival_tree(spark: SparkSession, base: str) -> DataFrame:

@@ -32,16 +32,11 @@ def complete_points(spark: SparkSession, base: str) -> DataFrame:
 
 def clusterings(spark: SparkSession, base: str) -> dict[int, tuple]:
     """For each k: the fitted model, the complete points and the cluster summary."""
-    from tabletrail.operators import models
+    from tabletrail.plans.workflows import clustering_workflow
     from tabletrail.session import stable_work_dir
 
-    points = complete_points(spark, base)
-    out = {}
-    for k in CLUSTER_KS:
-        path = stable_work_dir(spark, "kmeans", base, f"k={k}", f"seed={CLUSTER_SEED}", "v1")
-        model = models.fit_or_load(models.kmeans_estimator(k, CLUSTER_SEED), points, path, models.KMeansModel)
-        out[k] = (model, points, models.cluster_summary(model, points, "point_id", "X", "Y"))
-    return out
+    paths = {k: stable_work_dir(spark, "kmeans", base, f"k={k}", f"seed={CLUSTER_SEED}", "v1") for k in CLUSTER_KS}
+    return clustering_workflow(spark, read_table(spark, base, "map_points"), "point_id", "X", "Y", CLUSTER_KS, CLUSTER_SEED, paths)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

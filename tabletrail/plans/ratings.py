@@ -53,22 +53,14 @@ def rating_model(spark: SparkSession, base: str):
     A hash of the line id puts about 20% of kept lines in the test part; the fit
     on the rest is saved under the shared work folder and reused by later runs.
     """
-    from pyspark.sql import functions as F
-
-    from tabletrail.operators import models, splits
+    from tabletrail.plans.workflows import train_factorisation
     from tabletrail.session import stable_work_dir
 
-    labelled = parsed_ratings(spark, base).withColumn(
-        "part", splits.keyed_part("line_id", [1 - TEST_SHARE, TEST_SHARE], ["train", "test"], SPLIT_SEED)
-    )
     path = stable_work_dir(spark, "movie_rating_als", base, repr(sorted(ALS_PARAMS.items())), "v1")
-    model = models.fit_or_load(
-        models.als_estimator("user_id", "movie_id", "rating", blocks=models.solve_blocks(spark), **ALS_PARAMS),
-        labelled.where(F.col("part") == "train"),
-        path,
-        models.ALSModel,
+    return train_factorisation(
+        spark, parsed_ratings(spark, base), "user_id", "movie_id", "rating", "line_id", TEST_SHARE, SPLIT_SEED, path,
+        **ALS_PARAMS,
     )
-    return model, labelled
 
 
 def movie_rating_als_job(spark: SparkSession, base: str) -> JobResult:
@@ -79,7 +71,7 @@ def movie_rating_als_job(spark: SparkSession, base: str) -> JobResult:
     """
     from pyspark.sql import functions as F
 
-    from tabletrail.operators import metrics
+    from tabletrail.plans.workflows import factorisation_error
 
     lines_read = read_table(spark, base, "rating_lines").count()
     model, labelled = rating_model(spark, base)
@@ -88,7 +80,7 @@ def movie_rating_als_job(spark: SparkSession, base: str) -> JobResult:
         F.count_if(F.col("part") == "train").alias("train"),
         F.count_if(F.col("part") == "test").alias("test"),
     ).first()
-    err = metrics.scored_error(model.transform(labelled.where(F.col("part") == "test")), "rating", "prediction")
+    err = factorisation_error(model, labelled, "rating")
     table = err.select(
         F.lit(lines_read).cast("bigint").alias("lines_read"),
         F.lit(sizes["kept"]).cast("bigint").alias("lines_kept"),
