@@ -407,3 +407,92 @@ def top_countries_by_orders(spark: SparkSession, base: str) -> DataFrame:
     return sales.top_by_count(
         read_table(spark, base, "order_headers"), normalized_label("ship_country"), "ship_country", 5
     )
+
+
+# --- data-quality and staff reports ---------------------------------------------------------
+
+LATE_AFTER_DAYS = 30
+
+LATE_RECORDED_ORDERS_SQL = f"""
+WITH {PARSED_ORDER_DATES_SQL.strip()},
+lags AS (
+  SELECT d.parsed_date,
+         CAST(floor(epoch(h.recorded_at) / 86400) AS BIGINT) - (d.parsed_date - DATE '1970-01-01') AS lag_days
+  FROM order_headers h JOIN parsed_dates d ON h.order_id = d.order_id
+  WHERE d.parsed_date IS NOT NULL)
+SELECT CAST(year(parsed_date) AS INT) AS order_year, CAST(month(parsed_date) AS INT) AS order_month,
+       CAST(count(*) AS BIGINT) AS orders, CAST(count(*) FILTER (WHERE lag_days >= {LATE_AFTER_DAYS}) AS BIGINT) AS late_orders,
+       CAST(max(lag_days) AS INT) AS max_lag_days
+FROM lags GROUP BY 1, 2
+"""
+
+ORDER_LINE_REJECT_SUMMARY_SQL = f"""
+WITH q AS ({ORDER_LINE_QUARANTINE_SQL.strip()})
+SELECT bad_field, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM order_lines) AS share_of_lines
+FROM q GROUP BY bad_field
+"""
+
+ORDERS_PER_EMPLOYEE_SQL = f"""
+WITH {TYPED_ORDER_LINES_SQL.strip()},
+per_employee AS (
+  SELECT h.employee_id, CAST(count(*) AS BIGINT) AS order_count, CAST(SUM(t.total) AS DOUBLE) AS total_sales
+  FROM order_headers h LEFT JOIN order_totals_exact t ON h.order_id = t.order_id
+  GROUP BY h.employee_id)
+SELECT e.employee_id, s.first_name, s.last_name, e.order_count, e.total_sales
+FROM per_employee e LEFT JOIN staff s ON e.employee_id = s.employee_id
+"""
+
+
+def late_recorded_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per month of the parsed order date, with how many were recorded 30 or
+    more days after it and the longest such lag.
+
+    Lag is counted in whole UTC days between the order date and the day the row
+    was recorded, independent of the session time zone. Orders whose date cannot
+    be parsed are left out.
+    """
+    headers = read_table(spark, base, "order_headers")
+    d = parse_order_date("order_date")
+    lagged = headers.select(
+        d.alias("order_date"),
+        (F.floor(F.unix_seconds("recorded_at") / 86400) - F.unix_date(d)).cast("bigint").alias("lag_days"),
+    ).where(F.col("order_date").isNotNull())
+    return lagged.groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("lag_days") >= LATE_AFTER_DAYS).alias("late_orders"),
+        F.max("lag_days").cast("int").alias("max_lag_days"),
+    )
+
+
+def order_line_reject_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Unreadable order lines per first bad field, with their share of all lines.
+
+    One pass: every line is tagged and counted, so the share needs no second scan.
+    """
+    flagged = sales.quarantine_flags(read_table(spark, base, "order_lines"))
+    from pyspark.sql import Window
+
+    counts = flagged.groupBy("bad_field").agg(F.count(F.lit(1)).alias("line_count"))
+    total = F.sum("line_count").over(Window.partitionBy())
+    return counts.select(
+        "bad_field", "line_count", (F.col("line_count") / total).alias("share_of_lines")
+    ).where(F.col("bad_field").isNotNull())
+
+
+def orders_per_employee(spark: SparkSession, base: str) -> DataFrame:
+    """Orders handled and sales per employee, with the employee's name.
+
+    Orders are counted per employee before the staff lookup, so an employee who
+    handles a large share of the orders is one aggregated row in the join. Orders
+    without lines count with no sales; orders without an employee form one group.
+    """
+    headers = read_table(spark, base, "order_headers")
+    totals = sales.order_totals_exact(read_table(spark, base, "order_lines"))
+    per_employee = headers.select("order_id", "employee_id").join(totals, "order_id", "left").groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("total").cast("double").alias("total_sales")
+    )
+    staff = read_table(spark, base, "staff").select("employee_id", "first_name", "last_name")
+    return per_employee.join(staff, "employee_id", "left").select(
+        "employee_id", "first_name", "last_name", "order_count", "total_sales"
+    )

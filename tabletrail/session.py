@@ -47,10 +47,14 @@ def stable_work_dir(spark: SparkSession, job: str, *key: str) -> str:
 
     Used for state that must survive a stop, such as stream checkpoints and saved
     models: a rerun with the same inputs finds and resumes what an earlier run left.
+    The library version is part of the key, so state written by another version
+    (a stream with another plan, a model fitted another way) is never resumed.
     Setting ``spark.tabletrail.stateTag`` to a new value starts all such state afresh.
     """
+    from tabletrail import __version__
+
     tag = spark.conf.get(STATE_TAG, "")
-    digest = hashlib.sha1("\x1f".join((tag, *key)).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1("\x1f".join((__version__, tag, *key)).encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/tabletrail/{job}/{digest}"
 
 

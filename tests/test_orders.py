@@ -32,6 +32,9 @@ CASES = [
     (orders.country_sales_parquet_export, orders.DISCOUNT_BY_COUNTRY_SQL),
     (orders.top_customers_by_orders, orders.TOP_CUSTOMERS_BY_ORDERS_SQL),
     (orders.top_countries_by_orders, orders.TOP_COUNTRIES_BY_ORDERS_SQL),
+    (orders.late_recorded_orders, orders.LATE_RECORDED_ORDERS_SQL),
+    (orders.order_line_reject_summary, orders.ORDER_LINE_REJECT_SUMMARY_SQL),
+    (orders.orders_per_employee, orders.ORDERS_PER_EMPLOYEE_SQL),
 ]
 
 
