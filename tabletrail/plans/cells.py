@@ -130,3 +130,24 @@ def staff_cells_load(spark: SparkSession, base: str) -> DataFrame:
 def cell_text_export(spark: SparkSession, base: str) -> DataFrame:
     """Lines of the compressed text export of the stored cells, read back."""
     return cell_text_export_job(spark, base, new_work_dir(spark, "cell_text_export")).table
+
+
+CELL_VERSION_HISTORY_SQL = """
+SELECT row_key, family, qualifier, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT version) AS BIGINT) AS versions,
+       min(version) AS first_version, max(version) AS last_version, CAST(count(DISTINCT batch) AS BIGINT) AS batches
+FROM cell_versions GROUP BY row_key, family, qualifier
+"""
+
+
+def cell_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per cell over the stored table and every load: rows (repeats included),
+    distinct versions, first and last version, and the number of batches that
+    touched it."""
+    rows = read_table(spark, base, "cell_versions")
+    return rows.groupBy(*cells.CELL_KEY).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("version").alias("versions"),
+        F.min("version").alias("first_version"),
+        F.max("version").alias("last_version"),
+        F.count_distinct("batch").alias("batches"),
+    )

@@ -496,3 +496,27 @@ def orders_per_employee(spark: SparkSession, base: str) -> DataFrame:
     return per_employee.join(staff, "employee_id", "left").select(
         "employee_id", "first_name", "last_name", "order_count", "total_sales"
     )
+
+
+SALES_BY_PRODUCT_SQL = f"""
+WITH {TYPED_ORDER_LINES_SQL.strip()}
+SELECT product_id, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(price * quantity * (1 - discount_rate)) AS DOUBLE) AS net_sales
+FROM typed_lines GROUP BY product_id
+"""
+
+
+def sales_by_product(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, readable units and exact net sales per product.
+
+    Every line counts in ``line_count``; ``units`` sums readable quantities and
+    ``net_sales`` the net prices of fully readable lines (null when there are
+    none). The aggregation is partial in every task, so a product holding a large
+    share of the lines is combined before the shuffle.
+    """
+    t = sales.typed_lines(read_table(spark, base, "order_lines"))
+    return t.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(sales.net_price(F.col("price"), F.col("quantity"), F.col("discount_rate"))).cast("double").alias("net_sales"),
+    )

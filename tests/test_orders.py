@@ -35,6 +35,7 @@ CASES = [
     (orders.late_recorded_orders, orders.LATE_RECORDED_ORDERS_SQL),
     (orders.order_line_reject_summary, orders.ORDER_LINE_REJECT_SUMMARY_SQL),
     (orders.orders_per_employee, orders.ORDERS_PER_EMPLOYEE_SQL),
+    (orders.sales_by_product, orders.SALES_BY_PRODUCT_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     (cell_plans.cell_upsert, cell_plans.CELL_UPSERT_SQL),
     (cell_plans.cell_text_export, cell_plans.CELL_TEXT_EXPORT_SQL),
     (cell_plans.staff_cells_load, cell_plans.STAFF_CELLS_LOAD_SQL),
+    (cell_plans.cell_version_history, cell_plans.CELL_VERSION_HISTORY_SQL),
 ]
 
 
