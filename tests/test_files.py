@@ -61,3 +61,27 @@ def test_run_sql_registers_views(spark):
     df = spark.createDataFrame([(1, "WA"), (2, "OR")], "id int, State string")
     out = files.run_sql(spark, "SELECT id FROM people WHERE State = 'WA'", people=df)
     assert [r.id for r in out.collect()] == [1]
+
+
+def test_read_lines_treats_every_line_as_data(spark, tmp_path):
+    path = tmp_path / "lines.txt"
+    path.write_text("header,like\n1,2\n\n3\n")
+    assert [r.value for r in files.read_lines(spark, str(path)).collect()] == ["header,like", "1,2", "", "3"]
+
+
+def test_numeric_jobs_read_text_files(spark, tmp_path):
+    from tabletrail.plans import numbers
+
+    path = tmp_path / "numbers.csv"
+    path.write_text('1,2,3\n"4","5"\n6,x\n\n')
+    profile = numbers.numeric_file_profile_job(spark, str(path)).table.first()
+    assert (profile.lines_read, profile.lines_kept, profile.lines_rejected, profile.value_sum) == (4, 2, 2, 15.0)
+    total = numbers.number_file_sum_job(spark, str(path)).table.first()
+    assert (total.token_count, total.bad_token_count, total.total) == (8, 2, 21.0)
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
+    from tabletrail.__main__ import main
+
+    assert main(["country_sales_export", "--input", sf0001, "--output", str(tmp_path / "out"), "--rows", "3"]) == 0
+    assert "wrote country_sales" in capsys.readouterr().out
