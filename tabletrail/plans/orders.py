@@ -209,9 +209,10 @@ def order_sales_report_job(spark: SparkSession, input_dir: str, output_dir: str)
 
     Reads both tables with their declared schemas, counts lines with an unreadable
     price, quantity or discount while computing order totals, writes the joined
-    order totals once and builds every report from that written table, and writes
-    the per-customer mean order total as Parquet. Every output is replaced on a
-    rerun, never appended to.
+    order totals once and builds every report from that written table, writes the
+    reports (top five customers and countries by order count, sales by month and
+    by customer and year) and the per-customer mean order total as Parquet. Every
+    output is replaced on a rerun, never appended to.
     """
     headers = read_table(spark, input_dir, "order_headers")
     lines = read_table(spark, input_dir, "order_lines")
@@ -240,17 +241,20 @@ def order_sales_report_job(spark: SparkSession, input_dir: str, output_dir: str)
         table_path,
         mode="overwrite",
     )
-    reports = {
+    built = {
         "top_customers": sales.top_by_count(headers, F.col("customer_code"), "customer_code", 5),
         "top_countries": sales.top_by_count(headers, normalized_label("ship_country"), "ship_country", 5),
         "sales_by_month": sales.sales_by_month(totals),
         "sales_by_customer_year": sales.sales_by_customer_year(totals),
     }
+    outputs = {"order_totals": totals_path, "mean_order_by_customer": table_path}
+    for name, report in built.items():
+        outputs[name] = write_parquet(report, f"{output_dir}/reports/{name}", mode="overwrite")
     return JobResult(
         table=read_parquet(spark, table_path),
         metrics=dict(checked.get),
-        reports=reports,
-        outputs={"order_totals": totals_path, "mean_order_by_customer": table_path},
+        reports={name: read_parquet(spark, outputs[name]) for name in built},
+        outputs=outputs,
     )
 
 
