@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tabletrail.operators import metrics, splits
 from tabletrail.plans import cars, music, passengers, points, ratings
-from tabletrail.sources.tables import read_table
 
 
 def _elastic_net_reference(x, y, reg, alpha, iters=20000):

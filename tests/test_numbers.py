@@ -8,7 +8,6 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tabletrail.functions.text import split_fields, split_quoted
 from tabletrail.operators import parsing, stats

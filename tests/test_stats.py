@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabletrail.functions import math as fm
 from tabletrail.operators import relational, stats
