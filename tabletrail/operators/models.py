@@ -9,16 +9,14 @@ storage and reuses it, so a job stopped after a long fit resumes from the model.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-
 from pyspark.ml import Estimator, Model
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tabletrail.session import path_exists, work_root
 
@@ -161,7 +159,6 @@ def cluster_summary(model: KMeansModel, points: DataFrame, key: str, x: str, y:
     table (broadcast, bounded by k). The k-row result is checkpointed so that
     later uses do not rescan the points.
     """
-    from pyspark.sql import Window
 
     work_root(points.sparkSession)
     scored = model.transform(points).select(key, x, y, "prediction")

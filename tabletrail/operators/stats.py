@@ -7,10 +7,9 @@ single small shuffle (or none for global figures), so cost is one scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame, functions as F
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
+from tabletrail.functions.math import array_sum, bucket
 from tabletrail.session import work_root
 
 
@@ -175,7 +174,6 @@ def covariance(df: DataFrame, pairs: Sequence[tuple[str, str]], nulls: str = "ze
 def bucket_crosstab(df: DataFrame, row: str, col: str, width: int, name: str | None = None) -> DataFrame:
     """Contingency table of ``row`` against ``col`` cut into brackets of ``width``
     (``c - c % width``, truncated toward zero)."""
-    from tabletrail.functions.math import bucket
 
     return crosstab_long(df, row, bucket(col, width), row, name or f"{col}_bracket")
 
@@ -183,6 +181,5 @@ def bucket_crosstab(df: DataFrame, row: str, col: str, width: int, name: str | N
 def row_sum_stats(df: DataFrame, numbers: str) -> DataFrame:
     """Statistics of one sum per row of a numeric array column (count, total, mean,
     population stdev, min, max)."""
-    from tabletrail.functions.math import array_sum
 
     return value_stats(df.select(array_sum(F.col(numbers)).alias("row_sum")), "row_sum")

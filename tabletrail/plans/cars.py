@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tabletrail.operators import metrics, relational, stats
+from tabletrail.operators import metrics, models, relational, stats
 from tabletrail.plans.passengers import crosstab_sql
+from tabletrail.plans.results import JobResult
+from tabletrail.plans.workflows import regression_workflow, train_regression
+from tabletrail.session import new_work_dir, stable_work_dir
+from tabletrail.sources.files import read_csv, read_parquet, write_csv, write_partitioned
 from tabletrail.sources.tables import SCHEMAS, read_table
 
+
 DESCRIBED = ["mpg", "displacement", "hp", "torque", "weight", "automatic"]
 CORRELATED = [("hp", "weight"), ("RARatio", "width")]
 WEIGHT_SPLIT = 4000
@@ -122,7 +126,6 @@ MPG_PARAMS = {"max_iter": 100, "reg_param": 0.3, "elastic_net": 0.8}
 
 
 def _mpg_path(spark: SparkSession, base: str) -> str:
-    from tabletrail.session import stable_work_dir
 
     return stable_work_dir(spark, "mpg_model", base, repr(sorted(MPG_PARAMS.items())), "v1")
 
@@ -134,7 +137,6 @@ def mpg_model(spark: SparkSession, base: str):
     heavier ones test it. The fit is saved under the shared work folder with its
     objective history, and reused by later runs over the same input.
     """
-    from tabletrail.plans.workflows import train_regression
 
     path = _mpg_path(spark, base)
     model, train_f, test_f = train_regression(
@@ -149,7 +151,6 @@ def mpg_regression_job(spark: SparkSession, base: str):
     Reports the rows dropped as incomplete, the split sizes, training and test
     error, and the solver's iteration count and objective history.
     """
-    from tabletrail.plans.workflows import regression_workflow
 
     return regression_workflow(
         spark, _cars(spark, base), MPG_FEATURES, "mpg", "weight", WEIGHT_SPLIT, _mpg_path(spark, base), **MPG_PARAMS
@@ -163,7 +164,6 @@ def mpg_regression(spark: SparkSession, base: str) -> DataFrame:
 
 def mpg_coefficients(spark: SparkSession, base: str) -> DataFrame:
     """Coefficients and intercept of the fuel-economy model, in original units."""
-    from tabletrail.operators import models
 
     model, _, _, _ = mpg_model(spark, base)
     return models.linear_coefficients(spark, model, MPG_FEATURES)
@@ -201,8 +201,6 @@ def car_specs_export_job(spark: SparkSession, input_dir: str, output_dir: str):
     The copy is read with the declared schema and columns in their original order,
     so a null year comes back null and the partition column keeps its type.
     """
-    from tabletrail.plans.results import JobResult
-    from tabletrail.sources.files import read_parquet, write_csv, write_partitioned
 
     cars = _cars(spark, input_dir)
     rows_read = cars.count()
@@ -214,15 +212,12 @@ def car_specs_export_job(spark: SparkSession, input_dir: str, output_dir: str):
 
 def car_specs_export(spark: SparkSession, base: str) -> DataFrame:
     """Car rows read back from the year-partitioned Parquet copy."""
-    from tabletrail.session import new_work_dir
 
     return car_specs_export_job(spark, base, new_work_dir(spark, "car_specs_export_job")).table
 
 
 def car_specs_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Car rows written as CSV with a header to a new folder and read back unchanged."""
-    from tabletrail.session import new_work_dir
-    from tabletrail.sources.files import read_csv, write_csv
 
     out = write_csv(_cars(spark, base), new_work_dir(spark, "car_specs_csv_roundtrip"))
     return read_csv(spark, out, SCHEMAS["car_specs"], multiline=True)
@@ -234,8 +229,6 @@ def cars_of_year(spark: SparkSession, base: str) -> DataFrame:
     Only the ``year=2012`` folder is scanned: the filter on the partition column
     becomes a partition filter of the scan.
     """
-    from tabletrail.session import new_work_dir
-    from tabletrail.sources.files import read_parquet, write_partitioned
 
     out = write_partitioned(_cars(spark, base), new_work_dir(spark, "cars_of_year"), ["year"], mode="errorifexists")
     return read_parquet(spark, out, SCHEMAS["car_specs"]).where(F.col("year") == CARS_OF_YEAR).select(*CAR_COLUMNS)

@@ -7,8 +7,7 @@ from several hand-typed forms, and ship countries are normalized for grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
 from tabletrail.functions.dates import parse_order_date
 from tabletrail.functions.text import normalized_label
@@ -18,6 +17,7 @@ from tabletrail.session import new_work_dir
 from tabletrail.sources.files import read_parquet, run_sql, write_parquet
 from tabletrail.sources.tables import read_table
 
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ---------
 
 TYPED_ORDER_LINES_SQL = r"""
@@ -475,7 +475,6 @@ def order_line_reject_summary(spark: SparkSession, base: str) -> DataFrame:
     One pass: every line is tagged and counted, so the share needs no second scan.
     """
     flagged = sales.quarantine_flags(read_table(spark, base, "order_lines"))
-    from pyspark.sql import Window
 
     counts = flagged.groupBy("bad_field").agg(F.count(F.lit(1)).alias("line_count"))
     total = F.sum("line_count").over(Window.partitionBy())

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabletrail.functions import math as fm
 from tabletrail.functions.text import normalized_label
-from tabletrail.operators import metrics, relational, splits, stats
+from tabletrail.operators import metrics, models, relational, splits, stats
+from tabletrail.operators.models import fit_category_index
+from tabletrail.plans.workflows import classification_workflow, prepare_classification, train_classification
+from tabletrail.session import stable_work_dir
 from tabletrail.sources.tables import read_table
 
+
 # Fields a passenger row needs to take part in the survival model.
 MODEL_FIELDS = ["Pclass", "Survived", "Gender", "Age", "SibSp", "Parch", "Fare"]
 SPLIT_SEED = 42
@@ -105,7 +108,6 @@ def passenger_count_by_gender(spark: SparkSession, base: str) -> DataFrame:
 
 def gender_index(spark: SparkSession, base: str) -> DataFrame:
     """Numeric index of each exact gender label, most frequent first."""
-    from tabletrail.operators.models import fit_category_index
 
     model = fit_category_index(_passengers(spark, base), "Gender", "GenderCat")
     labels = model.labelsArray[0]
@@ -163,7 +165,6 @@ def survival_data(spark: SparkSession, base: str) -> DataFrame:
     dropped; the 90/10 train/test label is a hash of the passenger id, so it does
     not change with partitioning.
     """
-    from tabletrail.plans.workflows import prepare_classification
 
     return prepare_classification(
         _passengers(spark, base), TREE_FEATURES, {"Gender": "GenderCat"}, MODEL_FIELDS, "passenger_id", 0.1, SPLIT_SEED
@@ -171,14 +172,12 @@ def survival_data(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _tree_path(spark: SparkSession, base: str) -> str:
-    from tabletrail.session import stable_work_dir
 
     return stable_work_dir(spark, "survival_tree", base, repr(sorted(TREE_PARAMS.items())), "v1")
 
 
 def survival_model(spark: SparkSession, base: str):
     """The fitted survival tree, its data and where it is saved."""
-    from tabletrail.plans.workflows import train_classification
 
     data = survival_data(spark, base)
     path = _tree_path(spark, base)
@@ -191,7 +190,6 @@ def survival_tree_job(spark: SparkSession, base: str):
     Reports the split sizes, the number of tree nodes, accuracy, and the seconds
     spent fitting and scoring.
     """
-    from tabletrail.plans.workflows import classification_workflow
 
     return classification_workflow(spark, survival_data(spark, base), "Survived", _tree_path(spark, base), **TREE_PARAMS)
 
@@ -203,7 +201,6 @@ def survival_tree(spark: SparkSession, base: str) -> DataFrame:
 
 def survival_test_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Tree predictions and survival probabilities for the held-out passengers."""
-    from tabletrail.operators import models
 
     model, data, _ = survival_model(spark, base)
     scored = models.predict_classes(model, data.where(F.col("part") == "test"))
@@ -212,7 +209,6 @@ def survival_test_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 def survival_tree_importances(spark: SparkSession, base: str) -> DataFrame:
     """Importance of each feature in the survival tree."""
-    from tabletrail.operators import models
 
     model, _, _ = survival_model(spark, base)
     return models.feature_importances(spark, model, TREE_FEATURES)
@@ -220,7 +216,6 @@ def survival_tree_importances(spark: SparkSession, base: str) -> DataFrame:
 
 def survival_tree_structure(spark: SparkSession, base: str) -> DataFrame:
     """Nodes and splits of the fitted survival tree, one row per node."""
-    from tabletrail.operators import models
 
     _, _, path = survival_model(spark, base)
     return models.tree_nodes(spark, f"{path}/model", TREE_FEATURES)

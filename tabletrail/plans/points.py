@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabletrail.functions import math as fm
+from tabletrail.operators import models, relational
+from tabletrail.plans.results import JobResult
+from tabletrail.plans.workflows import clustering_workflow
+from tabletrail.session import stable_work_dir
 from tabletrail.sources.tables import read_table
 
+
 POINT_HYPOTENUSE_SQL = "SELECT point_id, sqrt(X * X + Y * Y) AS hypot FROM map_points"
 
 
@@ -24,7 +28,6 @@ CLUSTER_SEED = 42
 
 def complete_points(spark: SparkSession, base: str) -> DataFrame:
     """Points with both coordinates present, with a feature vector."""
-    from tabletrail.operators import models, relational
 
     points = relational.drop_missing(read_table(spark, base, "map_points"), ["X", "Y"])
     return models.assemble_features(points, ["X", "Y"])
@@ -32,8 +35,6 @@ def complete_points(spark: SparkSession, base: str) -> DataFrame:
 
 def clusterings(spark: SparkSession, base: str) -> dict[int, tuple]:
     """For each k: the fitted model, the complete points and the cluster summary."""
-    from tabletrail.plans.workflows import clustering_workflow
-    from tabletrail.session import stable_work_dir
 
     paths = {k: stable_work_dir(spark, "kmeans", base, f"k={k}", f"seed={CLUSTER_SEED}", "v1") for k in CLUSTER_KS}
     return clustering_workflow(spark, read_table(spark, base, "map_points"), "point_id", "X", "Y", CLUSTER_KS, CLUSTER_SEED, paths)
@@ -48,8 +49,6 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def point_clustering_job(spark: SparkSession, base: str):
     """Cluster points at k = 2 and k = 4; report centres, sizes and cost per k."""
-    from tabletrail.operators import relational
-    from tabletrail.plans.results import JobResult
 
     audit = relational.missing_audit(read_table(spark, base, "map_points"), ["X", "Y"]).first()
     table = _union(
@@ -68,7 +67,6 @@ def point_clustering(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_assignments(spark: SparkSession, base: str) -> DataFrame:
     """Cluster of each complete point under the k = 2 and k = 4 models."""
-    from tabletrail.operators import models
 
     return _union(
         [

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from tabletrail.operators import parsing
+from tabletrail.operators import models, parsing
 from tabletrail.plans.results import JobResult
+from tabletrail.plans.workflows import factorisation_workflow, train_factorisation
+from tabletrail.session import stable_work_dir
 from tabletrail.sources.tables import read_table
 
+
 PARSED_RATINGS_CTE_SQL = r"""
 rating_parts AS (
   SELECT line_id, string_split(line, '::') AS p FROM rating_lines),
@@ -53,8 +56,6 @@ def rating_model(spark: SparkSession, base: str):
     A hash of the line id puts about 20% of kept lines in the test part; the fit
     on the rest is saved under the shared work folder and reused by later runs.
     """
-    from tabletrail.plans.workflows import train_factorisation
-    from tabletrail.session import stable_work_dir
 
     path = stable_work_dir(spark, "movie_rating_als", base, repr(sorted(ALS_PARAMS.items())), "v1")
     return train_factorisation(
@@ -66,33 +67,24 @@ def rating_model(spark: SparkSession, base: str):
 def movie_rating_als_job(spark: SparkSession, base: str) -> JobResult:
     """Parse ratings, fit on 80%, and report held-out error after dropping cold starts.
 
-    ``rmse`` and ``mse`` are over scored pairs; ``mse_all`` divides the same error
-    sum by every test pair.
+    Input lines are counted, then the kept ratings are split, fitted and scored in
+    one pass (see :func:`factorisation_workflow`). ``rmse`` and ``mse`` are over
+    scored pairs; ``mse_all`` divides the same error sum by every test pair.
     """
-    from pyspark.sql import functions as F
-
-    from tabletrail.plans.workflows import factorisation_error
 
     lines_read = read_table(spark, base, "rating_lines").count()
-    model, labelled = rating_model(spark, base)
-    sizes = labelled.agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.count_if(F.col("part") == "train").alias("train"),
-        F.count_if(F.col("part") == "test").alias("test"),
-    ).first()
-    err = factorisation_error(model, labelled, "rating")
-    table = err.select(
-        F.lit(lines_read).cast("bigint").alias("lines_read"),
-        F.lit(sizes["kept"]).cast("bigint").alias("lines_kept"),
-        F.lit(sizes["train"]).cast("bigint").alias("train_rows"),
-        F.col("test_rows").cast("bigint").alias("test_rows"),
-        F.col("scored_rows").cast("bigint").alias("scored_rows"),
-        F.col("dropped_rows").cast("bigint").alias("dropped_rows"),
-        "rmse",
-        "mse",
-        "mse_all",
+    path = stable_work_dir(spark, "movie_rating_als", base, repr(sorted(ALS_PARAMS.items())), "v1")
+    r = factorisation_workflow(
+        spark, parsed_ratings(spark, base), "user_id", "movie_id", "rating", "line_id", TEST_SHARE, SPLIT_SEED, path,
+        **ALS_PARAMS,
+    )
+    table = spark.createDataFrame(
+        [(lines_read, r["kept_rows"], r["train_rows"], r["test_rows"], r["scored_rows"], r["dropped_rows"],
+          r["rmse"], r["mse"], r["mse_all"])],
+        "lines_read bigint, lines_kept bigint, train_rows bigint, test_rows bigint, scored_rows bigint, "
+        "dropped_rows bigint, rmse double, mse double, mse_all double",
     )
-    return JobResult(table=table, metrics={"lines_rejected": lines_read - sizes["kept"]})
+    return JobResult(table=table, metrics={"lines_rejected": lines_read - r["kept_rows"]}, outputs={"model": path})
 
 
 def movie_rating_als(spark: SparkSession, base: str) -> DataFrame:
@@ -102,7 +94,6 @@ def movie_rating_als(spark: SparkSession, base: str) -> DataFrame:
 
 def movie_rating_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Predicted rating for every held-out user/movie pair (NaN when unseen)."""
-    from pyspark.sql import functions as F
 
     model, labelled = rating_model(spark, base)
     return model.transform(labelled.where(F.col("part") == "test")).select(
@@ -112,7 +103,6 @@ def movie_rating_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 def rating_factors(spark: SparkSession, base: str) -> DataFrame:
     """Latent user and movie factor vectors of the fitted rating model."""
-    from tabletrail.operators import models
 
     model, _ = rating_model(spark, base)
     return models.latent_factors(model)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tabletrail.operators import metrics, models, relational, splits
 from tabletrail.plans.results import JobResult
+from tabletrail.session import persisted
 
 
 # --- regression -------------------------------------------------------------------------------
@@ -53,10 +54,11 @@ def regression_workflow(
     Metrics report the incomplete rows dropped; reports hold the coefficients and
     the objective value per iteration.
     """
-    audit = relational.missing_audit(df).first()
-    model, train_f, test_f = train_regression(spark, df, features, label, split_col, split_at, model_path, **params)
-    tr = metrics.regression_metrics(model.transform(train_f), label, "prediction").first()
-    te = metrics.regression_metrics(model.transform(test_f), label, "prediction").first()
+    with persisted(df.select(*df.columns)) as rows:
+        audit = relational.missing_audit(rows).first()
+        model, train_f, test_f = train_regression(spark, rows, features, label, split_col, split_at, model_path, **params)
+        tr = metrics.regression_metrics(model.transform(train_f), label, "prediction").first()
+        te = metrics.regression_metrics(model.transform(test_f), label, "prediction").first()
     test_mse = te["rmse"] ** 2 if te["rmse"] is not None else None
     table = spark.createDataFrame(
         [(tr["rows"], te["rows"], tr["rmse"], tr["r2"], te["rmse"], test_mse)],
@@ -110,17 +112,18 @@ def classification_workflow(spark: SparkSession, data: DataFrame, label: str, mo
     ``table``: complete, train and test row counts, tree node count and accuracy.
     Metrics give the seconds spent fitting and scoring.
     """
-    started = time.perf_counter()
-    model = train_classification(data, label, model_path, **params)
-    fitted = time.perf_counter()
-    sizes = data.agg(
-        F.count(F.lit(1)).alias("complete_rows"),
-        F.count_if(F.col("part") == "train").alias("train_rows"),
-        F.count_if(F.col("part") == "test").alias("test_rows"),
-    ).first()
-    scored = models.predict_classes(model, data.where(F.col("part") == "test"))
-    acc = metrics.accuracy(scored, label, "prediction").first()
-    done = time.perf_counter()
+    with persisted(data) as rows:
+        started = time.perf_counter()
+        model = train_classification(rows, label, model_path, **params)
+        fitted = time.perf_counter()
+        sizes = rows.agg(
+            F.count(F.lit(1)).alias("complete_rows"),
+            F.count_if(F.col("part") == "train").alias("train_rows"),
+            F.count_if(F.col("part") == "test").alias("test_rows"),
+        ).first()
+        scored = models.predict_classes(model, rows.where(F.col("part") == "test"))
+        acc = metrics.accuracy(scored, label, "prediction").first()
+        done = time.perf_counter()
     table = spark.createDataFrame(
         [(sizes["complete_rows"], sizes["train_rows"], sizes["test_rows"], int(model.numNodes), acc["accuracy"])],
         "complete_rows bigint, train_rows bigint, test_rows bigint, num_nodes int, accuracy double",
@@ -174,3 +177,30 @@ def factorisation_error(model, labelled: DataFrame, rating: str) -> DataFrame:
     """Held-out error: test, scored and dropped pair counts, MSE and RMSE over
     scored pairs and the error sum divided by all test pairs."""
     return metrics.scored_error(model.transform(labelled.where(F.col("part") == "test")), rating, "prediction")
+
+
+def factorisation_workflow(
+    spark: SparkSession, ratings: DataFrame, user: str, item: str, rating: str, key: str, test_share: float,
+    split_seed: int, model_path: str, **params,
+) -> dict:
+    """Split, fit (or reload) and evaluate a factorisation in one pass over the input.
+
+    The labelled ratings are kept while the fit, the split counts and the held-out
+    scoring read them, then released. Returns the figures: kept, train and test
+    rows, scored and dropped test pairs, and the errors of :func:`factorisation_error`.
+    """
+    labelled = ratings.withColumn(
+        "part", splits.keyed_part(key, [1 - test_share, test_share], ["train", "test"], split_seed)
+    )
+    with persisted(labelled) as rows:
+        model = models.fit_or_load(
+            models.als_estimator(user, item, rating, blocks=models.solve_blocks(spark), **params),
+            rows.where(F.col("part") == "train"),
+            model_path,
+            models.ALSModel,
+        )
+        sizes = rows.agg(
+            F.count(F.lit(1)).alias("kept_rows"), F.count_if(F.col("part") == "train").alias("train_rows")
+        ).first()
+        err = factorisation_error(model, rows, rating).first()
+    return {**sizes.asDict(), **err.asDict()}

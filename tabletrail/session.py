@@ -10,8 +10,13 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+from tabletrail import __version__
 
 # Session setting whose value is part of every resumable-state key.
 STATE_TAG = "spark.tabletrail.stateTag"
@@ -51,7 +56,6 @@ def stable_work_dir(spark: SparkSession, job: str, *key: str) -> str:
     (a stream with another plan, a model fitted another way) is never resumed.
     Setting ``spark.tabletrail.stateTag`` to a new value starts all such state afresh.
     """
-    from tabletrail import __version__
 
     tag = spark.conf.get(STATE_TAG, "")
     digest = hashlib.sha1("\x1f".join((__version__, tag, *key)).encode("utf-8")).hexdigest()[:16]
@@ -74,3 +78,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in memory and on local disk while several passes read it, then
+    release it. A lost executor's blocks are recomputed from lineage."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -10,9 +10,9 @@ upsert without rewriting the table on every batch.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from tabletrail.session import list_dirs
 
 
 class EpochTable:
@@ -27,7 +27,6 @@ class EpochTable:
 
     def read_all(self, spark: SparkSession, schema: str) -> DataFrame:
         """Every row written so far, with its ``epoch`` (empty before the first batch)."""
-        from tabletrail.session import list_dirs
 
         if not any(d.startswith("epoch=") for d in list_dirs(spark, self.root)):
             return spark.createDataFrame([], f"{schema}, epoch bigint")
