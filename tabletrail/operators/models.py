@@ -193,7 +193,7 @@ def numbered_clusters(model: KMeansModel, points: DataFrame, key: str, summary:
 
 
 def als_estimator(user: str, item: str, rating: str, rank: int = 12, reg_param: float = 0.1,
-                  max_iter: int = 20, seed: int = 42, checkpoint_interval: int = 5, blocks: int = 10) -> ALS:
+                  max_iter: int = 20, seed: int = 42, checkpoint_interval: int = 10, blocks: int = 10) -> ALS:
     """Explicit-feedback ALS. Unseen users or items score NaN (``coldStartStrategy="nan"``);
     every ``checkpoint_interval`` rounds the factors are checkpointed to the
     session's checkpoint folder, cutting lineage so a lost executor costs at most
@@ -207,9 +207,9 @@ def als_estimator(user: str, item: str, rating: str, rank: int = 12, reg_param:
 
 
 def solve_blocks(spark: SparkSession) -> int:
-    """Block count for ALS: the session's shuffle partitions, which are sized for
-    the data, and at least Spark's default of 10."""
-    return max(10, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Block count for ALS: one block per task slot of the session (the cores of
+    the cluster), so every solve uses all cores without more blocks than slots."""
+    return max(1, spark.sparkContext.defaultParallelism)
 
 
 def latent_factors(model: ALSModel) -> DataFrame:
