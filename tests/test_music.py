@@ -68,3 +68,21 @@ def test_rating_lines(spark):
     )
     got = [(r.line_id, r.user_id, r.movie_id, r.rating) for r in parsing.parse_ratings(lines).collect()]
     assert got == [(1, 1, 2, 3.0), (5, 1, 2, 4.0)]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+line_text = st.text(alphabet=st.sampled_from(list("0123456789 \t:-+.exN")), max_size=14)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(line_text, min_size=1, max_size=12))
+def test_kept_plus_rejected_is_every_line(spark, texts):
+    lines = spark.createDataFrame(list(enumerate(texts, 1)), "line_id bigint, line string")
+    for parse in (parsing.parse_play_counts, parsing.parse_ratings):
+        obs = Observation(f"p{id(texts)}{parse.__name__}")
+        kept = parse(lines, observation=obs).count()
+        counts = obs.get
+        assert counts["lines_read"] == len(texts)
+        assert kept + counts["lines_rejected"] == len(texts)

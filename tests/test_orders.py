@@ -116,3 +116,19 @@ def test_report_job_rerun_replaces(spark, sf0001, tmp_path):
     assert second.metrics["lines_read"] >= second.metrics["unreadable_lines"] > 0
     assert second.reports["top_customers"].count() <= 5
     assert second.reports["sales_by_month"].where(F.col("order_year").isNull()).count() <= 1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quantiles_meet_the_rank_law(spark, request, which):
+    base = request.getfixturevalue(which)
+    totals = sorted(
+        r[0] for r in duck(base).execute(orders.ORDER_TOTALS_SQL.replace("SELECT order_id, CAST", "SELECT CAST")).fetchall()
+        if r[0] is not None
+    )
+    n = len(totals)
+    got = {r.q: r.value for r in orders.order_total_quantiles(spark, base).collect()}
+    assert set(got) == {0.5, 0.9, 0.99}
+    for q, v in got.items():
+        below = sum(t < v for t in totals)
+        at_most = sum(t <= v for t in totals)
+        assert below <= (q + 0.01) * n and at_most >= (q - 0.01) * n, (q, v, below, at_most, n)
