@@ -20,7 +20,7 @@ RATING_SEPARATOR = "::"
 def int_row_numbers(line: Column) -> Column:
     """The line's quote-aware tokens as ints when all are 32-bit integers, else null."""
     tokens = split_quoted(line)
-    return F.when(F.forall(tokens, is_int32), F.transform(tokens, lambda t: t.cast("int")))
+    return F.when(F.coalesce(F.forall(tokens, is_int32), F.lit(False)), F.transform(tokens, lambda t: t.cast("int")))
 
 
 def int_rows(lines: DataFrame, line: str = "line", key: str = "line_id") -> DataFrame:
@@ -87,8 +87,8 @@ def token_sum(lines: DataFrame, line: str = "line") -> DataFrame:
     tokens = F.transform(split_quoted(F.col(line)), lambda t: F.trim(t))
     numeric = F.filter(tokens, lambda t: t.rlike(NUMBER_TOKEN))
     per_line = lines.select(
-        F.size(tokens).alias("n"),
-        (F.size(tokens) - F.size(numeric)).alias("bad"),
+        F.array_size(tokens).alias("n"),
+        (F.array_size(tokens) - F.array_size(numeric)).alias("bad"),
         F.aggregate(numeric, F.lit(0.0), lambda acc, t: acc + t.cast("double")).alias("s"),
     )
     return per_line.agg(
@@ -130,7 +130,7 @@ def parse_delimited_ids(line: Column, separator: str, n_ints: int, with_number:
     for f in fields:
         keep = keep & f.isNotNull()
     fields = [F.when(line.rlike(pattern), f) for f in fields]
-    return keep, fields
+    return F.coalesce(keep, F.lit(False)), fields
 
 
 def _kept(lines: DataFrame, keep: Column, observation: Observation | None) -> DataFrame:
