@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabletrail.operators import cells, parsing, plays
+from tabletrail.session import is_dir
 from tabletrail.sources.tables import SCHEMAS
 from tabletrail.streaming.epoch_table import EpochTable
 
@@ -21,11 +22,18 @@ ARTIST_TOTALS_SCHEMA = "artist_id int, total_plays double, play_rows bigint"
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of ``<table>*.parquet`` files arriving in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of the rows of table ``table`` arriving under ``folder``.
+
+    When ``<folder>/<table>.parquet`` is a folder, its part files are the stream;
+    otherwise the stream is every ``<table>*.parquet`` file landing in ``folder``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    table_folder = f"{folder.rstrip('/')}/{table}.parquet"
+    if is_dir(spark, table_folder):
+        return reader.parquet(table_folder)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

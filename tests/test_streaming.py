@@ -45,3 +45,14 @@ def test_cells_arrive_batch_by_batch_with_restart(spark, sf0001, tmp_path):
     assert_same_rows(got, rows_of_duck(duck(sf0001), cell_plans.CELL_UPSERT_SQL))
     epochs = [d for d in os.listdir(table) if d.startswith("epoch=")]
     assert len(epochs) == len(batches)
+
+
+def test_streams_read_table_folders(spark, sf0001, tmp_path):
+    # A table stored as a folder of part files streams from that folder.
+    base = str(tmp_path / "in")
+    for table in ("play_lines", "alias_lines", "cell_versions"):
+        spark.read.parquet(os.path.join(sf0001, f"{table}.parquet")).repartition(3).write.parquet(f"{base}/{table}.parquet")
+    got = rows_of_spark(streams.cell_upsert_stream(spark, base))
+    assert_same_rows(got, rows_of_duck(duck(sf0001), cell_plans.CELL_UPSERT_SQL))
+    totals = rows_of_spark(streams.artist_totals_stream(spark, base))
+    assert_same_rows(totals, rows_of_duck(duck(sf0001), music.ARTIST_STREAM_TOTALS_SQL))
