@@ -28,9 +28,6 @@ def int_rows(lines: DataFrame, line: str = "line", key: str = "line_id") -> Data
     return lines.select(key, int_row_numbers(F.col(line)).alias("numbers")).where(F.col("numbers").isNotNull())
 
 
-parse_int_rows = int_rows
-
-
 def count_rejects(lines: DataFrame, line: str = "line") -> DataFrame:
     """One row: ``rejected_lines``, the lines with a token that is not an int."""
     return lines.agg(F.count_if(int_row_numbers(F.col(line)).isNull()).alias("rejected_lines"))

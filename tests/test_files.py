@@ -85,3 +85,11 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
 
     assert main(["country_sales_export", "--input", sf0001, "--output", str(tmp_path / "out"), "--rows", "3"]) == 0
     assert "wrote country_sales" in capsys.readouterr().out
+
+
+def test_inferred_csv_types(spark, tmp_path):
+    path = tmp_path / "cars.csv"
+    path.write_text("year,mpg,make\n2012,30.5,Corsa\n2013,,Arvo\n")
+    df = files.read_csv_inferred(spark, str(path))
+    assert dict(df.dtypes) == {"year": "int", "mpg": "double", "make": "string"}
+    assert [tuple(r) for r in df.collect()] == [(2012, 30.5, "Corsa"), (2013, None, "Arvo")]
