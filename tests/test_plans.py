@@ -69,3 +69,45 @@ def test_spread_only_touches_under_split_inputs(spark, tmp_path):
     one = str(tmp_path / "one")
     spark.range(100).coalesce(1).write.parquet(one)
     assert "RoundRobinPartitioning" in _plan(spread(spark.read.parquet(one)))
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_hot_artist_partition_is_split(spark):
+    from tabletrail.operators import plays
+
+    # One artist (id 7) holds a third of the plays; broadcasting is switched off so
+    # the lookup join must be a sort-merge join.
+    n = 30000
+    rows = spark.range(n).select(
+        F.col("id").alias("line_id"), (F.col("id") % 1000).cast("int").alias("user_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise((F.col("id") % 5000).cast("int")).alias("artist_id"),
+        F.lit(1.0).alias("plays"),
+    )
+    aliases = spark.range(5000).select(
+        F.col("id").alias("line_id"), F.col("id").cast("int").alias("alias_id"),
+        (F.col("id") + 100000).cast("int").alias("canonical_id"),
+    )
+    saved = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    try:
+        for k, v in SKEW_SETTINGS.items():
+            spark.conf.set(k, v)
+        out = plays.canonicalize_ids(rows, "artist_id", aliases)
+        got = out.collect()
+        plan = _plan(out)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert len(got) == n and {r.artist_id for r in got if r.line_id % 3 == 0} == {100007}
