@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabletrail.session import path_exists
+from tabletrail.sources.files import read_csv
+
 # DDL text, so that the module imports without a running session.
 SCHEMAS: dict[str, str] = {
     "order_headers": (
@@ -42,9 +45,9 @@ SCHEMAS: dict[str, str] = {
 }
 
 
-def table_path(base: str, name: str) -> str:
+def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` under the input folder ``base``."""
-    return f"{base.rstrip('/')}/{name}.parquet"
+    return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -62,6 +65,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one input table from ``base`` with its declared schema, spread over the
-    session's task slots when it arrives in fewer splits (see :func:`spread`)."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name)))
+    """Read one input table from ``base`` with its declared schema.
+
+    The table is ``<name>.parquet`` (a file or a folder of part files) or, when
+    there is none, ``<name>.csv`` with a header row, read with the same declared
+    schema. It is spread over the session's task slots when it arrives in fewer
+    splits (see :func:`spread`).
+    """
+    parquet = table_path(base, name)
+    if not path_exists(spark, parquet) and path_exists(spark, table_path(base, name, "csv")):
+        return spread(read_csv(spark, table_path(base, name, "csv"), SCHEMAS[name], multiline=True))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(parquet))

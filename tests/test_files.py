@@ -93,3 +93,15 @@ def test_inferred_csv_types(spark, tmp_path):
     df = files.read_csv_inferred(spark, str(path))
     assert dict(df.dtypes) == {"year": "int", "mpg": "double", "make": "string"}
     assert [tuple(r) for r in df.collect()] == [(2012, 30.5, "Corsa"), (2013, None, "Arvo")]
+
+
+def test_jobs_read_csv_tables(spark, sf0001, tmp_path):
+    from tabletrail.plans import orders
+    from tabletrail.sources.tables import read_table
+
+    base = str(tmp_path / "csv_in")
+    for name in ("order_headers", "order_lines"):
+        files.write_csv(read_table(spark, sf0001, name), f"{base}/{name}.csv")
+    from_csv = rows_of_spark(orders.country_sales_export_job(spark, base, str(tmp_path / "a")).table)
+    from_parquet = rows_of_spark(orders.country_sales_export_job(spark, sf0001, str(tmp_path / "b")).table)
+    assert sorted(from_csv, key=repr) == sorted(from_parquet, key=repr)
