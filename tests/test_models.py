@@ -160,3 +160,22 @@ def test_artist_play_als_laws(spark, sf001):
     assert r.scored_rows + r.dropped_rows == r.test_rows
     assert r.play_rows == music.play_lines_parsed(spark, sf001).count()
     assert r.rmse > 0
+
+
+def test_mpg_test_predictions_follow_the_coefficients(spark, sf001):
+    coef = {r.term: r.coefficient for r in cars.mpg_coefficients(spark, sf001).collect()}
+    preds = cars.mpg_test_predictions(spark, sf001).toPandas().set_index("car_id")
+    test = cars.complete_cars(spark, sf001).where(F.col("weight") > cars.WEIGHT_SPLIT).toPandas().set_index("car_id")
+    assert set(preds.index) == set(test.index)
+    expected = coef["(intercept)"] + sum(coef[f] * test[f].astype(float) for f in cars.MPG_FEATURES)
+    assert np.allclose(preds.loc[test.index, "prediction"], expected, rtol=1e-9, atol=1e-9)
+
+
+def test_rating_factors_have_rank_twelve(spark, sf001):
+    factors = ratings.rating_factors(spark, sf001).collect()
+    assert factors and all(len(r.features) == 12 for r in factors)
+    users = {r.id for r in factors if r.kind == "user"}
+    train_users = {
+        r.user_id for r in ratings.movie_rating_predictions(spark, sf001).where(~F.isnan("prediction")).collect()
+    }
+    assert train_users <= users
