@@ -18,7 +18,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tabletrail.session import path_exists, work_root
+from tabletrail.session import work_root
+from tabletrail.sources import runs
 
 
 def fit_or_load(
@@ -27,23 +28,26 @@ def fit_or_load(
     path: str,
     model_class: type[Model],
     on_fit: Callable[[Model, str], None] | None = None,
-) -> Model:
-    """Fit ``estimator`` unless a complete model saved at ``path`` by an earlier run exists.
-
-    After a fresh fit, ``on_fit(model, path)`` may save extras (such as a training
-    summary) beside the model; a ``_COMPLETE`` marker is written last, so a run
-    stopped anywhere before it leaves nothing that a rerun would trust.
+) -> tuple[Model, str]:
+    """Fit ``estimator`` unless an earlier run under ``path`` saved a complete model.
+
+    Returns the model and its run folder. A fresh fit is saved as
+    ``<run>/model``; ``on_fit(model, run)`` may save extras (such as a training
+    summary) in the run folder; a commit marker written last makes the run
+    usable. A run stopped before its marker is ignored and never removed; the
+    next run writes a new folder.
     """
     spark = data.sparkSession
-    marker = f"{path}/_COMPLETE"
-    if path_exists(spark, marker):
-        return model_class.load(f"{path}/model")
+    done = runs.latest_committed(spark, path)
+    if done is not None:
+        return model_class.load(f"{done}/model"), done
+    run = runs.new_run_folder(path)
     model = estimator.fit(data)
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{run}/model")
     if on_fit is not None:
-        on_fit(model, path)
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").json(marker)
-    return model
+        on_fit(model, run)
+    runs.commit(spark, run)
+    return model, run
 
 
 # --- features ----------------------------------------------------------------------------
@@ -159,7 +163,6 @@ def cluster_summary(model: KMeansModel, points: DataFrame, key: str, x: str, y:
     table (broadcast, bounded by k). The k-row result is checkpointed so that
     later uses do not rescan the points.
     """
-
     work_root(points.sparkSession)
     scored = model.transform(points).select(key, x, y, "prediction")
     stats = scored.groupBy("prediction").agg(

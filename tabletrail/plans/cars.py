@@ -9,6 +9,7 @@ from tabletrail.plans.passengers import crosstab_sql
 from tabletrail.plans.results import JobResult
 from tabletrail.plans.workflows import regression_workflow, train_regression
 from tabletrail.session import new_work_dir, stable_work_dir
+from tabletrail.sources import runs
 from tabletrail.sources.files import read_csv, read_parquet, write_csv, write_partitioned
 from tabletrail.sources.tables import SCHEMAS, read_table
 
@@ -137,12 +138,9 @@ def mpg_model(spark: SparkSession, base: str):
     heavier ones test it. The fit is saved under the shared work folder with its
     objective history, and reused by later runs over the same input.
     """
-
-    path = _mpg_path(spark, base)
-    model, train_f, test_f = train_regression(
-        spark, _cars(spark, base), MPG_FEATURES, "mpg", "weight", WEIGHT_SPLIT, path, **MPG_PARAMS
+    return train_regression(
+        spark, _cars(spark, base), MPG_FEATURES, "mpg", "weight", WEIGHT_SPLIT, _mpg_path(spark, base), **MPG_PARAMS
     )
-    return model, train_f, test_f, path
 
 
 def mpg_regression_job(spark: SparkSession, base: str):
@@ -151,7 +149,6 @@ def mpg_regression_job(spark: SparkSession, base: str):
     Reports the rows dropped as incomplete, the split sizes, training and test
     error, and the solver's iteration count and objective history.
     """
-
     return regression_workflow(
         spark, _cars(spark, base), MPG_FEATURES, "mpg", "weight", WEIGHT_SPLIT, _mpg_path(spark, base), **MPG_PARAMS
     )
@@ -164,7 +161,6 @@ def mpg_regression(spark: SparkSession, base: str) -> DataFrame:
 
 def mpg_coefficients(spark: SparkSession, base: str) -> DataFrame:
     """Coefficients and intercept of the fuel-economy model, in original units."""
-
     model, _, _, _ = mpg_model(spark, base)
     return models.linear_coefficients(spark, model, MPG_FEATURES)
 
@@ -185,8 +181,8 @@ def mpg_test_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 def mpg_training_summary(spark: SparkSession, base: str) -> DataFrame:
     """Objective value per solver iteration, with the total iteration count."""
-    _, _, _, path = mpg_model(spark, base)
-    return spark.read.parquet(f"{path}/history")
+    _, _, _, run = mpg_model(spark, base)
+    return spark.read.parquet(f"{run}/history")
 
 
 # --- file exports ------------------------------------------------------------------------------
@@ -196,29 +192,33 @@ CARS_OF_YEAR = 2012
 
 def car_specs_export_job(spark: SparkSession, input_dir: str, output_dir: str):
     """Read the car table, write it as CSV with a header and as Parquet partitioned by
-    year (each replacing any earlier output), and read the Parquet copy back.
+    year, and read the Parquet copy back.
 
-    The copy is read with the declared schema and columns in their original order,
-    so a null year comes back null and the partition column keeps its type.
+    Each run writes both copies to a new run folder under ``output_dir`` and
+    commits it last (see :mod:`tabletrail.sources.runs`), so a rerun replaces the
+    current output with identical folders and removes nothing. The copy is read
+    with the declared schema and columns in their original order, so a null year
+    comes back null and the partition column keeps its type.
     """
-
     cars = _cars(spark, input_dir)
     rows_read = cars.count()
-    csv_path = write_csv(cars, f"{output_dir}/csv", mode="overwrite")
-    parquet_path = write_partitioned(cars, f"{output_dir}/by_year", ["year"], mode="overwrite")
+    run = runs.new_run_folder(output_dir)
+    csv_path = write_csv(cars, f"{run}/csv")
+    parquet_path = write_partitioned(cars, f"{run}/by_year", ["year"])
+    runs.commit(spark, run)
     back = read_parquet(spark, parquet_path, SCHEMAS["car_specs"]).select(*CAR_COLUMNS)
-    return JobResult(table=back, metrics={"rows_read": rows_read}, outputs={"csv": csv_path, "parquet": parquet_path})
+    return JobResult(
+        table=back, metrics={"rows_read": rows_read}, outputs={"run": run, "csv": csv_path, "parquet": parquet_path}
+    )
 
 
 def car_specs_export(spark: SparkSession, base: str) -> DataFrame:
     """Car rows read back from the year-partitioned Parquet copy."""
-
     return car_specs_export_job(spark, base, new_work_dir(spark, "car_specs_export_job")).table
 
 
 def car_specs_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Car rows written as CSV with a header to a new folder and read back unchanged."""
-
     out = write_csv(_cars(spark, base), new_work_dir(spark, "car_specs_csv_roundtrip"))
     return read_csv(spark, out, SCHEMAS["car_specs"], multiline=True)
 
@@ -229,8 +229,7 @@ def cars_of_year(spark: SparkSession, base: str) -> DataFrame:
     Only the ``year=2012`` folder is scanned: the filter on the partition column
     becomes a partition filter of the scan.
     """
-
-    out = write_partitioned(_cars(spark, base), new_work_dir(spark, "cars_of_year"), ["year"], mode="errorifexists")
+    out = write_partitioned(_cars(spark, base), new_work_dir(spark, "cars_of_year"), ["year"])
     return read_parquet(spark, out, SCHEMAS["car_specs"]).where(F.col("year") == CARS_OF_YEAR).select(*CAR_COLUMNS)
 
 

@@ -14,6 +14,7 @@ from tabletrail.functions.text import normalized_label
 from tabletrail.operators import sales
 from tabletrail.plans.results import JobResult
 from tabletrail.session import new_work_dir
+from tabletrail.sources import runs
 from tabletrail.sources.files import read_parquet, run_sql, write_parquet
 from tabletrail.sources.tables import read_table
 
@@ -211,8 +212,11 @@ def order_sales_report_job(spark: SparkSession, input_dir: str, output_dir: str)
     price, quantity or discount while computing order totals, writes the joined
     order totals once and builds every report from that written table, writes the
     reports (top five customers and countries by order count, sales by month and
-    by customer and year) and the per-customer mean order total as Parquet. Every
-    output is replaced on a rerun, never appended to.
+    by customer and year) and the per-customer mean order total as Parquet.
+
+    All outputs of a run go to a new run folder under ``output_dir``, committed
+    last (see :mod:`tabletrail.sources.runs`): a rerun, also after a stop,
+    replaces the current output instead of appending to it, and removes nothing.
     """
     headers = read_table(spark, input_dir, "order_headers")
     lines = read_table(spark, input_dir, "order_lines")
@@ -223,23 +227,20 @@ def order_sales_report_job(spark: SparkSession, input_dir: str, output_dir: str)
         F.count(F.lit(1)).alias("lines_read"),
         F.count(F.col("bad_field")).alias("unreadable_lines"),
     )
-    totals_path = f"{output_dir}/order_totals"
-    write_parquet(
+    run = runs.new_run_folder(output_dir)
+    totals_path = write_parquet(
         sales.orders_with_totals(headers, flagged.drop("bad_field")).select(
             "order_id", "customer_code", "order_date", "ship_country", "total"
         ),
-        totals_path,
-        mode="overwrite",
+        f"{run}/order_totals",
     )
     totals = read_parquet(spark, totals_path)
 
-    table_path = f"{output_dir}/mean_order_by_customer"
-    write_parquet(
+    table_path = write_parquet(
         totals.groupBy("customer_code").agg(
             (F.sum("total").cast("double") / F.count("total")).alias("avg_order_total")
         ),
-        table_path,
-        mode="overwrite",
+        f"{run}/mean_order_by_customer",
     )
     built = {
         "top_customers": sales.top_by_count(headers, F.col("customer_code"), "customer_code", 5),
@@ -247,9 +248,10 @@ def order_sales_report_job(spark: SparkSession, input_dir: str, output_dir: str)
         "sales_by_month": sales.sales_by_month(totals),
         "sales_by_customer_year": sales.sales_by_customer_year(totals),
     }
-    outputs = {"order_totals": totals_path, "mean_order_by_customer": table_path}
+    outputs = {"run": run, "order_totals": totals_path, "mean_order_by_customer": table_path}
     for name, report in built.items():
-        outputs[name] = write_parquet(report, f"{output_dir}/reports/{name}", mode="overwrite")
+        outputs[name] = write_parquet(report, f"{run}/reports/{name}")
+    runs.commit(spark, run)
     return JobResult(
         table=read_parquet(spark, table_path),
         metrics=dict(checked.get),
@@ -319,7 +321,7 @@ def order_line_quarantine(spark: SparkSession, base: str) -> DataFrame:
     flagged = sales.quarantine_flags(read_table(spark, base, "order_lines"))
     flagged.withColumn(
         "status", F.when(F.col("bad_field").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    ).write.mode("overwrite").partitionBy("status").parquet(out)
+    ).write.mode("errorifexists").partitionBy("status").parquet(out)
     return (
         spark.read.parquet(out)
         .where(F.col("status") == "quarantine")

@@ -108,7 +108,6 @@ def passenger_count_by_gender(spark: SparkSession, base: str) -> DataFrame:
 
 def gender_index(spark: SparkSession, base: str) -> DataFrame:
     """Numeric index of each exact gender label, most frequent first."""
-
     model = fit_category_index(_passengers(spark, base), "Gender", "GenderCat")
     labels = model.labelsArray[0]
     return spark.createDataFrame([(g, float(i)) for i, g in enumerate(labels)], "Gender string, gender_index double")
@@ -165,7 +164,6 @@ def survival_data(spark: SparkSession, base: str) -> DataFrame:
     dropped; the 90/10 train/test label is a hash of the passenger id, so it does
     not change with partitioning.
     """
-
     return prepare_classification(
         _passengers(spark, base), TREE_FEATURES, {"Gender": "GenderCat"}, MODEL_FIELDS, "passenger_id", 0.1, SPLIT_SEED
     )
@@ -177,11 +175,10 @@ def _tree_path(spark: SparkSession, base: str) -> str:
 
 
 def survival_model(spark: SparkSession, base: str):
-    """The fitted survival tree, its data and where it is saved."""
-
+    """The fitted survival tree, its data and the run folder it is saved in."""
     data = survival_data(spark, base)
-    path = _tree_path(spark, base)
-    return train_classification(data, "Survived", path, **TREE_PARAMS), data, path
+    model, run = train_classification(data, "Survived", _tree_path(spark, base), **TREE_PARAMS)
+    return model, data, run
 
 
 def survival_tree_job(spark: SparkSession, base: str):
@@ -190,7 +187,6 @@ def survival_tree_job(spark: SparkSession, base: str):
     Reports the split sizes, the number of tree nodes, accuracy, and the seconds
     spent fitting and scoring.
     """
-
     return classification_workflow(spark, survival_data(spark, base), "Survived", _tree_path(spark, base), **TREE_PARAMS)
 
 
@@ -201,7 +197,6 @@ def survival_tree(spark: SparkSession, base: str) -> DataFrame:
 
 def survival_test_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Tree predictions and survival probabilities for the held-out passengers."""
-
     model, data, _ = survival_model(spark, base)
     scored = models.predict_classes(model, data.where(F.col("part") == "test"))
     return scored.select("passenger_id", "Survived", "prediction", "probability")
@@ -209,13 +204,11 @@ def survival_test_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 def survival_tree_importances(spark: SparkSession, base: str) -> DataFrame:
     """Importance of each feature in the survival tree."""
-
     model, _, _ = survival_model(spark, base)
     return models.feature_importances(spark, model, TREE_FEATURES)
 
 
 def survival_tree_structure(spark: SparkSession, base: str) -> DataFrame:
     """Nodes and splits of the fitted survival tree, one row per node."""
-
-    _, _, path = survival_model(spark, base)
-    return models.tree_nodes(spark, f"{path}/model", TREE_FEATURES)
+    _, _, run = survival_model(spark, base)
+    return models.tree_nodes(spark, f"{run}/model", TREE_FEATURES)

@@ -28,14 +28,12 @@ CLUSTER_SEED = 42
 
 def complete_points(spark: SparkSession, base: str) -> DataFrame:
     """Points with both coordinates present, with a feature vector."""
-
     points = relational.drop_missing(read_table(spark, base, "map_points"), ["X", "Y"])
     return models.assemble_features(points, ["X", "Y"])
 
 
 def clusterings(spark: SparkSession, base: str) -> dict[int, tuple]:
     """For each k: the fitted model, the complete points and the cluster summary."""
-
     paths = {k: stable_work_dir(spark, "kmeans", base, f"k={k}", f"seed={CLUSTER_SEED}", "v1") for k in CLUSTER_KS}
     return clustering_workflow(spark, read_table(spark, base, "map_points"), "point_id", "X", "Y", CLUSTER_KS, CLUSTER_SEED, paths)
 
@@ -49,7 +47,6 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def point_clustering_job(spark: SparkSession, base: str):
     """Cluster points at k = 2 and k = 4; report centres, sizes and cost per k."""
-
     audit = relational.missing_audit(read_table(spark, base, "map_points"), ["X", "Y"]).first()
     table = _union(
         [
@@ -67,7 +64,6 @@ def point_clustering(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_assignments(spark: SparkSession, base: str) -> DataFrame:
     """Cluster of each complete point under the k = 2 and k = 4 models."""
-
     return _union(
         [
             models.numbered_clusters(model, points, "point_id", summary).select("point_id", F.lit(k).alias("k"), "cluster")

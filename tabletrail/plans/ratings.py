@@ -56,7 +56,6 @@ def rating_model(spark: SparkSession, base: str):
     A hash of the line id puts about 20% of kept lines in the test part; the fit
     on the rest is saved under the shared work folder and reused by later runs.
     """
-
     path = stable_work_dir(spark, "movie_rating_als", base, repr(sorted(ALS_PARAMS.items())), "v1")
     return train_factorisation(
         spark, parsed_ratings(spark, base), "user_id", "movie_id", "rating", "line_id", TEST_SHARE, SPLIT_SEED, path,
@@ -71,7 +70,6 @@ def movie_rating_als_job(spark: SparkSession, base: str) -> JobResult:
     one pass (see :func:`factorisation_workflow`). ``rmse`` and ``mse`` are over
     scored pairs; ``mse_all`` divides the same error sum by every test pair.
     """
-
     lines_read = read_table(spark, base, "rating_lines").count()
     path = stable_work_dir(spark, "movie_rating_als", base, repr(sorted(ALS_PARAMS.items())), "v1")
     r = factorisation_workflow(
@@ -94,7 +92,6 @@ def movie_rating_als(spark: SparkSession, base: str) -> DataFrame:
 
 def movie_rating_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Predicted rating for every held-out user/movie pair (NaN when unseen)."""
-
     model, labelled = rating_model(spark, base)
     return model.transform(labelled.where(F.col("part") == "test")).select(
         "line_id", "user_id", "movie_id", "rating", "prediction"
@@ -103,6 +100,5 @@ def movie_rating_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 def rating_factors(spark: SparkSession, base: str) -> DataFrame:
     """Latent user and movie factor vectors of the fitted rating model."""
-
     model, _ = rating_model(spark, base)
     return models.latent_factors(model)

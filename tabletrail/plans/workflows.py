@@ -28,20 +28,20 @@ def train_regression(
 ):
     """Drop incomplete rows, train on ``split_col <= split_at``, test on the rest.
 
-    Returns ``(model, train, test)`` with feature vectors assembled. The solver's
-    objective history is saved beside the model.
+    Returns ``(model, train, test, run)`` with feature vectors assembled; the
+    solver's objective history is saved as ``<run>/history`` beside the model.
     """
     complete = relational.drop_missing(df, complete_subset)
     train, test = splits.threshold_split(complete, split_col, split_at)
     train_f, test_f = models.assemble_features(train, features), models.assemble_features(test, features)
 
-    def save_history(model, path):
-        models.linear_training_summary(spark, model).write.mode("overwrite").parquet(f"{path}/history")
+    def save_history(model, run):
+        models.linear_training_summary(spark, model).write.mode("errorifexists").parquet(f"{run}/history")
 
-    model = models.fit_or_load(
+    model, run = models.fit_or_load(
         models.linear_estimator(label, **params), train_f, model_path, models.LinearRegressionModel, save_history
     )
-    return model, train_f, test_f
+    return model, train_f, test_f, run
 
 
 def regression_workflow(
@@ -56,7 +56,9 @@ def regression_workflow(
     """
     with persisted(df.select(*df.columns)) as rows:
         audit = relational.missing_audit(rows).first()
-        model, train_f, test_f = train_regression(spark, rows, features, label, split_col, split_at, model_path, **params)
+        model, train_f, test_f, run = train_regression(
+            spark, rows, features, label, split_col, split_at, model_path, **params
+        )
         tr = metrics.regression_metrics(model.transform(train_f), label, "prediction").first()
         te = metrics.regression_metrics(model.transform(test_f), label, "prediction").first()
     test_mse = te["rmse"] ** 2 if te["rmse"] is not None else None
@@ -68,10 +70,10 @@ def regression_workflow(
         table=table,
         metrics={"dropped_rows": audit["dropped_rows"], "test_mse_evaluated": te["mse"]},
         reports={
-            "training_summary": spark.read.parquet(f"{model_path}/history"),
+            "training_summary": spark.read.parquet(f"{run}/history"),
             "coefficients": models.linear_coefficients(spark, model, features),
         },
-        outputs={"model": model_path},
+        outputs={"model": run},
     )
 
 
@@ -99,7 +101,7 @@ def prepare_classification(
 
 
 def train_classification(data: DataFrame, label: str, model_path: str, **params):
-    """Fit (or reload) the tree on the ``train`` part."""
+    """Fit (or reload) the tree on the ``train`` part; returns ``(model, run)``."""
     return models.fit_or_load(
         models.tree_estimator(label, **params), data.where(F.col("part") == "train"), model_path,
         models.DecisionTreeClassificationModel,
@@ -114,7 +116,7 @@ def classification_workflow(spark: SparkSession, data: DataFrame, label: str, mo
     """
     with persisted(data) as rows:
         started = time.perf_counter()
-        model = train_classification(rows, label, model_path, **params)
+        model, run = train_classification(rows, label, model_path, **params)
         fitted = time.perf_counter()
         sizes = rows.agg(
             F.count(F.lit(1)).alias("complete_rows"),
@@ -129,7 +131,7 @@ def classification_workflow(spark: SparkSession, data: DataFrame, label: str, mo
         "complete_rows bigint, train_rows bigint, test_rows bigint, num_nodes int, accuracy double",
     )
     return JobResult(
-        table=table, metrics={"fit_seconds": fitted - started, "score_seconds": done - fitted}, outputs={"model": model_path}
+        table=table, metrics={"fit_seconds": fitted - started, "score_seconds": done - fitted}, outputs={"model": run}
     )
 
 
@@ -147,7 +149,7 @@ def clustering_workflow(
     points = models.assemble_features(relational.drop_missing(df, [x, y]), [x, y])
     out = {}
     for k in ks:
-        model = models.fit_or_load(models.kmeans_estimator(k, seed), points, model_paths[k], models.KMeansModel)
+        model, _ = models.fit_or_load(models.kmeans_estimator(k, seed), points, model_paths[k], models.KMeansModel)
         out[k] = (model, points, models.cluster_summary(model, points, key, x, y))
     return out
 
@@ -164,7 +166,7 @@ def train_factorisation(
     labelled = ratings.withColumn(
         "part", splits.keyed_part(key, [1 - test_share, test_share], ["train", "test"], split_seed)
     )
-    model = models.fit_or_load(
+    model, _ = models.fit_or_load(
         models.als_estimator(user, item, rating, blocks=models.solve_blocks(spark), **params),
         labelled.where(F.col("part") == "train"),
         model_path,
@@ -193,7 +195,7 @@ def factorisation_workflow(
         "part", splits.keyed_part(key, [1 - test_share, test_share], ["train", "test"], split_seed)
     )
     with persisted(labelled) as rows:
-        model = models.fit_or_load(
+        model, _ = models.fit_or_load(
             models.als_estimator(user, item, rating, blocks=models.solve_blocks(spark), **params),
             rows.where(F.col("part") == "train"),
             model_path,

@@ -56,7 +56,6 @@ def stable_work_dir(spark: SparkSession, job: str, *key: str) -> str:
     (a stream with another plan, a model fitted another way) is never resumed.
     Setting ``spark.tabletrail.stateTag`` to a new value starts all such state afresh.
     """
-
     tag = spark.conf.get(STATE_TAG, "")
     digest = hashlib.sha1("\x1f".join((__version__, tag, *key)).encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/tabletrail/{job}/{digest}"

@@ -2,9 +2,10 @@
 
 Each change writes a complete new snapshot folder; a snapshot counts only once
 Spark's commit marker (``_SUCCESS``) is in it. A job stopped mid-write therefore
-leaves the previous snapshot current, and rerunning it rewrites the unfinished
-folder. Readers and writers never touch the same folder, so a merge can read the
-current table while it writes the next one.
+leaves the previous snapshot current; its unfinished folder is never read and
+never removed, and the rerun writes the next number. Readers and writers never
+touch the same folder, so a merge can read the current table while it writes the
+next one, and nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -26,12 +27,21 @@ class CellTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _complete(self) -> list[int]:
-        numbers = []
+    def _numbers(self) -> list[tuple[int, bool]]:
+        """Every snapshot number with whether its write completed."""
+        out = []
         for name in list_dirs(self.spark, self.root):
-            if name.startswith(_PREFIX) and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                numbers.append(int(name[len(_PREFIX):]))
-        return sorted(numbers)
+            if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+                n = int(name[len(_PREFIX):])
+                out.append((n, path_exists(self.spark, f"{self._folder(n)}/_SUCCESS")))
+        return sorted(out)
+
+    def _complete(self) -> list[int]:
+        return [n for n, done in self._numbers() if done]
+
+    def _next_folder(self) -> str:
+        numbers = self._numbers()
+        return self._folder(numbers[-1][0] + 1 if numbers else 0)
 
     def _folder(self, n: int) -> str:
         return f"{self.root}/{_PREFIX}{n:08d}"
@@ -47,16 +57,14 @@ class CellTable:
         return self.spark.read.parquet(self._folder(done[-1])).select(*CELL_COLUMNS)
 
     def create_if_absent(self, initial: DataFrame) -> bool:
-        """Write ``initial`` as the first snapshot unless the table exists."""
+        """Write ``initial`` as the first complete snapshot unless the table exists."""
         if self.exists():
             return False
-        initial.select(*CELL_COLUMNS).write.mode("overwrite").parquet(self._folder(0))
+        initial.select(*CELL_COLUMNS).write.mode("errorifexists").parquet(self._next_folder())
         return True
 
     def apply(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Write ``change(current)`` as the next snapshot and return it read back."""
-        done = self._complete()
         current = self.read()
-        nxt = self._folder(done[-1] + 1)
-        change(current).select(*CELL_COLUMNS).write.mode("overwrite").parquet(nxt)
+        change(current).select(*CELL_COLUMNS).write.mode("errorifexists").parquet(self._next_folder())
         return self.read()

@@ -87,7 +87,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> str:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists") -> str:
     """Write Parquet partitioned by columns, one folder per value (null included)."""
     df.write.mode(mode).partitionBy(*by).parquet(path)
     return path

@@ -1,18 +1,22 @@
 """An upsert table fed by ``foreachBatch``: one folder of rows per micro-batch.
 
-Micro-batch ``n`` writes its rows to ``epoch=n`` with overwrite, so when Spark
-replays a batch after a failure the folder is rewritten, never added to: together
-with the query checkpoint this gives each input row exactly one effect. Readers
-combine the folders per key (latest epoch, or an associative merge), which is an
-upsert without rewriting the table on every batch.
+Micro-batch ``n`` writes its rows to a new ``epoch=n/attempt=<id>`` folder. When
+Spark replays a batch after a failure, the replay writes nothing if an attempt of
+that epoch already completed (a replay reads the same input offsets), and readers
+take exactly one completed attempt per epoch: together with the query checkpoint
+this gives each input row exactly one effect, and nothing is overwritten or
+removed. Readers combine the epochs per key (latest epoch, or an associative
+merge), which is an upsert without rewriting the table on every batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tabletrail.session import list_dirs
+from tabletrail.session import list_dirs, path_exists
 
 
 class EpochTable:
@@ -21,16 +25,37 @@ class EpochTable:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
+    def _completed_attempts(self, spark: SparkSession) -> dict[int, str]:
+        """For each epoch with a completed attempt, the path of its first one."""
+        chosen = {}
+        for epoch_dir in list_dirs(spark, self.root):
+            if not epoch_dir.startswith("epoch="):
+                continue
+            folder = f"{self.root}/{epoch_dir}"
+            for attempt in list_dirs(spark, folder):
+                if attempt.startswith("attempt=") and path_exists(spark, f"{folder}/{attempt}/_SUCCESS"):
+                    chosen[int(epoch_dir[len("epoch="):])] = f"{folder}/{attempt}"
+                    break
+        return chosen
+
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """``foreachBatch`` callback: write the batch's rows to its own epoch folder."""
-        batch.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch_id}")
+        """``foreachBatch`` callback: write the batch's rows as an attempt of its epoch,
+        unless an earlier attempt of the same epoch completed."""
+        spark = batch.sparkSession
+        folder = f"{self.root}/epoch={epoch_id}"
+        for attempt in list_dirs(spark, folder):
+            if attempt.startswith("attempt=") and path_exists(spark, f"{folder}/{attempt}/_SUCCESS"):
+                return
+        batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
     def read_all(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Every row written so far, with its ``epoch`` (empty before the first batch)."""
-
-        if not any(d.startswith("epoch=") for d in list_dirs(spark, self.root)):
+        """Every row of one completed attempt per epoch, with its ``epoch``
+        (empty before the first batch)."""
+        paths = [p for _, p in sorted(self._completed_attempts(spark).items())]
+        if not paths:
             return spark.createDataFrame([], f"{schema}, epoch bigint")
-        return spark.read.schema(f"{schema}, epoch bigint").parquet(self.root)
+        rows = spark.read.schema(f"{schema}, epoch bigint, attempt string").option("basePath", self.root).parquet(*paths)
+        return rows.drop("attempt")
 
     def read_latest(self, spark: SparkSession, schema: str, keys: Sequence[str]) -> DataFrame:
         """For each key, the row from the latest epoch that wrote it."""
