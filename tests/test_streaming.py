@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,11 +35,10 @@ def test_cells_arrive_batch_by_batch_with_restart(spark, sf0001, tmp_path):
     landing = str(tmp_path / "landing")
     table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
     batches = sorted(r.batch for r in rows.select("batch").distinct().collect())
+    os.makedirs(landing)
     for i, b in enumerate(batches):
-        rows.where(F.col("batch") == b).coalesce(1).write.parquet(f"{landing}/part{i}")
-        for name in os.listdir(f"{landing}/part{i}"):
-            if name.endswith(".parquet"):
-                os.rename(f"{landing}/part{i}/{name}", f"{landing}/cell_versions-{i:03d}.parquet")
+        arrow = pa.Table.from_pandas(rows.where(F.col("batch") == b).toPandas(), preserve_index=False)
+        pq.write_table(arrow, f"{landing}/cell_versions-{i:03d}.parquet")
         # Each arrival is picked up by a fresh start of the job, as after a stop.
         stream = jobs.landing_stream(spark, landing, "cell_versions", files_per_batch=1)
         jobs.run_until_caught_up(jobs.start_cell_upsert_stream(stream, table, checkpoint))
