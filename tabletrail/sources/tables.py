@@ -50,29 +50,14 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than the session has task slots.
-
-    A small file that Parquet cannot split (one row group) is scanned by a single
-    task; a round-robin repartition lets the per-row parsing that follows use every
-    core. Large inputs already have at least as many splits as task slots, and for
-    them this is a no-op, so no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one input table from ``base`` with its declared schema.
 
     The table is ``<name>.parquet`` (a file or a folder of part files) or, when
     there is none, ``<name>.csv`` with a header row, read with the same declared
-    schema. It is spread over the session's task slots when it arrives in fewer
-    splits (see :func:`spread`).
+    schema.
     """
     parquet = table_path(base, name)
     if not path_exists(spark, parquet) and path_exists(spark, table_path(base, name, "csv")):
-        return spread(read_csv(spark, table_path(base, name, "csv"), SCHEMAS[name], multiline=True))
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(parquet))
+        return read_csv(spark, table_path(base, name, "csv"), SCHEMAS[name], multiline=True)
+    return spark.read.schema(SCHEMAS[name]).parquet(parquet)

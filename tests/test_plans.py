@@ -47,7 +47,6 @@ def test_parsers_stay_in_generated_code(spark, sf0001):
     df = music.play_lines_parsed(spark, sf0001)
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "isFinalPlan=true" in text
     assert "*(" in text and "RLIKE" in text
     assert "PythonUDF" not in text
 
@@ -57,20 +56,6 @@ def test_top_k_is_not_a_full_sort(spark, sf0001):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_spread_only_touches_under_split_inputs(spark, tmp_path):
-    from tabletrail.sources.tables import spread
-
-    slots = spark.sparkContext.defaultParallelism
-    many = str(tmp_path / "many")
-    spark.range(10000).repartition(slots * 2).write.parquet(many)
-    wide = spark.read.parquet(many)
-    assert wide.rdd.getNumPartitions() >= slots
-    assert "RoundRobinPartitioning" not in _plan(spread(wide))
-    one = str(tmp_path / "one")
-    spark.range(100).coalesce(1).write.parquet(one)
-    assert "RoundRobinPartitioning" in _plan(spread(spark.read.parquet(one)))
-
-
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
