@@ -74,7 +74,8 @@ def cluster_assignments(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_cost(spark: SparkSession, base: str) -> DataFrame:
     """Within-cluster sum of squared distances per k."""
-    return _union([s.select(F.lit(k).alias("k"), "cost").limit(1) for k, (_, _, s) in clusterings(spark, base).items()])
+    summaries = _union([s.select(F.lit(k).alias("k"), "cost") for k, (_, _, s) in clusterings(spark, base).items()])
+    return summaries.groupBy("k").agg(F.max("cost").alias("cost"))
 
 
 def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
