@@ -66,23 +66,25 @@ def rating_model(spark: SparkSession, base: str):
 def movie_rating_als_job(spark: SparkSession, base: str) -> JobResult:
     """Parse ratings, fit on 80%, and report held-out error after dropping cold starts.
 
-    Input lines are counted, then the kept ratings are split, fitted and scored in
-    one pass (see :func:`factorisation_workflow`). ``rmse`` and ``mse`` are over
-    scored pairs; ``mse_all`` divides the same error sum by every test pair.
+    Lines read and rejected are counted by the parser in the same pass that feeds
+    the split, fit and scoring (see :func:`factorisation_workflow`). ``rmse`` and
+    ``mse`` are over scored pairs; ``mse_all`` divides the same error sum by every
+    test pair.
     """
-    lines_read = read_table(spark, base, "rating_lines").count()
+    counted = Observation("rating_lines_read")
     path = stable_work_dir(spark, "movie_rating_als", base, repr(sorted(ALS_PARAMS.items())), "v1")
     r = factorisation_workflow(
-        spark, parsed_ratings(spark, base), "user_id", "movie_id", "rating", "line_id", TEST_SHARE, SPLIT_SEED, path,
-        **ALS_PARAMS,
+        spark, parsed_ratings(spark, base, counted), "user_id", "movie_id", "rating", "line_id", TEST_SHARE,
+        SPLIT_SEED, path, **ALS_PARAMS,
     )
+    lines = counted.get
     table = spark.createDataFrame(
-        [(lines_read, r["kept_rows"], r["train_rows"], r["test_rows"], r["scored_rows"], r["dropped_rows"],
+        [(lines["lines_read"], r["kept_rows"], r["train_rows"], r["test_rows"], r["scored_rows"], r["dropped_rows"],
           r["rmse"], r["mse"], r["mse_all"])],
         "lines_read bigint, lines_kept bigint, train_rows bigint, test_rows bigint, scored_rows bigint, "
         "dropped_rows bigint, rmse double, mse double, mse_all double",
     )
-    return JobResult(table=table, metrics={"lines_rejected": lines_read - r["kept_rows"]}, outputs={"model": path})
+    return JobResult(table=table, metrics={"lines_rejected": lines["lines_rejected"]}, outputs={"model": path})
 
 
 def movie_rating_als(spark: SparkSession, base: str) -> DataFrame:

@@ -138,6 +138,8 @@ def test_kmeans_laws(spark, sf001):
 
 def test_movie_rating_als_laws(spark, sf001):
     r = ratings.movie_rating_als(spark, sf001).first()
+    assert r.lines_read == spark.read.parquet(f"{sf001}/rating_lines.parquet").count()
+    assert r.lines_kept == ratings.rating_lines_parsed(spark, sf001).count()
     assert r.train_rows + r.test_rows == r.lines_kept
     assert r.scored_rows + r.dropped_rows == r.test_rows
     assert r.mse == pytest.approx(r.rmse ** 2)
