@@ -195,14 +195,17 @@ def factorisation_workflow(
         "part", splits.keyed_part(key, [1 - test_share, test_share], ["train", "test"], split_seed)
     )
     with persisted(labelled) as rows:
+        # The counts come first: as a DataFrame action they fill the cache and
+        # report any metrics observed on the input, which the RDD jobs of the
+        # fit would not.
+        sizes = rows.agg(
+            F.count(F.lit(1)).alias("kept_rows"), F.count_if(F.col("part") == "train").alias("train_rows")
+        ).first()
         model, _ = models.fit_or_load(
             models.als_estimator(user, item, rating, blocks=models.solve_blocks(spark), **params),
             rows.where(F.col("part") == "train"),
             model_path,
             models.ALSModel,
         )
-        sizes = rows.agg(
-            F.count(F.lit(1)).alias("kept_rows"), F.count_if(F.col("part") == "train").alias("train_rows")
-        ).first()
         err = factorisation_error(model, rows, rating).first()
     return {**sizes.asDict(), **err.asDict()}
