@@ -275,14 +275,14 @@ def country_sales_export_job(spark: SparkSession, input_dir: str, output_dir: st
 def discount_report_job(spark: SparkSession, input_dir: str) -> JobResult:
     """Discount given away per ship country, written in SQL over named views.
 
-    Both inputs are read with declared schemas, counted in the same pass that
-    feeds the report, and registered as ``order_headers`` and ``order_lines``.
+    Both inputs are read with declared schemas, counted (a count reads no
+    columns) and registered as ``order_headers`` and ``order_lines`` for the SQL.
     """
-    headers_read, lines_read = Observation("order_headers_read"), Observation("order_lines_read")
-    headers = read_table(spark, input_dir, "order_headers").observe(headers_read, F.count(F.lit(1)).alias("rows"))
-    lines = read_table(spark, input_dir, "order_lines").observe(lines_read, F.count(F.lit(1)).alias("rows"))
+    headers = read_table(spark, input_dir, "order_headers")
+    lines = read_table(spark, input_dir, "order_lines")
+    counts = {"order_headers": headers.count(), "order_lines": lines.count()}
     table = run_sql(spark, DISCOUNT_BY_COUNTRY_SPARK_SQL, order_headers=headers, order_lines=lines)
-    return JobResult(table=table, metrics={"order_headers": headers_read, "order_lines": lines_read})
+    return JobResult(table=table, metrics=counts)
 
 
 # --- named queries: (spark, base) -> DataFrame ----------------------------------------

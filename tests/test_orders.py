@@ -132,3 +132,21 @@ def test_quantiles_meet_the_rank_law(spark, request, which):
         below = sum(t < v for t in totals)
         at_most = sum(t <= v for t in totals)
         assert below <= (q + 0.01) * n and at_most >= (q - 0.01) * n, (q, v, below, at_most, n)
+
+
+def test_discount_report_counts_its_inputs(spark, sf0001):
+    job = orders.discount_report_job(spark, sf0001)
+    job.table.collect()
+    assert job.metrics["order_headers"] == spark.read.parquet(f"{sf0001}/order_headers.parquet").count()
+    assert job.metrics["order_lines"] == spark.read.parquet(f"{sf0001}/order_lines.parquet").count()
+    assert spark.catalog.tableExists("order_headers") and spark.catalog.tableExists("order_lines")
+
+
+def test_play_parse_job_counts_rejects(spark, sf0001):
+    from tabletrail.plans import music
+
+    job = music.parse_play_lines_job(spark, sf0001)
+    kept = job.table.count()
+    counts = job.metrics["observation"].get
+    assert counts["lines_read"] == spark.read.parquet(f"{sf0001}/play_lines.parquet").count()
+    assert kept + counts["lines_rejected"] == counts["lines_read"]
