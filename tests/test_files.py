@@ -105,3 +105,14 @@ def test_jobs_read_csv_tables(spark, sf0001, tmp_path):
     from_csv = rows_of_spark(orders.country_sales_export_job(spark, base, str(tmp_path / "a")).table)
     from_parquet = rows_of_spark(orders.country_sales_export_job(spark, sf0001, str(tmp_path / "b")).table)
     assert sorted(from_csv, key=repr) == sorted(from_parquet, key=repr)
+
+
+def test_every_command_line_job_runs(spark, sf0001, tmp_path, capsys):
+    from tabletrail.__main__ import INPUT_JOBS, OUTPUT_JOBS, main
+
+    for job in sorted(INPUT_JOBS):
+        source = f"{sf0001}/number_lines.parquet" if job in ("numeric_file_profile", "number_file_sum") else sf0001
+        assert main([job, "--input", source, "--rows", "1"]) == 0
+    for job in sorted(OUTPUT_JOBS):
+        assert main([job, "--input", sf0001, "--output", str(tmp_path / job), "--rows", "1"]) == 0
+    assert "wrote" in capsys.readouterr().out
