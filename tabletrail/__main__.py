@@ -1,7 +1,7 @@
 """Run a whole job from the command line.
 
-    spark-submit -m tabletrail JOB --input IN [--output OUT]
     python -m tabletrail JOB --input IN [--output OUT]
+    spark-submit --py-files tabletrail.zip tabletrail/__main__.py JOB --input IN [--output OUT]
 
 ``IN`` is the folder holding the input tables (or, for the numeric-file jobs, the
 file itself); ``OUT`` is where jobs that write put their outputs. The job's main
