@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrail.functions.dates import parse_order_date
-from tabletrail.functions.text import DIGITS, PLAIN_DECIMAL, digits_or_null, normalized_label, plain_decimal_or_null
+from tabletrail.functions.text import digits_or_null, normalized_label, plain_decimal_or_null
 
 PRICE_TYPE = "decimal(16,4)"
 QTY_TYPE = "decimal(10,0)"
@@ -168,15 +168,20 @@ def top_by_count(df: DataFrame, key: Column, name: str, k: int, count_name: str
 
 def quarantine_flags(lines: DataFrame) -> DataFrame:
     """Order lines with ``bad_field``: the first of unit_price, qty, discount that
-    cannot be read, or null when all three can."""
-
-    def unreadable(c: str, pattern: str) -> Column:
-        return ~F.coalesce(F.trim(F.col(c)).rlike(pattern), F.lit(False))
+    cannot be read, or null when all three can.
 
+    A field is readable when it becomes a typed value (see :func:`typed_lines`),
+    so the lines without a bad field are exactly those with a net price.
+    """
+    typed = {
+        "unit_price": plain_decimal_or_null("unit_price", PRICE_TYPE),
+        "qty": digits_or_null("qty", QTY_TYPE),
+        "discount": plain_decimal_or_null("discount", DISCOUNT_TYPE),
+    }
     bad = (
-        F.when(unreadable("unit_price", PLAIN_DECIMAL), F.lit("unit_price"))
-        .when(unreadable("qty", DIGITS), F.lit("qty"))
-        .when(unreadable("discount", PLAIN_DECIMAL), F.lit("discount"))
+        F.when(typed["unit_price"].isNull(), F.lit("unit_price"))
+        .when(typed["qty"].isNull(), F.lit("qty"))
+        .when(typed["discount"].isNull(), F.lit("discount"))
     )
     return lines.select("order_id", "product_id", "unit_price", "qty", "discount", bad.alias("bad_field"))
 

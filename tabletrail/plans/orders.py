@@ -77,14 +77,20 @@ FROM typed_lines
 """
 
 ORDER_LINE_QUARANTINE_SQL = r"""
+WITH typed AS (
+  SELECT order_id, product_id, unit_price, qty, discount,
+    CASE WHEN regexp_full_match(trim(unit_price), '[0-9]+(\.[0-9]+)?')
+         THEN TRY_CAST(trim(unit_price) AS DECIMAL(16,4)) END AS price,
+    CASE WHEN regexp_full_match(trim(qty), '[0-9]+')
+         THEN TRY_CAST(trim(qty) AS DECIMAL(10,0)) END AS quantity,
+    CASE WHEN regexp_full_match(trim(discount), '[0-9]+(\.[0-9]+)?')
+         THEN TRY_CAST(trim(discount) AS DECIMAL(8,4)) END AS discount_rate
+  FROM order_lines)
 SELECT order_id, product_id, unit_price, qty, discount,
-  CASE WHEN NOT coalesce(regexp_full_match(trim(unit_price), '[0-9]+(\.[0-9]+)?'), false) THEN 'unit_price'
-       WHEN NOT coalesce(regexp_full_match(trim(qty), '[0-9]+'), false) THEN 'qty'
-       WHEN NOT coalesce(regexp_full_match(trim(discount), '[0-9]+(\.[0-9]+)?'), false) THEN 'discount' END AS bad_field
-FROM order_lines
-WHERE NOT coalesce(regexp_full_match(trim(unit_price), '[0-9]+(\.[0-9]+)?'), false)
-   OR NOT coalesce(regexp_full_match(trim(qty), '[0-9]+'), false)
-   OR NOT coalesce(regexp_full_match(trim(discount), '[0-9]+(\.[0-9]+)?'), false)
+  CASE WHEN price IS NULL THEN 'unit_price' WHEN quantity IS NULL THEN 'qty'
+       WHEN discount_rate IS NULL THEN 'discount' END AS bad_field
+FROM typed
+WHERE price IS NULL OR quantity IS NULL OR discount_rate IS NULL
 """
 
 ORDER_LINES_WITH_COUNTRY_SQL = """

@@ -150,3 +150,15 @@ def test_play_parse_job_counts_rejects(spark, sf0001):
     counts = job.metrics["observation"].get
     assert counts["lines_read"] == spark.read.parquet(f"{sf0001}/play_lines.parquet").count()
     assert kept + counts["lines_rejected"] == counts["lines_read"]
+
+
+def test_quarantine_complements_net_price(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, "10", "3", "0.1"), (1, 2, "123456789012345678", "1", "0"),  # digits, but too large for a price
+         (2, 3, "5.5", "99999999999", "0"), (2, 4, "1", "2", None), (3, 5, "2", "2", "0.25")],
+        "order_id bigint, product_id bigint, unit_price string, qty string, discount string",
+    )
+    priced = {r.product_id for r in sales.line_net_price(lines).collect() if r.order_price is not None}
+    flagged = {r.product_id: r.bad_field for r in sales.quarantine_flags(lines).collect() if r.bad_field}
+    assert priced == {1, 5} and flagged == {2: "unit_price", 3: "qty", 4: "discount"}
+    assert priced.isdisjoint(flagged) and priced | set(flagged) == {1, 2, 3, 4, 5}
