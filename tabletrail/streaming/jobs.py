@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabletrail.operators import cells, parsing, plays
 from tabletrail.session import is_dir
 from tabletrail.sources.tables import SCHEMAS
-from tabletrail.streaming.epoch_table import EpochTable
+from tabletrail.streaming.epoch_table import EpochTable, latest_per_key
 
 CELL_TABLE_SCHEMA = "row_key string, family string, qualifier string, version bigint, value binary, batch int"
 ARTIST_TOTALS_SCHEMA = "artist_id int, total_plays double, play_rows bigint"
@@ -62,6 +62,18 @@ def start_cell_upsert_stream(cell_rows: DataFrame, table_root: str, checkpoint:
     return writer.start()
 
 
+def compact_cell_table(spark: SparkSession, table_root: str) -> str | None:
+    """Fold every epoch of a streamed cell table into one base of current cells."""
+    return EpochTable(table_root).compact(
+        spark, CELL_TABLE_SCHEMA, lambda rows: cells.current_cells(rows.drop("epoch")).select(*cells.CELL_COLUMNS)
+    )
+
+
+def compact_artist_totals(spark: SparkSession, table_root: str) -> str | None:
+    """Fold every epoch of the artist totals into one base of latest totals."""
+    return EpochTable(table_root).compact(spark, ARTIST_TOTALS_SCHEMA, lambda rows: latest_per_key(rows, ["artist_id"]))
+
+
 def read_cell_table(spark: SparkSession, table_root: str) -> DataFrame:
     """Current version and value of every cell in a streamed cell table."""
     merged = EpochTable(table_root).read_all(spark, CELL_TABLE_SCHEMA)

@@ -50,3 +50,33 @@ def test_model_is_saved_once_and_reused(spark, tmp_path):
     assert run == run_again and runs.is_committed(spark, run)
     assert list(again.coefficients) == list(first.coefficients)
     assert os.path.isdir(os.path.join(path, "run-00000000000000000000-stopped"))
+
+
+def test_compaction_keeps_results_and_skips_covered_epochs(spark, tmp_path):
+    from tabletrail.streaming import jobs
+
+    root = str(tmp_path / "totals")
+    table = EpochTable(root)
+    schema = "artist_id int, total_plays double, play_rows bigint"
+    table.write_batch(spark.createDataFrame([(1, 5.0, 1), (2, 1.0, 1)], schema), 0)
+    table.write_batch(spark.createDataFrame([(1, 7.0, 2)], schema), 1)
+    before = sorted(tuple(r) for r in jobs.read_artist_totals(spark, root).collect())
+    assert jobs.compact_artist_totals(spark, root) is not None
+    table.write_batch(spark.createDataFrame([(1, 99.0, 9)], schema), 1)  # replay of a covered epoch: skipped
+    assert sorted(tuple(r) for r in jobs.read_artist_totals(spark, root).collect()) == before
+    table.write_batch(spark.createDataFrame([(2, 4.0, 2)], schema), 2)
+    after = {r.artist_id: (r.total_plays, r.play_rows) for r in jobs.read_artist_totals(spark, root).collect()}
+    assert after == {1: (7.0, 2), 2: (4.0, 2)}
+    assert table.read_all(spark, schema).count() == 3  # two compacted rows and one later epoch
+
+
+def test_cell_stream_compaction(spark, sf0001, tmp_path):
+    from tabletrail.plans import cells as cell_plans
+    from tabletrail.streaming import jobs
+    from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    stream = jobs.landing_stream(spark, sf0001, "cell_versions", files_per_batch=1)
+    jobs.run_until_caught_up(jobs.start_cell_upsert_stream(stream, table, checkpoint))
+    jobs.compact_cell_table(spark, table)
+    assert_same_rows(rows_of_spark(jobs.read_cell_table(spark, table)), rows_of_duck(duck(sf0001), cell_plans.CELL_UPSERT_SQL))
