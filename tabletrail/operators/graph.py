@@ -7,9 +7,13 @@ partitions of a hub vertex in the sort-merge join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabletrail.session import work_root
+
 
 def graph_vertices(df: DataFrame, id: Column, **attrs: Column) -> DataFrame:
     """Vertex table: ``id`` (bigint) and named attribute columns."""
@@ -46,3 +50,52 @@ def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         .join(out_deg, "id", "left")
         .select("id", F.coalesce("in_degree", F.lit(0)).alias("in_degree"), F.coalesce("out_degree", F.lit(0)).alias("out_degree"))
     )
+
+
+def hierarchy_depth(df: DataFrame, id: str, parent: str) -> DataFrame:
+    """Depth and top ancestor of every node of a parent-pointer hierarchy.
+
+    ``depth`` is 0 for a node whose parent is null or not a node, else one more
+    than its parent's; ``top`` is the node reached at depth 0. Nodes on a cycle,
+    or whose chain runs into one, get null for both.
+
+    Pointer jumping: every round joins each unresolved node to the state of its
+    current ancestor, doubling the hops it covers, so a chain of length L resolves
+    in about log2(L) rounds, each one join of a table with one row per node. After
+    ceil(log2 n) + 2 rounds a node still unresolved cannot reach a root, which is
+    exact for cycles rather than a cap. Each round's state is checkpointed to the
+    session's checkpoint folder, cutting the lineage of the loop.
+    """
+    work_root(df.sparkSession)
+    nodes = df.select(F.col(id).alias("node"), F.col(parent).alias("up"))
+    known = nodes.select(F.col("node").alias("up")).distinct().withColumn("up_known", F.lit(True))
+    linked = nodes.join(known, "up", "left")
+    has_up = F.coalesce(F.col("up_known"), F.lit(False))
+    state = linked.select(
+        "node",
+        F.when(has_up, F.col("up")).alias("anc"),
+        F.when(has_up, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("hops"),
+        F.when(~has_up, F.col("node")).alias("top"),
+    ).checkpoint(eager=True)
+    n = state.count()
+    rounds = math.ceil(math.log2(max(n, 2))) + 2
+    for _ in range(rounds):
+        if state.where(F.col("anc").isNotNull()).isEmpty():
+            break
+        ahead = state.select(
+            F.col("node").alias("anc"), F.col("anc").alias("anc2"), F.col("hops").alias("hops2"), F.col("top").alias("top2")
+        )
+        jumped = state.join(ahead, "anc", "left")
+        pending = F.col("anc").isNotNull()
+        state = jumped.select(
+            "node",
+            F.when(pending, F.col("anc2")).alias("anc"),
+            F.when(pending, F.col("hops") + F.col("hops2")).otherwise(F.col("hops")).alias("hops"),
+            F.when(pending, F.col("top2")).otherwise(F.col("top")).alias("top"),
+        ).checkpoint(eager=True)
+    resolved = F.col("anc").isNull() & F.col("top").isNotNull()
+    return state.select(
+        F.col("node").alias(id),
+        F.when(resolved, F.col("hops").cast("int")).alias("depth"),
+        F.when(resolved, F.col("top")).alias("top"),
+    )

@@ -50,6 +50,21 @@ SELECT 'emp' || CAST(employee_id AS VARCHAR) AS row_key, '{NAME_CELL_FAMILY}' AS
 FROM staff
 """
 
+STAFF_REPORTING_DEPTH_SQL = """
+WITH RECURSIVE walk(employee_id, cur, hops) AS (
+  SELECT employee_id, employee_id, 0 FROM staff
+  UNION ALL
+  SELECT w.employee_id, s.reports_to, w.hops + 1
+  FROM walk w JOIN staff s ON s.employee_id = w.cur
+  WHERE s.reports_to IN (SELECT employee_id FROM staff) AND w.hops < (SELECT count(*) FROM staff)),
+ends AS (
+  SELECT employee_id, max(hops) AS hops, arg_max(cur, hops) AS top FROM walk GROUP BY employee_id)
+SELECT employee_id,
+       CASE WHEN hops < (SELECT count(*) FROM staff) THEN CAST(hops AS INTEGER) END AS depth,
+       CASE WHEN hops < (SELECT count(*) FROM staff) THEN top END AS top_manager_id
+FROM ends
+"""
+
 # Spark SQL run over the staff table registered as a view; :total_staff is bound
 # to the row count taken when the table was read.
 STAFF_IN_STATE_SPARK_SQL = """
@@ -133,3 +148,10 @@ def staff_name_puts(spark: SparkSession, base: str) -> DataFrame:
 def staff_name_cells(spark: SparkSession, base: str) -> DataFrame:
     """Puts of every employee's last name on column cf:d."""
     return staff_name_puts(spark, base)
+
+
+def staff_reporting_depth(spark: SparkSession, base: str) -> DataFrame:
+    """Depth of every employee in the reports_to hierarchy and the employee at the top
+    of their chain; null for both on a reporting cycle."""
+    staff = read_table(spark, base, "staff")
+    return graph.hierarchy_depth(staff, "employee_id", "reports_to").withColumnRenamed("top", "top_manager_id")

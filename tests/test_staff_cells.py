@@ -21,6 +21,7 @@ CASES = [
     (staff.staff_graph_triplets, staff.STAFF_GRAPH_TRIPLETS_SQL),
     (staff.staff_graph_degrees, staff.STAFF_GRAPH_DEGREES_SQL),
     (staff.staff_name_cells, staff.STAFF_NAME_CELLS_SQL),
+    (staff.staff_reporting_depth, staff.STAFF_REPORTING_DEPTH_SQL),
     (cell_plans.cell_latest_rows, cell_plans.CELL_LATEST_ROWS_SQL),
     (cell_plans.cell_row_key_count, cell_plans.CELL_ROW_KEY_COUNT_SQL),
     (cell_plans.cell_upsert, cell_plans.CELL_UPSERT_SQL),
@@ -96,3 +97,23 @@ def test_text_export_is_snappy(spark, sf0001, tmp_path):
     assert job.table.count() > 0
     assert any(name.endswith(".snappy") for name in os.listdir(out))
     assert job.table.where(~F.col("line").contains("\t")).count() == 0
+
+
+def test_hierarchy_depth_chains_dangling_and_cycles(spark):
+    from tabletrail.operators import graph
+
+    rows = [(1, None), (2, 1), (3, 2), (4, 3), (5, 99), (6, 5),  # a chain and a dangling parent
+            (7, 7), (8, 9), (9, 8), (10, 8)]                     # a self-loop, a 2-cycle and a node into it
+    df = spark.createDataFrame(rows, "id bigint, parent bigint")
+    got = {r.id: (r.depth, r.top) for r in graph.hierarchy_depth(df, "id", "parent").collect()}
+    assert got == {1: (0, 1), 2: (1, 1), 3: (2, 1), 4: (3, 1), 5: (0, 5), 6: (1, 5),
+                   7: (None, None), 8: (None, None), 9: (None, None), 10: (None, None)}
+
+
+def test_hierarchy_depth_long_chain(spark):
+    from tabletrail.operators import graph
+
+    n = 1000
+    df = spark.createDataFrame([(i, i - 1 if i > 0 else None) for i in range(n)], "id bigint, parent bigint")
+    got = {r.id: r.depth for r in graph.hierarchy_depth(df, "id", "parent").collect()}
+    assert all(got[i] == i for i in range(n))
