@@ -18,7 +18,6 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tabletrail.session import work_root
 from tabletrail.sources import runs
 
 
@@ -160,29 +159,25 @@ def cluster_summary(model: KMeansModel, points: DataFrame, key: str, x: str, y:
     the mean of the cluster's points and ``cost`` the clustering's total squared
     distance of points to their own centre, repeated on every row. Two passes over
     the points: one grouped aggregation, then distances against the k-row centre
-    table (broadcast, bounded by k). The k-row result is checkpointed so that
-    later uses do not rescan the points.
+    table (broadcast, bounded by k). The result has k rows, like the model's own
+    centres, so it is kept on the driver as a local table.
     """
-    work_root(points.sparkSession)
+    spark = points.sparkSession
     scored = model.transform(points).select(key, x, y, "prediction")
     stats = scored.groupBy("prediction").agg(
         F.min(key).alias("first_key"), F.avg(x).alias("centre_x"), F.avg(y).alias("centre_y"),
         F.count(F.lit(1)).alias("size"),
+    ).collect()
+    ordered = sorted(stats, key=lambda r: r["first_key"])
+    centres = spark.createDataFrame(
+        [(r["prediction"], i, r["centre_x"], r["centre_y"], r["size"]) for i, r in enumerate(ordered)],
+        "prediction int, cluster int, centre_x double, centre_y double, size bigint",
     )
-    numbered = stats.select(
-        "prediction", "centre_x", "centre_y", "size",
-        (F.row_number().over(Window.orderBy("first_key")) - 1).cast("int").alias("cluster"),
-    ).checkpoint(eager=True)
     sq = F.pow(F.col(x) - F.col("centre_x"), 2) + F.pow(F.col(y) - F.col("centre_y"), 2)
-    per_cluster = (
-        scored.join(F.broadcast(numbered.select("prediction", "centre_x", "centre_y")), "prediction")
-        .groupBy("prediction")
-        .agg(F.sum(sq).alias("cluster_cost"))
-    )
-    return numbered.join(per_cluster, "prediction").select(
-        "prediction", "cluster", "centre_x", "centre_y", "size",
-        F.sum("cluster_cost").over(Window.partitionBy()).alias("cost"),
-    ).checkpoint(eager=True)
+    cost = scored.join(F.broadcast(centres.select("prediction", "centre_x", "centre_y")), "prediction").agg(
+        F.sum(sq).alias("cost")
+    ).first()["cost"]
+    return centres.withColumn("cost", F.lit(cost).cast("double"))
 
 
 def numbered_clusters(model: KMeansModel, points: DataFrame, key: str, summary: DataFrame) -> DataFrame:
