@@ -105,3 +105,40 @@ def test_records_and_values(spark):
     df = files.from_records(spark, [{"name": "a", "age": 3}, {"name": "b"}], "name string, age int")
     assert [tuple(r) for r in df.collect()] == [("a", 3), ("b", None)]
     assert files.from_values(spark, [1, 2, 4], "value int").agg(F.sum("value")).first()[0] == 7
+
+
+LINE_SCHEMA = "order_id bigint, product_id bigint, unit_price string, qty string, discount string"
+HEADER_SCHEMA = (
+    "order_id bigint, customer_code string, employee_id bigint, order_date string, ship_city string, "
+    "ship_country string, freight double, recorded_at timestamp"
+)
+
+
+def test_empty_inputs(spark):
+    from tabletrail.operators import parsing, sales
+
+    lines = spark.createDataFrame([], LINE_SCHEMA)
+    headers = spark.createDataFrame([], HEADER_SCHEMA)
+    assert sales.order_totals(lines).count() == 0
+    assert sales.sales_by_country(headers, lines).count() == 0
+    assert sales.top_by_count(headers, F.col("customer_code"), "customer_code", 5).count() == 0
+    assert stats.crosstab_long(headers, "employee_id", "customer_code", "employee_id", "customer_code").count() == 0
+    s = stats.value_stats(spark.createDataFrame([], "v double"), "v").first()
+    assert (s["count"], s.total, s.mean, s.stdev, s["min"]) == (0, 0.0, None, None, None)
+    assert parsing.count_rejects(spark.createDataFrame([], "line_id bigint, line string")).first()[0] == 0
+
+
+def test_all_null_and_single_row_inputs(spark):
+    from tabletrail.operators import sales
+
+    nulls = spark.createDataFrame([(1, 1, None, None, None), (1, 2, None, None, None)], LINE_SCHEMA)
+    assert [tuple(r) for r in sales.order_totals(nulls).collect()] == [(1, None)]
+    one = spark.createDataFrame([(3.0, 4.0)], "a double, b double")
+    d = stats.describe_columns(one, ["a"]).first()
+    assert (d["count"], d.mean, d.stddev, d["min"], d["max"]) == (1, 3.0, None, 3.0, 3.0)
+    c = stats.correlation_covariance(one, [("a", "b")]).first()
+    assert c.corr is None and c.cov is None
+    all_null = spark.createDataFrame([(None,), (None,)], "a double")
+    assert stats.mean_all(all_null, ["a"]).first()[0] is None
+    audit = relational.missing_audit(all_null).first()
+    assert (audit.original_rows, audit.final_rows, audit.dropped_rows) == (2, 0, 2)
