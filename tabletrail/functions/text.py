@@ -61,20 +61,6 @@ def is_int32(token: Column) -> Column:
     return F.coalesce(token.rlike(INT_TOKEN) & token.try_cast("int").isNotNull(), F.lit(False))
 
 
-def int32_or_null(token: Column) -> Column:
-    """The token as an int if it passes :func:`is_int32`, else null."""
-    return F.when(is_int32(token), token.try_cast("int"))
-
-
-def finite_number_or_null(token: Column) -> Column:
-    """The token as a double when it is a finite decimal number (exponent allowed)."""
-    value = token.try_cast("double")
-    return F.when(
-        token.rlike(NUMBER_TOKEN) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))),
-        value,
-    )
-
-
 def plain_decimal_or_null(c: Column | str, decimal_type: str) -> Column:
     """Trimmed text as an exact decimal if it is digits with an optional fraction."""
     t = F.trim(_col(c))
