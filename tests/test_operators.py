@@ -142,3 +142,24 @@ def test_all_null_and_single_row_inputs(spark):
     assert stats.mean_all(all_null, ["a"]).first()[0] is None
     audit = relational.missing_audit(all_null).first()
     assert (audit.original_rows, audit.final_rows, audit.dropped_rows) == (2, 0, 2)
+
+
+def test_projection_helpers_and_sums(spark):
+    df = spark.createDataFrame([(1, 2.5), (2, None)], "a int, b double")
+    out = relational.rename(relational.derive(relational.project(df, ["a", "b"]), c=F.col("a") * 2), {"b": "bee"})
+    assert out.columns == ["a", "bee", "c"] and [r.c for r in out.collect()] == [2, 4]
+    assert stats.sum_values(df, "b").first().total == 2.5
+    assert stats.sum_values(df.where("a > 5"), "b").first().total == 0.0
+
+
+def test_fit_helpers_on_small_data(spark):
+    rows = [(float(i % 2), float(i), float(i % 2) * 10 + i * 0.01) for i in range(40)]
+    df = spark.createDataFrame(rows, "label double, x double, y double")
+    tree = models.fit_tree(df, "label", ["y"], max_depth=2)
+    scored = models.predict_classes(tree, models.assemble_features(df, ["y"]))
+    assert scored.where(F.col("prediction") == F.col("label")).count() == 40
+    km = models.fit_kmeans(df, ["y"], 2, seed=1)
+    assert len(km.clusterCenters()) == 2
+    ratings = spark.createDataFrame([(u, i, float(1 + (u * i) % 5)) for u in range(6) for i in range(5)], "u int, i int, r double")
+    als = models.fit_als(ratings, "u", "i", "r", rank=2, max_iter=5, blocks=2)
+    assert als.transform(ratings).where(F.isnan("prediction")).count() == 0
