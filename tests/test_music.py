@@ -46,6 +46,7 @@ def test_alias_resolution_one_hop(spark):
 
 
 def test_play_line_rejects(spark):
+    # Malformed lines made up for the test.
     lines = spark.createDataFrame(
         list(enumerate(["1 2 3", "1\t2\t4.5", " 1 2 3", "1  2 3", "1 2", "1 2 1.5e3", "1 2 NaN", "x 2 3", "1 2 3 extra", ""], 1)),
         "line_id bigint, line string",
@@ -57,11 +58,13 @@ def test_play_line_rejects(spark):
 
 
 def test_alias_blank_dropped(spark):
+    # Malformed alias lines made up for the test.
     lines = spark.createDataFrame([(1, "\t5"), (2, "7\t8"), (3, "x\t8"), (4, "9")], "line_id bigint, line string")
     assert [(r.alias_id, r.canonical_id) for r in parsing.parse_aliases(lines).collect()] == [(7, 8)]
 
 
 def test_rating_lines(spark):
+    # Malformed rating lines made up for the test.
     lines = spark.createDataFrame(
         list(enumerate(["1::2::3::9", "1::2", "1::x2::3", "1::2::NaN", "1::2::4::5::extra", ""], 1)),
         "line_id bigint, line string",

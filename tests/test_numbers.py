@@ -34,6 +34,7 @@ def test_matches_reference_sql(spark, request, which, query, sql):
     assert_same_rows(rows_of_spark(query(spark, base)), rows_of_duck(duck(base), sql))
 
 
+# Ten lines made up for the test, seven of them malformed on purpose.
 TEN_LINES = ['1,2,3', '"4","5"', '-1,+2', '6,x', '7, 8', '9,', '"1,000",2', '2147483648', '1.5', '']
 
 

@@ -58,6 +58,7 @@ def test_ordered_reports_keep_order(spark, sf001):
 
 
 def test_order_date_forms(spark):
+    # Hand-typed dates, some invalid on purpose, made up for the test.
     df = spark.createDataFrame(
         [("7/2/96",), ("7/2/01",), ("7/2/1996",), ("2/30/96",), ("13/1/01",), ("",), (" 7/4/98",),
          ("1999-11-24",), ("N/A",), (None,), ("2/29/00",), ("12/31/49",), ("1/1/50",)],
@@ -77,6 +78,7 @@ def test_slash_date_century(spark):
 
 
 def test_net_price_and_discount_small_case(spark):
+    # Dirty price, quantity and discount text made up for the test.
     lines = spark.createDataFrame(
         [(1, 1, "10", "3", "0.1"), (1, 2, " 10.00 ", "3", "0.10"), (2, 3, "$10", "3", "0"), (2, 4, "10", "1.5", "0"),
          (3, 5, "10,5", "2", "0"), (3, 6, None, "1", "0"), (4, 7, "2.5", "4", "5%")],
