@@ -73,6 +73,29 @@ def upsert_cells(cells: DataFrame | None, puts: DataFrame) -> DataFrame:
     return current_cells(rows)
 
 
+def merge_into_current(current: DataFrame, loads: DataFrame) -> DataFrame:
+    """:func:`upsert_cells` for a ``current`` table that already holds one row per cell.
+
+    Only the loads are reduced (one winner per cell); the table is then left-joined
+    to them, keeping the greater of its row and the load's, and the load cells the
+    table lacks are added. When the reduced load is small, adaptive execution
+    broadcasts it and the table is scanned twice but never shuffled, so a small load
+    costs a scan of the table rather than a shuffle of it.
+    """
+    if "batch" not in loads.columns:
+        loads = loads.withColumn("batch", F.lit(PUT_BATCH))
+    winners = current_cells(loads.select(*CELL_COLUMNS))
+    incoming = winners.select(*CELL_KEY, F.struct("version", "batch", "value").alias("incoming"))
+    stored = current.select(*CELL_COLUMNS)
+    best = F.greatest(F.struct("version", "batch", "value"), F.col("incoming"))
+    updated = stored.join(incoming, CELL_KEY, "left").select(*CELL_KEY, best.alias("w")).select(
+        *CELL_KEY, F.col("w.version").alias("version"), F.col("w.value").alias("value"), F.col("w.batch").alias("batch")
+    )
+    present = stored.select(*CELL_KEY).join(incoming.select(*CELL_KEY), CELL_KEY, "left_semi")
+    added = winners.join(present, CELL_KEY, "left_anti")
+    return updated.unionByName(added.select(*updated.columns))
+
+
 def cell_text_lines(cells: DataFrame) -> DataFrame:
     """One text line per row key: ``row_key<TAB>family:qualifier=value,...``.
 

@@ -75,7 +75,7 @@ def cell_upsert_job(spark: SparkSession, base: str, table_root: str) -> JobResul
     """
     table = CellTable(spark, table_root)
     table.create_if_absent(cells.current_cells(stored_cells(spark, base)))
-    merged = table.apply(lambda current: cells.upsert_cells(current, load_batches(spark, base)))
+    merged = table.apply(lambda current: cells.merge_into_current(current, load_batches(spark, base)))
     return JobResult(table=merged, outputs={"cell_table": table_root})
 
 
@@ -87,7 +87,7 @@ def staff_cells_load_job(spark: SparkSession, base: str, table_root: str) -> Job
     """
     table = CellTable(spark, table_root)
     table.create_if_absent(cells.current_cells(stored_cells(spark, base)))
-    loaded = table.apply(lambda current: cells.upsert_cells(current, staff_name_puts(spark, base)))
+    loaded = table.apply(lambda current: cells.merge_into_current(current, staff_name_puts(spark, base)))
     counts = loaded.agg(
         F.count_distinct("row_key").alias("row_count"),
         F.count(F.lit(1)).alias("cell_count"),

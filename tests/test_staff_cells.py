@@ -117,3 +117,22 @@ def test_hierarchy_depth_long_chain(spark):
     df = spark.createDataFrame([(i, i - 1 if i > 0 else None) for i in range(n)], "id bigint, parent bigint")
     got = {r.id: r.depth for r in graph.hierarchy_depth(df, "id", "parent").collect()}
     assert all(got[i] == i for i in range(n))
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+cell_row = st.tuples(
+    st.sampled_from(["r1", "r2", "r3"]), st.sampled_from(["cf", "meta"]), st.sampled_from(["a", "b"]),
+    st.integers(1, 4), st.sampled_from([b"", b"x", b"y", b"\xff"]), st.integers(0, 3),
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(cell_row, max_size=12), st.lists(cell_row, max_size=12))
+def test_merge_into_current_equals_upsert(spark, stored_rows, load_rows):
+    stored = cells.current_cells(spark.createDataFrame(stored_rows, CELL_SCHEMA))
+    loads = spark.createDataFrame(load_rows, CELL_SCHEMA)
+    want = sorted(tuple(r) for r in cells.upsert_cells(stored, loads).select(*cells.CELL_COLUMNS).collect())
+    got = sorted(tuple(r) for r in cells.merge_into_current(stored, loads).select(*cells.CELL_COLUMNS).collect())
+    assert got == want
