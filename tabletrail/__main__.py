@@ -41,6 +41,7 @@ OUTPUT_JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job, show its table and print its metrics."""
     parser = argparse.ArgumentParser(prog="tabletrail", description="Run a tabletrail job.")
     parser.add_argument("job", choices=sorted({*INPUT_JOBS, *OUTPUT_JOBS}))
     parser.add_argument("--input", required=True, help="input folder (or file for the numeric-file jobs)")

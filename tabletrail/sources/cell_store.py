@@ -47,6 +47,7 @@ class CellTable:
         return f"{self.root}/{_PREFIX}{n:08d}"
 
     def exists(self) -> bool:
+        """Whether the table has a complete snapshot."""
         return bool(self._complete())
 
     def read(self) -> DataFrame:

@@ -33,6 +33,7 @@ def commit(spark: SparkSession, run_folder: str) -> None:
 
 
 def is_committed(spark: SparkSession, run_folder: str) -> bool:
+    """Whether the run wrote its commit marker."""
     return path_exists(spark, f"{run_folder}/{MARKER}/_SUCCESS")
 
 
