@@ -132,27 +132,35 @@ def mean_order_by_customer(orders_totals: DataFrame, name: str = "avg_total") ->
     )
 
 
-def sales_by_country(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Discount given away per normalized ship country, largest first.
-
-    ``product_sales`` multiplies by the discount, so it is the money given away, not
-    revenue. Lines are summed per order before the join; lines with a null factor
-    are skipped and a country with none left gets null.
-    """
+def _per_country(headers: DataFrame, lines: DataFrame, amount, name: str) -> DataFrame:
     t = typed_lines(lines)
-    per_order = t.groupBy("order_id").agg(
-        F.sum(discount_amount(F.col("price"), F.col("quantity"), F.col("discount_rate"))).alias("given")
-    )
+    per_order = t.groupBy("order_id").agg(F.sum(amount(F.col("price"), F.col("quantity"), F.col("discount_rate"))).alias("amount"))
     joined = headers.select("order_id", normalized_label("ship_country").alias("ship_country")).join(
         per_order, "order_id", "inner"
     )
     return (
         joined.groupBy("ship_country")
-        .agg(_exact_sum_as_double("given").alias("product_sales"))
-        .orderBy(F.col("product_sales").desc_nulls_last(), F.col("ship_country").asc_nulls_last())
+        .agg(_exact_sum_as_double("amount").alias(name))
+        .orderBy(F.col(name).desc_nulls_last(), F.col("ship_country").asc_nulls_last())
     )
 
 
+def sales_by_country(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Discount given away per normalized ship country, largest first.
+
+    ``product_sales`` multiplies by the discount, so it is the money given away, not
+    revenue (see :func:`revenue_by_country`). Lines are summed per order before the
+    join; lines with a null factor are skipped and a country with none left gets null.
+    """
+    return _per_country(headers, lines, discount_amount, "product_sales")
+
+
+def revenue_by_country(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Net revenue, ``price * quantity * (1 - discount)``, per normalized ship
+    country, largest first; the same rules as :func:`sales_by_country`."""
+    return _per_country(headers, lines, net_price, "net_revenue")
+
+
 def top_by_count(df: DataFrame, key: Column, name: str, k: int, count_name: str = "order_count") -> DataFrame:
     """The ``k`` groups of ``key`` with the most rows, ranked 1..k.
 

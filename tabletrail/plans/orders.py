@@ -531,3 +531,19 @@ def sales_by_product(spark: SparkSession, base: str) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum(sales.net_price(F.col("price"), F.col("quantity"), F.col("discount_rate"))).cast("double").alias("net_sales"),
     )
+
+
+NET_REVENUE_BY_COUNTRY_SQL = f"""
+WITH {TYPED_ORDER_LINES_SQL.strip()}
+SELECT lower(trim(h.ship_country)) AS ship_country,
+       CAST(SUM(l.price * l.quantity * (1 - l.discount_rate)) AS DOUBLE) AS net_revenue
+FROM typed_lines l JOIN order_headers h ON l.order_id = h.order_id
+GROUP BY 1
+ORDER BY net_revenue DESC NULLS LAST, ship_country ASC NULLS LAST
+"""
+
+
+def net_revenue_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Net revenue per normalized ship country, largest first, beside the discount
+    report's money given away."""
+    return sales.revenue_by_country(read_table(spark, base, "order_headers"), read_table(spark, base, "order_lines"))

@@ -36,6 +36,7 @@ CASES = [
     (orders.order_line_reject_summary, orders.ORDER_LINE_REJECT_SUMMARY_SQL),
     (orders.orders_per_employee, orders.ORDERS_PER_EMPLOYEE_SQL),
     (orders.sales_by_product, orders.SALES_BY_PRODUCT_SQL),
+    (orders.net_revenue_by_country, orders.NET_REVENUE_BY_COUNTRY_SQL),
 ]
 
 
