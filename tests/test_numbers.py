@@ -79,10 +79,11 @@ def test_token_sum_counts_bad_tokens(spark):
     assert (r.token_count, r.bad_token_count, r.total) == (7, 3, 1006.5)
 
 
-tokens = st.text(alphabet=st.sampled_from(list("ab1 -+.x")), max_size=5)
+# Fields may hold commas, which the writer quotes; doubled quotes are outside the token grammar.
+tokens = st.text(alphabet=st.sampled_from(list("ab1 -+.x,")), max_size=5)
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=120, deadline=None)
 @given(st.lists(st.lists(tokens, min_size=1, max_size=6), min_size=1, max_size=8))
 def test_quoted_split_matches_python_csv(spark, rows):
     texts = []
