@@ -95,3 +95,20 @@ def test_quoted_split_matches_python_csv(spark, rows):
     got = [r[0] for r in df.select(split_quoted("s")).collect()]
     want = [next(csv.reader([t])) if t else [""] for t in texts]
     assert got == want
+
+
+def _java_split(text: str) -> list[str]:
+    """Java's String.split(",") as a plain-Python model (test-only)."""
+    if text == "":
+        return [""]
+    parts = text.split(",")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@settings(max_examples=80, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list('a1 ",')), max_size=8), min_size=1, max_size=10))
+def test_split_fields_matches_java_split(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert [r[0] for r in df.select(split_fields("s")).collect()] == [_java_split(t) for t in texts]

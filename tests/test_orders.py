@@ -165,3 +165,33 @@ def test_quarantine_complements_net_price(spark):
     flagged = {r.product_id: r.bad_field for r in sales.quarantine_flags(lines).collect() if r.bad_field}
     assert priced == {1, 5} and flagged == {2: "unit_price", 3: "qty", 4: "discount"}
     assert priced.isdisjoint(flagged) and priced | set(flagged) == {1, 2, 3, 4, 5}
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+def _expected_date(m: int, d: int, y: int):
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 13), st.integers(0, 32), st.integers(1930, 2069), st.sampled_from(["short", "long", "iso"])),
+                min_size=1, max_size=20))
+def test_order_dates_follow_the_calendar(spark, parts):
+    texts, want = [], []
+    for m, d, y, form in parts:
+        if form == "short":
+            texts.append(f"{m}/{d}/{y % 100:02d}")
+            want.append(_expected_date(m, d, (1900 if y % 100 >= 50 else 2000) + y % 100))
+        elif form == "long":
+            texts.append(f"{m}/{d}/{y}")
+            want.append(_expected_date(m, d, y))
+        else:
+            texts.append(f"{y}-{m:02d}-{d:02d}")
+            want.append(_expected_date(m, d, y))
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    assert [r[0] for r in df.select(parse_order_date("d")).collect()] == want
