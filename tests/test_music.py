@@ -89,3 +89,46 @@ def test_kept_plus_rejected_is_every_line(spark, texts):
         counts = obs.get
         assert counts["lines_read"] == len(texts)
         assert kept + counts["lines_rejected"] == len(texts)
+
+
+import math
+import re
+
+
+def _play_model(line: str):
+    """The play-line rule written directly over a split (test-only model)."""
+    parts = re.split(r"[ \t]", line)
+    if len(parts) < 3:
+        return None
+
+    def as_int(t):
+        if not re.fullmatch(r"[+-]?[0-9]+", t):
+            return None
+        v = int(t)
+        return v if -(2 ** 31) <= v < 2 ** 31 else None
+
+    def as_number(t):
+        if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", t):
+            return None
+        v = float(t)
+        return v if math.isfinite(v) else None
+
+    u, a, p = as_int(parts[0]), as_int(parts[1]), as_number(parts[2])
+    return None if u is None or a is None or p is None else (u, a, p)
+
+
+play_text = st.lists(
+    st.one_of(st.sampled_from(["1", "-2", "+3", "2147483648", "1.5", "1.5e3", "9e999", "x", "", "007"]),
+              st.integers(-5, 5).map(str)),
+    min_size=0, max_size=5,
+).flatmap(lambda toks: st.tuples(st.just(toks), st.lists(st.sampled_from([" ", "\t"]), min_size=len(toks), max_size=len(toks))))
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(play_text, min_size=1, max_size=10))
+def test_play_pattern_matches_split_rule(spark, samples):
+    texts = ["".join(t + s for t, s in zip(toks, seps))[: -1 if toks else None] if toks else "" for toks, seps in samples]
+    lines = spark.createDataFrame(list(enumerate(texts, 1)), "line_id bigint, line string")
+    got = {r.line_id: (r.user_id, r.artist_id, r.plays) for r in parsing.parse_play_counts(lines).collect()}
+    want = {i: m for i, m in ((i, _play_model(t)) for i, t in enumerate(texts, 1)) if m is not None}
+    assert got == want
