@@ -132,3 +132,27 @@ def test_play_pattern_matches_split_rule(spark, samples):
     got = {r.line_id: (r.user_id, r.artist_id, r.plays) for r in parsing.parse_play_counts(lines).collect()}
     want = {i: m for i, m in ((i, _play_model(t)) for i, t in enumerate(texts, 1)) if m is not None}
     assert got == want
+
+
+def _rating_model(line: str):
+    """The rating-line rule written directly over a split at '::' (test-only model)."""
+    parts = line.split("::")
+    if len(parts) < 3:
+        return None
+    fields = _play_model(" ".join(parts[:3])) if all(" " not in p and "\t" not in p for p in parts[:3]) else None
+    return fields
+
+
+rating_text = st.lists(
+    st.sampled_from(["1", "-2", "+3", "2147483648", "4.5", "5e0", "NaN", "x", "", ":", "9"]), min_size=0, max_size=5
+)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(rating_text, min_size=1, max_size=10))
+def test_rating_pattern_matches_split_rule(spark, samples):
+    texts = ["::".join(toks) for toks in samples]
+    lines = spark.createDataFrame(list(enumerate(texts, 1)), "line_id bigint, line string")
+    got = {r.line_id: (r.user_id, r.movie_id, r.rating) for r in parsing.parse_ratings(lines).collect()}
+    want = {i: m for i, m in ((i, _rating_model(t)) for i, t in enumerate(texts, 1)) if m is not None}
+    assert got == want
