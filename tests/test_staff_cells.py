@@ -136,3 +136,18 @@ def test_merge_into_current_equals_upsert(spark, stored_rows, load_rows):
     want = sorted(tuple(r) for r in cells.upsert_cells(stored, loads).select(*cells.CELL_COLUMNS).collect())
     got = sorted(tuple(r) for r in cells.merge_into_current(stored, loads).select(*cells.CELL_COLUMNS).collect())
     assert got == want
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(cell_row, min_size=1, max_size=14), st.randoms())
+def test_current_cells_ignore_order_repeats_and_grouping(spark, rows, rnd):
+    once = sorted(tuple(r) for r in cells.current_cells(spark.createDataFrame(rows, CELL_SCHEMA)).collect())
+    shuffled = list(rows) + list(rows)
+    rnd.shuffle(shuffled)
+    twice = sorted(tuple(r) for r in cells.current_cells(spark.createDataFrame(shuffled, CELL_SCHEMA)).collect())
+    half = len(rows) // 2
+    first = cells.current_cells(spark.createDataFrame(rows[:half], CELL_SCHEMA)) if half else None
+    staged = cells.merge_into_current(first, spark.createDataFrame(rows[half:], CELL_SCHEMA)) if first is not None else \
+        cells.current_cells(spark.createDataFrame(rows, CELL_SCHEMA))
+    staged_rows = sorted(tuple(r) for r in staged.select(*cells.CELL_COLUMNS).collect())
+    assert once == twice == staged_rows
