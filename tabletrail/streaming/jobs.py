@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabletrail.operators import cells, parsing, plays
-from tabletrail.session import is_dir
+from tabletrail.session import is_dir, work_root
 from tabletrail.sources.tables import SCHEMAS
 from tabletrail.streaming.epoch_table import EpochTable, latest_per_key
 
@@ -86,11 +86,15 @@ def start_artist_totals_stream(
     """Running plays and play rows per canonical artist as play lines arrive.
 
     Lines are parsed in the stream, aliases resolved by a stream-static join with
-    the one-row-per-alias lookup, and totals kept in streaming state (one row per
-    artist). Each micro-batch writes the artists whose totals changed.
+    the one-row-per-alias lookup (the alias rows are materialized once when the
+    stream starts), and totals kept in streaming state (one row per artist). Each
+    micro-batch writes the artists whose totals changed.
     """
+    work_root(play_lines.sparkSession)
+    # The lookup is fixed for the life of the stream: parse it once, not per micro-batch.
+    lookup = aliases.checkpoint(eager=True)
     parsed = parsing.parse_play_counts(play_lines)
-    canonical = plays.canonicalize_ids(parsed, "artist_id", aliases)
+    canonical = plays.canonicalize_ids(parsed, "artist_id", lookup)
     totals = canonical.groupBy("artist_id").agg(
         F.sum("plays").alias("total_plays"), F.count(F.lit(1)).alias("play_rows")
     )
