@@ -116,3 +116,12 @@ def test_every_command_line_job_runs(spark, sf0001, tmp_path, capsys):
     for job in sorted(OUTPUT_JOBS):
         assert main([job, "--input", sf0001, "--output", str(tmp_path / job), "--rows", "1"]) == 0
     assert "wrote" in capsys.readouterr().out
+
+
+def test_command_line_requires_an_output_for_writing_jobs(spark, sf0001):
+    from tabletrail.__main__ import main
+
+    with pytest.raises(SystemExit):
+        main(["cell_text_export", "--input", sf0001])
+    with pytest.raises(SystemExit):
+        main(["no_such_job", "--input", sf0001])
