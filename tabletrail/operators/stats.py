@@ -183,3 +183,28 @@ def row_sum_stats(df: DataFrame, numbers: str) -> DataFrame:
     population stdev, min, max)."""
 
     return value_stats(df.select(array_sum(F.col(numbers)).alias("row_sum")), "row_sum")
+
+
+def column_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """One row per column: ``rows``, ``nulls``, ``blanks`` (text that is empty after
+    trimming; 0 for other types) and ``approx_distinct`` non-null values.
+
+    A single aggregation covers every column; distinct values are HyperLogLog++
+    estimates (relative error ``rsd``), so profiling a wide table costs one pass
+    instead of one exact distinct count, each expanding the data, per column.
+    """
+    types = dict(df.dtypes)
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(df.columns):
+        col = F.col(f"`{c}`")
+        blank = F.count_if(F.trim(col) == "") if types[c] == "string" else F.lit(0).cast("bigint")
+        aggs += [
+            F.count_if(col.isNull()).alias(f"n{i}"),
+            blank.alias(f"b{i}"),
+            F.approx_count_distinct(col, rsd).alias(f"d{i}"),
+        ]
+    wide = df.agg(*aggs)
+    entries = ", ".join(f"'{c}', __rows, n{i}, b{i}, d{i}" for i, c in enumerate(df.columns))
+    return wide.selectExpr(
+        f"stack({len(df.columns)}, {entries}) AS (column_name, rows, nulls, blanks, approx_distinct)"
+    )

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions
 
 from tabletrail.functions.dates import parse_order_date
 from tabletrail.functions.text import normalized_label
-from tabletrail.operators import sales
+from tabletrail.operators import sales, stats
 from tabletrail.plans.results import JobResult
 from tabletrail.session import new_work_dir
 from tabletrail.sources import runs
 from tabletrail.sources.files import read_parquet, run_sql, write_parquet
-from tabletrail.sources.tables import read_table
+from tabletrail.sources.tables import SCHEMAS, read_table
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ---------
@@ -547,3 +547,24 @@ def net_revenue_by_country(spark: SparkSession, base: str) -> DataFrame:
     """Net revenue per normalized ship country, largest first, beside the discount
     report's money given away."""
     return sales.revenue_by_country(read_table(spark, base, "order_headers"), read_table(spark, base, "order_lines"))
+
+
+# Exact null and blank counts per column of the headers, to check the profile.
+ORDER_HEADER_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, "
+    + (f"CAST(count(*) FILTER (WHERE trim({c}) = '') AS BIGINT)" if t == "string" else "CAST(0 AS BIGINT)")
+    + " AS blanks FROM order_headers"
+    for c, t in (x.strip().split(" ") for x in SCHEMAS["order_headers"].split(","))
+)
+
+# Exact distinct values per column of the headers, to check the estimates.
+ORDER_HEADER_DISTINCT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) AS BIGINT) AS exact_distinct FROM order_headers"
+    for c, _ in (x.strip().split(" ") for x in SCHEMAS["order_headers"].split(","))
+)
+
+
+def order_header_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, nulls, blank text and approximate distinct values of every order-header
+    column as read, to check a load of dirty input in one pass."""
+    return stats.column_profile(read_table(spark, base, "order_headers"))

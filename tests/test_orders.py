@@ -195,3 +195,14 @@ def test_order_dates_follow_the_calendar(spark, parts):
             want.append(_expected_date(m, d, y))
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     assert [r[0] for r in df.select(parse_order_date("d")).collect()] == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_order_header_profile(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = {r.column_name: r for r in orders.order_header_profile(spark, base).collect()}
+    con = duck(base)
+    exact = {r[0]: r[1:] for r in con.execute(orders.ORDER_HEADER_NULLS_SQL).fetchall()}
+    assert {c: (r.rows, r.nulls, r.blanks) for c, r in got.items()} == exact
+    for column, distinct in con.execute(orders.ORDER_HEADER_DISTINCT_SQL).fetchall():
+        assert abs(got[column].approx_distinct - distinct) <= max(2, 0.1 * distinct), column
