@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tabletrail.plans import cars, cells, numbers, orders, passengers, points, ratings, staff
@@ -49,7 +50,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--rows", type=int, default=20, help="rows of the result to show")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"tabletrail-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tabletrail-{args.job}")
+    if not SparkConf().contains("spark.ui.enabled"):
+        # A batch job needs no web UI; a submitter who wants one sets spark.ui.enabled.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     if args.job in OUTPUT_JOBS:
         if not args.output:
             parser.error(f"{args.job} needs --output")
