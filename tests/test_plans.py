@@ -15,6 +15,8 @@ QUERIES = [
     orders.orders_per_employee, numbers.numeric_file_profile, numbers.int_rows, music.canonical_plays,
     music.artist_play_totals, music.top_artists_by_plays, cells.cell_latest_rows, staff.staff_graph_triplets,
     staff.staff_graph_degrees, passengers.survival_by_age_crosstab, cars.car_describe, cars.car_corr_cov,
+    orders.net_revenue_by_country, orders.order_header_profile, orders.late_recorded_orders, orders.sales_by_product,
+    staff.staff_reporting_depth, cells.cell_version_history,
 ]
 
 
