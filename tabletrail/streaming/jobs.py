@@ -21,6 +21,20 @@ CELL_TABLE_SCHEMA = "row_key string, family string, qualifier string, version bi
 ARTIST_TOTALS_SCHEMA = "artist_id int, total_plays double, play_rows bigint"
 
 
+# Upper bound on the in-memory size of one alias lookup row (two ids and row overhead).
+LOOKUP_ROW_BYTES = 64
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's broadcast-join threshold in bytes (-1 or less disables broadcasts)."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix):
+            return int(float(text[: -len(suffix)]) * units[suffix])
+    return int(text)
+
+
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of table ``table`` arriving under ``folder``.
 
@@ -90,11 +104,15 @@ def start_artist_totals_stream(
     stream starts), and totals kept in streaming state (one row per artist). Each
     micro-batch writes the artists whose totals changed.
     """
-    work_root(play_lines.sparkSession)
+    spark = play_lines.sparkSession
+    work_root(spark)
     # The lookup is fixed for the life of the stream: parse it once, not per micro-batch.
     lookup = aliases.checkpoint(eager=True)
+    # Streams run without adaptive execution, so the join strategy is decided here:
+    # broadcast only a lookup whose measured size is under the session threshold.
+    small = lookup.count() * LOOKUP_ROW_BYTES <= broadcast_threshold(spark)
     parsed = parsing.parse_play_counts(play_lines)
-    canonical = plays.canonicalize_ids(parsed, "artist_id", lookup)
+    canonical = plays.canonicalize_ids(parsed, "artist_id", lookup, broadcast=small)
     totals = canonical.groupBy("artist_id").agg(
         F.sum("plays").alias("total_plays"), F.count(F.lit(1)).alias("play_rows")
     )

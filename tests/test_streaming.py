@@ -57,3 +57,20 @@ def test_streams_read_table_folders(spark, sf0001, tmp_path):
     assert_same_rows(got, rows_of_duck(duck(sf0001), cell_plans.CELL_UPSERT_SQL))
     totals = rows_of_spark(streams.artist_totals_stream(spark, base))
     assert_same_rows(totals, rows_of_duck(duck(sf0001), music.ARTIST_STREAM_TOTALS_SQL))
+
+
+def test_artist_stream_without_broadcast(spark, sf0001, tmp_path):
+    from tabletrail.plans.music import parsed_aliases
+
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stream = jobs.landing_stream(spark, sf0001, "play_lines", files_per_batch=1)
+        query = jobs.start_artist_totals_stream(
+            stream, parsed_aliases(spark, sf0001), str(tmp_path / "table"), str(tmp_path / "checkpoint")
+        )
+        jobs.run_until_caught_up(query)
+        got = rows_of_spark(jobs.read_artist_totals(spark, str(tmp_path / "table")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert_same_rows(got, rows_of_duck(duck(sf0001), music.ARTIST_STREAM_TOTALS_SQL))
