@@ -27,28 +27,37 @@ def meetings(group: Column, parts: Column, member: Column) -> Column:
     ))
 
 
-def per_meeting(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows of every block pair (columns ``group, low, high``).
+def per_group(
+    rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str, keys: tuple[str, ...] = KEYS
+) -> DataFrame:
+    """Apply ``work`` to the rows of every block pair, or of every other combination of bigint or int ``keys``.
 
-    Rows are sorted, so a task streams through its partition and holds one pair at a time.
+    Rows are sorted, so a task streams through its partition and holds one group at a time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _runs(batches):
-            done = work(table)
-            if done.num_rows:
-                yield from done.combine_chunks().to_batches()
-
-    return rows.repartition(*KEYS).sortWithinPartitions(*KEYS).mapInArrow(run, schema)
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        done, n = [], 0
+        for table in _runs(batches, keys):
+            out = work(table)
+            if out.num_rows:
+                done.append(out)
+                n += out.num_rows
+            if n > 10_000:
+                yield from pa.concat_tables(done).combine_chunks().to_batches()
+                done, n = [], 0
+        if done:
+            yield from pa.concat_tables(done).combine_chunks().to_batches()
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]) -> Iterator[pa.Table]:
     """Consecutive rows with equal keys."""
     last, waiting = None, []
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = np.stack([batch.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in KEYS], 1)
+        keys = np.stack([batch.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in names], 1)
         cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
         for low, high in zip([0, *cuts], [*cuts, len(keys)], strict=True):
             key = tuple(keys[low])

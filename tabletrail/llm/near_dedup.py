@@ -5,7 +5,7 @@ agree in a coordinate with the probability of their similarity. Sets are posted
 their coordinate values. Two sets that agree in enough coordinates must meet under one of
 the rarest values of both, so only this prefix is posted, and the long lists of common
 values are skipped. Lists with the same members are merged. Under each value, agreements
-are counted, and pairs above the threshold are confirmed on the full sets.
+are counted, and sets with a partner above the threshold are compared in full.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletrail.llm.common import mixed, shingle_hashes, steps, stored, text_bytes, word_hashes
 from tabletrail.llm.components import connected_components
-from tabletrail.llm.groups import may_meet, meetings, per_meeting, roots
+from tabletrail.llm.groups import may_meet, meetings, per_group, roots
 
 COORDINATES = 32
 # Agreements a pair must reach. Sets of similarity 0.8 stay below it once in 30,000 pairs.
@@ -56,7 +57,10 @@ def _class(members: np.ndarray) -> bytes:
 
 
 def signatures(docs: DataFrame, id: str, text: str, shingle_words: int) -> DataFrame:
-    """Columns ``id, n_shingles, class, keys``; texts with equal sets share a class."""
+    """Columns ``id, n_shingles, class, keys, marks``; texts with equal sets share a class.
+
+    ``keys`` are the coordinate values, ``marks`` their lowest 16 bits in one short string.
+    """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,50 +70,83 @@ def signatures(docs: DataFrame, id: str, text: str, shingle_words: int) -> DataF
                 sizes.append(len(members))
                 classes.append(_class(members) if len(members) else None)
                 keys.append(signature(members).view(np.int64) if len(members) else None)
+            marks = [None if k is None else k.astype(np.uint16).tobytes() for k in keys]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "class", "keys"],
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
+                ["id", "n_shingles", "class", "keys", "marks"],
             )
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"id {kind}, n_shingles bigint, class binary, keys array<bigint>")
+    return rows.mapInArrow(sign, f"id {kind}, n_shingles bigint, class binary, keys array<bigint>, marks binary")
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """Columns ``class, first, meetings``: where each set meets others of its prefix values."""
-    coordinates = classes.select("class", "first", "n_shingles", F.explode("keys").alias("key"))
+    """Columns ``class, n_shingles, key``: every set under the rarest of its coordinate values."""
+    coordinates = classes.select("class", "n_shingles", F.explode("keys").alias("key"))
     shared = coordinates.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     ranked = (
         coordinates.join(shared, "key")
-        .groupBy("class", "first", "n_shingles")
+        .groupBy("class", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
         .where(F.size("keys") >= MATCHES)
     )
     # Values that no other set has are the rarest of all, so they fill the prefix first.
-    prefix = ranked.select(
-        "class", "first", "n_shingles", F.explode(F.expr(f"slice(keys.key, 1, size(keys) - {MATCHES - 1})")).alias("key")
-    )
-    prefix = stored(prefix, "near-postings")
-    lists = (
-        prefix.groupBy("key")
+    prefix = F.explode(F.expr(f"slice(keys.key, 1, size(keys) - {MATCHES - 1})"))
+    return stored(ranked.select("class", "n_shingles", prefix.alias("key")), "near-postings")
+
+
+def _distinct(postings: DataFrame, key: str) -> DataFrame:
+    """Columns ``key, n, members`` of the lists with two or more sets, one of each that are equal."""
+    return (
+        postings.groupBy(key)
         .agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("members"),
-             F.bit_xor(F.xxhash64("class")).alias("x"), F.bit_xor(F.xxhash64("class", "first")).alias("y"))
+             F.bit_xor(F.xxhash64("class")).alias("x"), F.bit_xor(F.xxhash64("class", "n_shingles")).alias("y"))
         .where("n > 1")
         .groupBy("n", "members", "x", "y")
-        .agg(F.min("key").alias("key"))
+        .agg(F.min(key).alias(key))
     )
+
+
+def _candidates(classes: DataFrame) -> DataFrame:
+    """Columns ``class, groups``: where each set is compared in full with those it often agrees with."""
+    postings = _postings(classes)
     parts = F.greatest(F.ceil(F.col("members") / _BLOCK_MEMBERS), F.ceil(F.col("n") / _BLOCK_SETS))
-    met = prefix.join(lists.select("key", parts.alias("parts")), "key")
-    return met.groupBy("class", "first").agg(
-        F.flatten(F.collect_list(meetings(F.col("key"), F.col("parts"), F.col("class")))).alias("meetings")
+    met = postings.join(_distinct(postings, "key").select("key", parts.alias("parts")), "key")
+    met = met.select("class", "n_shingles", F.explode(meetings(F.col("key"), F.col("parts"), F.col("class"))).alias("m"))
+    met = met.join(classes.select("class", "marks"), "class").select("class", "n_shingles", "m.*", "marks")
+
+    def count(table: pa.Table) -> pa.Table:
+        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
+        near = may_meet(table) & agreeing(marks)
+        some = np.flatnonzero(near.any(0))
+        name = "/".join(str(table[k][0].as_py()) for k in ("group", "low", "high"))
+        root = roots(near)[some]
+        groups = {r: xxhash.xxh3_64_intdigest(f"{name}/{r}") - (1 << 63) for r in set(root.tolist())}
+        found = table.select(["class", "n_shingles"]).take(pa.array(some))
+        return found.append_column("group", pa.array([groups[r] for r in root.tolist()], pa.int64()))
+
+    close = stored(per_group(met, count, "class binary, n_shingles bigint, group bigint"), "near-close")
+    return close.join(_distinct(close, "group").select("group"), "group").groupBy("class").agg(
+        F.collect_list("group").alias("groups")
     )
 
 
-def _links(docs: DataFrame, postings: DataFrame, id: str, text: str, shingle_words: int, percent: int) -> DataFrame:
-    """Columns ``a, b``: classes linked through confirmed pairs."""
+def agreeing(marks: np.ndarray) -> np.ndarray:
+    """Which pairs of signatures agree in at least ``MATCHES`` coordinates."""
+    agreed = np.zeros((len(marks), len(marks)), np.uint8)
+    for k in range(COORDINATES):
+        agreed += marks[:, k, None] == marks[None, :, k]
+    return agreed >= MATCHES
+
+
+def _links(docs: DataFrame, candidates: DataFrame, id: str, text: str, shingle_words: int, percent: int) -> DataFrame:
+    """Columns ``a, b``: classes linked through pairs that share ``percent`` of their union.
+
+    ``candidates`` has ``first, class, groups``.
+    """
     rows = docs.select(F.col(id).alias("first"), F.col(text).alias("text"))
-    texts = rows.join(postings, "first").select("text", "class", "meetings")
+    texts = rows.join(candidates, "first").select("text", "class", "groups")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,35 +154,26 @@ def _links(docs: DataFrame, postings: DataFrame, id: str, text: str, shingle_wor
                 m.tobytes() if _class(m) == c.as_py() else None  # another text under the same id
                 for m, c in zip(text_sets(batch.column(0), shingle_words), batch.column(1), strict=True)
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), *batch.columns[1:]], ["set", "class", "meetings"])
+            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), *batch.columns[1:]], ["set", "class", "groups"])
 
-    meeting = postings.schema["meetings"].dataType.simpleString()
-    sets = texts.mapInArrow(expand, f"set binary, class binary, meetings {meeting}").where("set is not null")
-    sets = sets.select("set", "class", F.explode("meetings").alias("m")).select("m.*", "class", "set")
+    sets = texts.mapInArrow(expand, "set binary, class binary, groups array<bigint>").where("set is not null")
 
     def confirm(table: pa.Table) -> pa.Table:
         classes = table["class"].to_pylist()
-        sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["set"]]
-        found = roots(similar(sets, may_meet(table), percent))
-        pairs = [(classes[i], classes[r]) for i, r in enumerate(found) if i != r]
-        return pa.table({"a": pa.array([a for a, _ in pairs], pa.binary()), "b": pa.array([b for _, b in pairs], pa.binary())})
+        found = roots(similar([np.frombuffer(s.as_py(), np.uint64) for s in table["set"]], percent))
+        some = np.flatnonzero(found != np.arange(len(found)))
+        return pa.table({
+            "a": pa.array([classes[i] for i in some], pa.binary()), "b": pa.array([classes[found[i]] for i in some], pa.binary())
+        })
 
-    return per_meeting(sets, confirm, "a binary, b binary")
+    return per_group(sets.select("class", "set", F.explode("groups").alias("group")), confirm, "a binary, b binary", ("group",))
 
 
-def similar(sets: list[np.ndarray], allowed: np.ndarray, percent: int) -> np.ndarray:
-    """Which allowed pairs of sets agree often enough and share ``percent`` of their union."""
-    keys = np.stack([signature(s) for s in sets])
-    agreed = np.zeros(allowed.shape, np.uint8)
-    for k in range(COORDINATES):
-        agreed += keys[:, k, None] == keys[None, :, k]
-    linked = allowed & (agreed >= MATCHES)
-    rows = np.flatnonzero(linked.any(0))
-    if len(rows):
-        sizes = np.array([len(sets[i]) for i in rows])
-        shared = intersections([sets[i] for i in rows])
-        near = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-        linked[np.ix_(rows, rows)] &= near
+def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs of sets share ``percent`` of their union."""
+    sizes, shared = np.array([len(s) for s in sets]), intersections(sets)
+    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+    np.fill_diagonal(linked, False)
     return linked
 
 
@@ -191,9 +219,12 @@ def near_duplicates(
     """
     signed = stored(signatures(docs, id, text, shingle_words), "near-signatures")
     classes = signed.where("class is not null").groupBy("class").agg(
-        F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")
+        F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"),
+        F.first("marks").alias("marks"),
     )
-    links = _links(docs, _postings(classes), id, text, shingle_words, round(100 * similarity))
+    classes = stored(classes, "near-classes")
+    candidates = classes.select("class", "first").join(_candidates(classes), "class")
+    links = _links(docs, candidates, id, text, shingle_words, round(100 * similarity))
     parts = connected_components(links, "near")
     owned = classes.select("class", "first").join(parts.withColumnRenamed("node", "class"), "class", "left")
     owned = owned.select("class", "first", F.coalesce("component", "class").alias("component"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabletrail.llm.common import stored
 from tabletrail.llm.components import connected_components
-from tabletrail.llm.groups import may_meet, meetings, per_meeting, roots
+from tabletrail.llm.groups import may_meet, meetings, per_group, roots
 
 # Vectors in a block; chance to miss a pair that lies exactly at the wanted cosine.
 _BLOCK, MISSED = 1024, 1e-4
@@ -113,7 +113,7 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", embedding: str = "embed
             "links": pa.array(links[some], pa.int64()),
         })
 
-    found = stored(per_meeting(met, compare, "a binary, b binary, links bigint"), "vector-links")
+    found = stored(per_group(met, compare, "a binary, b binary, links bigint"), "vector-links")
     parts = connected_components(found.select("a", "b"), "vector").withColumnRenamed("node", "class")
     direct = found.groupBy(F.col("a").alias("class")).agg(F.sum("links").alias("links"))
     owned = classes.select("class", "first", "n").join(parts, "class", "left").join(direct, "class", "left")
