@@ -23,6 +23,8 @@ _BLOCK = 8192
 # Texts of fewer bytes are measured from several starting points, as whole bytes are too coarse.
 _SHORT, _STARTS = 300, 8
 
+Compressor = tuple[zstandard.ZstdCompressor, bytes]
+
 
 def fit_dictionaries(
     docs: DataFrame, text: str = "text", lang: str = "lang", samples: int = 1024, sample_chars: int = 200
@@ -57,8 +59,8 @@ def _plain(text: str) -> bytes:
     return " ".join(text.lower().split()).encode("utf-8", "replace")
 
 
-def compressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:
-    """A compressor per language. Matches of four bytes are short enough for single syllables."""
+def compressors(dictionaries: dict[str, bytes]) -> dict[str, Compressor]:
+    """A compressor per language, with its sample. Matches of four bytes are short enough for single syllables."""
     params = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, min_match=4, window_log=18, hash_log=15, chain_log=15, search_log=3,
         target_length=8, write_content_size=False, write_checksum=False, write_dict_id=False,
@@ -67,11 +69,18 @@ def compressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdCompr
     for lang, sample in dictionaries.items():
         content = zstandard.ZstdCompressionDict(sample.ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         content.precompute_compress(compression_params=params)
-        out[lang] = zstandard.ZstdCompressor(dict_data=content, compression_params=params)
+        out[lang] = zstandard.ZstdCompressor(dict_data=content, compression_params=params), sample
     return out
 
 
-def classify(text: str | None, by_lang: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float]:
+def _by_words(data: bytes, by_lang: dict[str, Compressor]) -> tuple[str, float]:
+    """For texts too short to compress: the language whose sample has their words most often."""
+    words = re.findall(rb"[^ .,;:!?]+", data)
+    counts = sorted(((sum(sample.count(b" %b " % w) for w in words), lang) for lang, (_, sample) in by_lang.items()), reverse=True)
+    return counts[0][1], (counts[0][0] - counts[1][0]) / max(counts[0][0] + counts[1][0], 1)
+
+
+def classify(text: str | None, by_lang: dict[str, Compressor]) -> tuple[str, float]:
     """The best language of a text and the share of bytes it saves against the second best."""
     if not text or not by_lang or not _LETTER.search(text):
         return UNDETERMINED, 0.0
@@ -80,9 +89,11 @@ def classify(text: str | None, by_lang: dict[str, zstandard.ZstdCompressor]) ->
         blocks = [data[i:] for i in range(min(_STARTS, len(data)))]
     else:
         blocks = [data[i : i + _BLOCK] for i in range(0, len(data), _BLOCK)]
-    sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in by_lang.items())
+    sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, (c, _) in by_lang.items())
     if len(sizes) == 1:
         return sizes[0][1], 1.0
+    if sizes[0][0] == sizes[1][0] and len(data) < _SHORT:
+        return _by_words(data, by_lang)
     return sizes[0][1], 1 - sizes[0][0] / sizes[1][0]
 
 

@@ -13,20 +13,25 @@ from pyspark.sql import functions as F
 
 
 class Rule(NamedTuple):
-    """A measure, over another one or alone, must lie between two bounds (either may be None)."""
+    """A measure, over another one or alone, must lie between two bounds (either may be None).
+
+    Texts of fewer than ``from_words`` words are exempt.
+    """
 
     name: str
     measure: str
     per: str | None
     least: float | None
     most: float | None
+    from_words: int = 0
 
 
 RULES = (
     Rule("word_length", "word_chars", "n_words", 2, 15),
     Rule("symbols", "n_symbols", "n_words", None, 0.1),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", None, 0.3),
-    Rule("stop_words", "n_stop_words", "n_words", 0.02, None),
+    Rule("repeated_lines", "n_dup_lines", "n_lines", None, 0.5),
+    Rule("stop_words", "n_stop_words", "n_words", 0.02, None, 50),
+    Rule("echoed_words", "n_echoed_words", "n_words", None, 0.3),
 )
 
 # Frequent function words of English, French, German and Spanish.
@@ -45,7 +50,8 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``n_words`` (runs of characters other than space and the controls 9 to 13),
     ``word_chars``, ``n_symbols`` (``#*$%&|<>``), ``n_lines`` (lines with a word),
-    ``n_dup_lines`` (those equal to an earlier one), ``n_stop_words``, and
+    ``n_dup_lines`` (those equal to an earlier one), ``n_stop_words``,
+    ``n_echoed_words`` (equal to the word before), and
     ``n_repeat_words`` (words in runs of five that occur twice or more). A null text
     counts as empty. An earlier column named ``measures`` is replaced; the names
     ``_words``, ``_lines``, ``_runs`` and ``_ranked`` are taken.
@@ -76,6 +82,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_lines": F.size("_lines"),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))),
+        "n_echoed_words": F.size(F.filter("_words", lambda w, i: (i > 0) & (w == F.get("_words", i - 1)))),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
     }
     measures = F.struct(*[c.cast("bigint").alias(name) for name, c in counts.items()])
@@ -93,6 +100,6 @@ def broken_rules(measures: Column, rules: tuple[Rule, ...] = RULES) -> Column:
             value = F.try_divide(value, measures[rule.per])
         low = F.lit(False) if rule.least is None else value < rule.least
         high = F.lit(False) if rule.most is None else value > rule.most
-        return F.when(low | high, F.lit(rule.name))
+        return F.when((low | high) & (measures["n_words"] >= rule.from_words), F.lit(rule.name))
 
     return F.array_compact(F.array(*[broken(r) for r in rules]))
