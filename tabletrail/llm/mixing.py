@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabletrail.llm.common import stored
 
 # Documents rounded together; larger sources are split by a hash.
-_ROUNDED_TOGETHER = 50_000
+_ROUNDED_TOGETHER = 2_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat: float = 3) -> DataFrame:

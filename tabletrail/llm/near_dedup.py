@@ -172,7 +172,9 @@ def _links(docs: DataFrame, candidates: DataFrame, id: str, text: str, shingle_w
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which pairs of sets share ``percent`` of their union."""
     sizes, shared = np.array([len(s) for s in sets]), intersections(sets)
-    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+    linked = np.zeros(shared.shape, bool)
+    for i, row in enumerate(shared):  # by row, to hold one matrix only
+        linked[i] = 100 * row.astype(np.int64) >= percent * (sizes[i] + sizes - row)
     np.fill_diagonal(linked, False)
     return linked
 
@@ -185,7 +187,7 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
     values, owner = values[order], owner[order]
     begins = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
     counts = np.diff(np.append(begins, len(values)))
-    shared = np.zeros((n, n), np.int64)
+    shared = np.zeros((n, n), np.int32)
     few_limit = n // 32 if n > 64 else 1
     common = counts > few_limit
     for few in range(2, few_limit + 1):  # members that few sets have: pair by pair
@@ -201,7 +203,7 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
         rows = np.repeat(begins[low : low + 1024], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
         has = np.zeros((n, len(size)), np.float32)
         has[owner[rows], column] = 1
-        shared += (has @ has.T).astype(np.int64)
+        shared += (has @ has.T).astype(np.int32)
     return shared
 
 
