@@ -8,7 +8,7 @@ from tabletrail.operators import metrics, models, relational, stats
 from tabletrail.plans.passengers import crosstab_sql
 from tabletrail.plans.results import JobResult
 from tabletrail.plans.workflows import regression_workflow, train_regression
-from tabletrail.session import new_work_dir, stable_work_dir
+from tabletrail.session import input_mark, new_work_dir, stable_work_dir
 from tabletrail.sources import runs
 from tabletrail.sources.files import read_csv, read_parquet, write_csv, write_partitioned
 from tabletrail.sources.tables import SCHEMAS, read_table
@@ -128,7 +128,7 @@ MPG_PARAMS = {"max_iter": 100, "reg_param": 0.3, "elastic_net": 0.8}
 
 def _mpg_path(spark: SparkSession, base: str) -> str:
 
-    return stable_work_dir(spark, "mpg_model", base, repr(sorted(MPG_PARAMS.items())), "v1")
+    return stable_work_dir(spark, "mpg_model", base, input_mark(spark, f"{base}/car_specs.*"), repr(sorted(MPG_PARAMS.items())), "v1")
 
 
 def mpg_model(spark: SparkSession, base: str):

@@ -9,7 +9,7 @@ from tabletrail.functions.text import normalized_label
 from tabletrail.operators import metrics, models, relational, splits, stats
 from tabletrail.operators.models import fit_category_index
 from tabletrail.plans.workflows import classification_workflow, prepare_classification, train_classification
-from tabletrail.session import stable_work_dir
+from tabletrail.session import input_mark, stable_work_dir
 from tabletrail.sources.tables import read_table
 
 
@@ -171,7 +171,7 @@ def survival_data(spark: SparkSession, base: str) -> DataFrame:
 
 def _tree_path(spark: SparkSession, base: str) -> str:
 
-    return stable_work_dir(spark, "survival_tree", base, repr(sorted(TREE_PARAMS.items())), "v1")
+    return stable_work_dir(spark, "survival_tree", base, input_mark(spark, f"{base}/passengers.*"), repr(sorted(TREE_PARAMS.items())), "v1")
 
 
 def survival_model(spark: SparkSession, base: str):

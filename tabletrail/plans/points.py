@@ -8,7 +8,7 @@ from tabletrail.functions import math as fm
 from tabletrail.operators import models, relational
 from tabletrail.plans.results import JobResult
 from tabletrail.plans.workflows import clustering_workflow
-from tabletrail.session import stable_work_dir
+from tabletrail.session import input_mark, stable_work_dir
 from tabletrail.sources.tables import read_table
 
 
@@ -34,7 +34,8 @@ def complete_points(spark: SparkSession, base: str) -> DataFrame:
 
 def clusterings(spark: SparkSession, base: str) -> dict[int, tuple]:
     """For each k: the fitted model, the complete points and the cluster summary."""
-    paths = {k: stable_work_dir(spark, "kmeans", base, f"k={k}", f"seed={CLUSTER_SEED}", "v1") for k in CLUSTER_KS}
+    mark = input_mark(spark, f"{base}/map_points.*")
+    paths = {k: stable_work_dir(spark, "kmeans", base, mark, f"k={k}", f"seed={CLUSTER_SEED}", "v1") for k in CLUSTER_KS}
     return clustering_workflow(spark, read_table(spark, base, "map_points"), "point_id", "X", "Y", CLUSTER_KS, CLUSTER_SEED, paths)
 
 

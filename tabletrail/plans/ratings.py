@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from tabletrail.operators import models, parsing
 from tabletrail.plans.results import JobResult
 from tabletrail.plans.workflows import factorisation_workflow, train_factorisation
-from tabletrail.session import stable_work_dir
+from tabletrail.session import input_mark, stable_work_dir
 from tabletrail.sources.tables import read_table
 
 
@@ -56,7 +56,7 @@ def rating_model(spark: SparkSession, base: str):
     A hash of the line id puts about 20% of kept lines in the test part; the fit
     on the rest is saved under the shared work folder and reused by later runs.
     """
-    path = stable_work_dir(spark, "movie_rating_als", base, repr(sorted(ALS_PARAMS.items())), "v1")
+    path = stable_work_dir(spark, "movie_rating_als", base, input_mark(spark, f"{base}/rating_lines.*"), repr(sorted(ALS_PARAMS.items())), "v1")
     return train_factorisation(
         spark, parsed_ratings(spark, base), "user_id", "movie_id", "rating", "line_id", TEST_SHARE, SPLIT_SEED, path,
         **ALS_PARAMS,
@@ -72,7 +72,7 @@ def movie_rating_als_job(spark: SparkSession, base: str) -> JobResult:
     test pair.
     """
     counted = Observation("rating_lines_read")
-    path = stable_work_dir(spark, "movie_rating_als", base, repr(sorted(ALS_PARAMS.items())), "v1")
+    path = stable_work_dir(spark, "movie_rating_als", base, input_mark(spark, f"{base}/rating_lines.*"), repr(sorted(ALS_PARAMS.items())), "v1")
     r = factorisation_workflow(
         spark, parsed_ratings(spark, base, counted), "user_id", "movie_id", "rating", "line_id", TEST_SHARE,
         SPLIT_SEED, path, **ALS_PARAMS,

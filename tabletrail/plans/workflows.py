@@ -93,6 +93,8 @@ def prepare_classification(
     indexed = df
     for text, index in categorical.items():
         indexed = models.fit_category_index(indexed, text, index).transform(indexed)
+        # A plain number: as a category, an index with more labels than bins would fail the fit.
+        indexed = indexed.withMetadata(index, {})
     complete = relational.drop_missing(indexed, list(required))
     labelled = complete.withColumn(
         "part", splits.keyed_part(key, [1 - test_share, test_share], ["train", "test"], seed)

@@ -61,6 +61,23 @@ def stable_work_dir(spark: SparkSession, job: str, *key: str) -> str:
     return f"{work_root(spark)}/tabletrail/{job}/{digest}"
 
 
+def input_mark(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files under a path (a pattern is allowed).
+
+    As part of a state key, it makes a saved model follow its input: changed files give a
+    new mark, so the model is fitted again.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marks = []
+    for root in fs.globStatus(hpath) or []:
+        files = fs.listFiles(root.getPath(), True)
+        while files.hasNext():
+            f = files.next()
+            marks.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return "\n".join(sorted(marks))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the path's Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -181,3 +181,26 @@ def test_rating_factors_have_rank_twelve(spark, sf001):
         r.user_id for r in ratings.movie_rating_predictions(spark, sf001).where(~F.isnan("prediction")).collect()
     }
     assert train_users <= users
+
+
+def test_a_changed_input_is_fitted_again(spark, sf0001, tmp_path):
+    from tabletrail.plans import cars
+
+    rows = spark.read.parquet(f"{sf0001}/car_specs.parquet")
+    where = str(tmp_path / "car_specs.parquet")
+    rows.write.parquet(where)
+    first = cars.mpg_coefficients(spark, str(tmp_path)).collect()
+    assert cars.mpg_coefficients(spark, str(tmp_path)).collect() == first
+    rows.withColumn("mpg", rows.mpg * 2).write.mode("overwrite").parquet(where)
+    assert cars.mpg_coefficients(spark, str(tmp_path)).collect() != first
+
+
+def test_a_tree_takes_any_number_of_gender_spellings(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tabletrail.plans import passengers
+
+    rows = spark.read.parquet(f"{sf0001}/passengers.parquet")
+    rows = rows.withColumn("Gender", F.concat("Gender", (F.col("passenger_id") % 40).cast("string")))
+    rows.write.parquet(str(tmp_path / "passengers.parquet"))
+    assert passengers.survival_tree(spark, str(tmp_path)).count() == 1
