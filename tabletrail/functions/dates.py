@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SLASH_SHORT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
-_SLASH_LONG = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_SLASH_SHORT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
+_SLASH_LONG = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def to_date(c: Column | str, fmt: str | None = None) -> Column:

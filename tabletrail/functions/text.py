@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Token grammars (Java regular expressions, whole-string anchored).
-INT_TOKEN = r"^[+-]?[0-9]+$"
-DIGITS = r"^[0-9]+$"
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-NUMBER_TOKEN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+INT_TOKEN = r"^[+-]?[0-9]+\z"
+DIGITS = r"^[0-9]+\z"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+NUMBER_TOKEN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
-# One comma-led token: a quoted field when it closes right before a comma or the
-# end of the line, otherwise everything up to the next comma.
-_QUOTED_TOKEN = r',("[^"]*"(?=,|$)|[^,]*)'
+# One comma-led token: anything up to the next comma outside double quotes. A quote
+# that is never closed is a plain character.
+_QUOTED_TOKEN = r',((?:[^",]++|"[^"]*+"|")*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -30,7 +30,7 @@ def split_fields(c: Column | str, pattern: str = ",", drop_trailing: bool = True
     c = _col(c)
     if not drop_trailing:
         return F.split(c, pattern, -1)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -50,7 +50,7 @@ def split_quoted(c: Column | str) -> Column:
     unquoted = F.transform(
         tokens,
         lambda t: F.when(
-            t.rlike(r'^".*"$') & (F.length(t) >= 2), F.substring(t, 2, F.length(t) - 2)
+            t.rlike(r'^"[^"]*"\z') & (F.length(t) >= 2), F.substring(t, 2, F.length(t) - 2)
         ).otherwise(t),
     )
     return F.when(c == "", F.array(F.lit(""))).otherwise(unquoted)

@@ -109,7 +109,7 @@ def delimited_line_pattern(separator: str, n_ints: int, with_number: bool) -> st
     each line once instead of splitting it once per field reference.
     """
     fields = [f"({_INT})"] * n_ints + ([f"({_NUMBER})"] if with_number else [])
-    return "^" + separator.join(fields) + f"(?:{separator}.*)?$"
+    return "(?s)^" + separator.join(fields) + f"(?:{separator}.*)?\\z"
 
 
 def parse_delimited_ids(line: Column, separator: str, n_ints: int, with_number: bool) -> tuple[Column, list[Column]]:

@@ -112,3 +112,15 @@ def _java_split(text: str) -> list[str]:
 def test_split_fields_matches_java_split(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     assert [r[0] for r in df.select(split_fields("s")).collect()] == [_java_split(t) for t in texts]
+
+
+# Text made up for these tests: quotes within a line, and line breaks inside fields.
+def test_commas_inside_quotes_anywhere_do_not_split(spark):
+    df = spark.createDataFrame([('5, "1,000",7',), ('"a,b",c',), ('x"y,z',)], "line string")
+    got = [r[0] for r in df.select(split_quoted("line")).collect()]
+    assert got == [["5", ' "1,000"', "7"], ["a,b", "c"], ['x"y', "z"]]
+
+
+def test_line_breaks_are_part_of_a_field(spark):
+    df = spark.createDataFrame([(1, "1 2 3\r"), (2, "1 2 3 x\ry"), (3, "1 2 3")], "line_id bigint, line string")
+    assert {r.line_id for r in parsing.parse_play_counts(df).collect()} == {2, 3}
