@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tabletrail.functions.dates import parse_order_date
 from tabletrail.functions.text import digits_or_null, normalized_label, plain_decimal_or_null
 
-PRICE_TYPE = "decimal(16,4)"
-QTY_TYPE = "decimal(10,0)"
-DISCOUNT_TYPE = "decimal(8,4)"
+# Wide enough for 14-digit prices and 12-digit quantities; a total still holds 31 whole digits.
+PRICE_TYPE = "decimal(20,6)"
+QTY_TYPE = "decimal(12,0)"
+DISCOUNT_TYPE = "decimal(8,6)"
 
 
 

@@ -89,9 +89,8 @@ def correlation_covariance(df: DataFrame, pairs: Sequence[tuple[str, str]], null
     )
 
 
-# Most distinct values a contingency axis may have before the grid is refused
-# (the same bound Spark applies to pivot values).
-MAX_AXIS_VALUES = 10000
+# Parts into which one axis of a contingency table is dealt; the other is copied to each.
+AXIS_PARTS = 32
 
 
 def crosstab_long(df: DataFrame, row: Column | str, col: Column | str, row_name: str, col_name: str) -> DataFrame:
@@ -99,30 +98,18 @@ def crosstab_long(df: DataFrame, row: Column | str, col: Column | str, row_name:
 
     Every value of ``row`` meets every value of ``col`` that occurs in the input
     (null is a value), with ``count`` 0 for pairs that never occur together. Counts
-    come from one grouped aggregation. The grid is built without a join of rows:
-    the distinct values of the smaller axis (checked against
-    :data:`MAX_AXIS_VALUES`) are exploded onto the distinct values of the other.
+    come from one grouped aggregation. For the grid, one axis is dealt into parts by
+    hash and the other copied to each part, so every part is built by itself and
+    neither axis has to fit on the driver.
     """
     pairs = df.select(_col(row).alias(row_name), _col(col).alias(col_name))
     # The pair counts are at most grid-sized; a reliable checkpoint computes them
     # in one pass over the input and serves the small reads that follow.
     work_root(df.sparkSession)
     counts = pairs.groupBy(row_name, col_name).agg(F.count(F.lit(1)).alias("count")).checkpoint(eager=True)
-
-    def distinct_values(c: str) -> list:
-        return [r[0] for r in counts.select(c).distinct().limit(MAX_AXIS_VALUES + 1).collect()]
-
-    small, large = row_name, col_name
-    small_values = distinct_values(small)
-    if len(small_values) > MAX_AXIS_VALUES:
-        small, large = col_name, row_name
-        small_values = distinct_values(small)
-        if len(small_values) > MAX_AXIS_VALUES:
-            raise ValueError(f"both contingency axes have over {MAX_AXIS_VALUES} values")
-    field = counts.schema[small].dataType
-    grid = counts.select(large).distinct().select(
-        large, F.explode(F.array(*[F.lit(v).cast(field) for v in small_values])).alias(small)
-    )
+    dealt = counts.select(row_name).distinct().withColumn("__part", F.pmod(F.xxhash64(row_name), F.lit(AXIS_PARTS)).cast("int"))
+    copied = counts.select(col_name).distinct().withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(AXIS_PARTS - 1))))
+    grid = dealt.join(copied, "__part").drop("__part")
     found = counts.select(
         F.col(row_name).alias("__row"), F.col(col_name).alias("__col"), F.col("count").alias("__count")
     )

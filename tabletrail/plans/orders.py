@@ -8,6 +8,7 @@ from several hand-typed forms, and ship countries are normalized for grouping.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
+from pyspark.sql import types as T
 
 from tabletrail.functions.dates import parse_order_date
 from tabletrail.functions.text import normalized_label
@@ -25,11 +26,11 @@ TYPED_ORDER_LINES_SQL = r"""
 typed_lines AS (
   SELECT order_id, product_id,
     CASE WHEN regexp_full_match(trim(unit_price), '[0-9]+(\.[0-9]+)?')
-         THEN TRY_CAST(trim(unit_price) AS DECIMAL(16,4)) END AS price,
+         THEN TRY_CAST(trim(unit_price) AS DECIMAL(20,6)) END AS price,
     CASE WHEN regexp_full_match(trim(qty), '[0-9]+')
-         THEN TRY_CAST(trim(qty) AS DECIMAL(10,0)) END AS quantity,
+         THEN TRY_CAST(trim(qty) AS DECIMAL(12,0)) END AS quantity,
     CASE WHEN regexp_full_match(trim(discount), '[0-9]+(\.[0-9]+)?')
-         THEN TRY_CAST(trim(discount) AS DECIMAL(8,4)) END AS discount_rate
+         THEN TRY_CAST(trim(discount) AS DECIMAL(8,6)) END AS discount_rate
   FROM order_lines),
 order_totals_exact AS (
   SELECT order_id, SUM(price * quantity * (1 - discount_rate)) AS total
@@ -80,11 +81,11 @@ ORDER_LINE_QUARANTINE_SQL = r"""
 WITH typed AS (
   SELECT order_id, product_id, unit_price, qty, discount,
     CASE WHEN regexp_full_match(trim(unit_price), '[0-9]+(\.[0-9]+)?')
-         THEN TRY_CAST(trim(unit_price) AS DECIMAL(16,4)) END AS price,
+         THEN TRY_CAST(trim(unit_price) AS DECIMAL(20,6)) END AS price,
     CASE WHEN regexp_full_match(trim(qty), '[0-9]+')
-         THEN TRY_CAST(trim(qty) AS DECIMAL(10,0)) END AS quantity,
+         THEN TRY_CAST(trim(qty) AS DECIMAL(12,0)) END AS quantity,
     CASE WHEN regexp_full_match(trim(discount), '[0-9]+(\.[0-9]+)?')
-         THEN TRY_CAST(trim(discount) AS DECIMAL(8,4)) END AS discount_rate
+         THEN TRY_CAST(trim(discount) AS DECIMAL(8,6)) END AS discount_rate
   FROM order_lines)
 SELECT order_id, product_id, unit_price, qty, discount,
   CASE WHEN price IS NULL THEN 'unit_price' WHEN quantity IS NULL THEN 'qty'
@@ -195,9 +196,9 @@ LIMIT 5
 DISCOUNT_BY_COUNTRY_SPARK_SQL = r"""
 WITH typed_lines AS (
   SELECT order_id,
-    CASE WHEN trim(unit_price) RLIKE '^[0-9]+(\\.[0-9]+)?$' THEN try_cast(trim(unit_price) AS DECIMAL(16,4)) END AS price,
-    CASE WHEN trim(qty) RLIKE '^[0-9]+$' THEN try_cast(trim(qty) AS DECIMAL(10,0)) END AS quantity,
-    CASE WHEN trim(discount) RLIKE '^[0-9]+(\\.[0-9]+)?$' THEN try_cast(trim(discount) AS DECIMAL(8,4)) END AS discount_rate
+    CASE WHEN trim(unit_price) RLIKE '^[0-9]+(\\.[0-9]+)?$' THEN try_cast(trim(unit_price) AS DECIMAL(20,6)) END AS price,
+    CASE WHEN trim(qty) RLIKE '^[0-9]+$' THEN try_cast(trim(qty) AS DECIMAL(12,0)) END AS quantity,
+    CASE WHEN trim(discount) RLIKE '^[0-9]+(\\.[0-9]+)?$' THEN try_cast(trim(discount) AS DECIMAL(8,6)) END AS discount_rate
   FROM order_lines),
 per_order AS (
   SELECT order_id, SUM(price * quantity * discount_rate) AS given FROM typed_lines GROUP BY order_id)
@@ -329,7 +330,7 @@ def order_line_quarantine(spark: SparkSession, base: str) -> DataFrame:
         "status", F.when(F.col("bad_field").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     ).write.mode("errorifexists").partitionBy("status").parquet(out)
     return (
-        spark.read.parquet(out)
+        spark.read.schema(T.StructType([*flagged.schema.fields, T.StructField("status", T.StringType())])).parquet(out)
         .where(F.col("status") == "quarantine")
         .select("order_id", "product_id", "unit_price", "qty", "discount", "bad_field")
     )

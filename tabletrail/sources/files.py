@@ -88,8 +88,11 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists") -> str:
-    """Write Parquet partitioned by columns, one folder per value (null included)."""
-    df.write.mode(mode).partitionBy(*by).parquet(path)
+    """Write Parquet partitioned by columns, one folder per value (null included).
+
+    Rows are gathered by value first, so that a folder has few files; a large value is split.
+    """
+    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
     return path
 
 

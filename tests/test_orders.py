@@ -163,7 +163,7 @@ def test_quarantine_complements_net_price(spark):
     )
     priced = {r.product_id for r in sales.line_net_price(lines).collect() if r.order_price is not None}
     flagged = {r.product_id: r.bad_field for r in sales.quarantine_flags(lines).collect() if r.bad_field}
-    assert priced == {1, 5} and flagged == {2: "unit_price", 3: "qty", 4: "discount"}
+    assert priced == {1, 3, 5} and flagged == {2: "unit_price", 4: "discount"}
     assert priced.isdisjoint(flagged) and priced | set(flagged) == {1, 2, 3, 4, 5}
 
 
@@ -206,3 +206,12 @@ def test_order_header_profile(spark, request, which):
     assert {c: (r.rows, r.nulls, r.blanks) for c, r in got.items()} == exact
     for column, distinct in con.execute(orders.ORDER_HEADER_DISTINCT_SQL).fetchall():
         assert abs(got[column].approx_distinct - distinct) <= max(2, 0.1 * distinct), column
+
+
+def test_long_and_fine_amounts_count(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, "1.23456", "1", "0"), (2, 1, "12345678901234", "1", "0"), (3, 1, "1", "12345678901", "0.12345")],
+        "order_id bigint, product_id bigint, unit_price string, qty string, discount string",
+    )
+    got = {r.order_id: r.total for r in sales.order_totals(lines).collect()}
+    assert got == pytest.approx({1: 1.23456, 2: 12345678901234.0, 3: 12345678901 * 0.87655})

@@ -71,3 +71,13 @@ def test_missing_audit_counts_nan(spark):
     r = relational.missing_audit(df).first()
     assert (r.original_rows, r.final_rows, r.dropped_rows) == (4, 1, 3)
     assert relational.drop_missing(df).count() == 1
+
+
+def test_contingency_table_of_two_long_axes(spark):
+    from tabletrail.operators.stats import crosstab_long
+
+    df = spark.range(10_002).selectExpr("id AS a", "-id AS b")
+    table = crosstab_long(df, "a", "b", "a", "b")
+    assert "CartesianProduct" not in table._jdf.queryExecution().toString()
+    assert table.where("a < 3").groupBy().sum("count").first()[0] == 3
+    assert table.where("a < 3").count() == 3 * 10_002
