@@ -18,7 +18,7 @@ STATE_VERSION = "v1"
 def cell_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
     """Cell rows applied as they arrive; the current version and value of every cell."""
     root = stable_work_dir(spark, "cell_upsert_stream", base, STATE_VERSION)
-    stream = jobs.landing_stream(spark, base, "cell_versions", files_per_batch=1)
+    stream = jobs.landing_stream(spark, base, "cell_versions")
     jobs.run_until_caught_up(jobs.start_cell_upsert_stream(stream, f"{root}/table", f"{root}/checkpoint"))
     return jobs.read_cell_table(spark, f"{root}/table")
 
@@ -26,7 +26,7 @@ def cell_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
 def artist_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     """Running play totals and play rows per canonical artist."""
     root = stable_work_dir(spark, "artist_totals_stream", base, STATE_VERSION)
-    stream = jobs.landing_stream(spark, base, "play_lines", files_per_batch=1)
+    stream = jobs.landing_stream(spark, base, "play_lines")
     query = jobs.start_artist_totals_stream(stream, parsed_aliases(spark, base), f"{root}/table", f"{root}/checkpoint")
     jobs.run_until_caught_up(query)
     return jobs.read_artist_totals(spark, f"{root}/table")
