@@ -12,7 +12,7 @@ from tabletrail.plans.music import parsed_aliases
 from tabletrail.session import stable_work_dir
 from tabletrail.streaming import jobs
 
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def cell_upsert_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -8,33 +8,19 @@ the same query started with a processing-time trigger runs continuously.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabletrail.operators import cells, parsing, plays
 from tabletrail.session import is_dir, work_root
 from tabletrail.sources.tables import SCHEMAS
-from tabletrail.streaming.epoch_table import EpochTable, latest_per_key
+from tabletrail.streaming.epoch_table import EpochTable
 
 CELL_TABLE_SCHEMA = "row_key string, family string, qualifier string, version bigint, value binary, batch int"
 ARTIST_TOTALS_SCHEMA = "artist_id int, total_plays double, play_rows bigint"
 
 
-# Upper bound on the in-memory size of one alias lookup row (two ids and row overhead).
-LOOKUP_ROW_BYTES = 64
-
-
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The session's broadcast-join threshold in bytes (-1 or less disables broadcasts)."""
-    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix):
-            return int(float(text[: -len(suffix)]) * units[suffix])
-    return int(text)
-
-
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of table ``table`` arriving under ``folder``.
 
@@ -84,8 +70,10 @@ def compact_cell_table(spark: SparkSession, table_root: str) -> str | None:
 
 
 def compact_artist_totals(spark: SparkSession, table_root: str) -> str | None:
-    """Fold every epoch of the artist totals into one base of latest totals."""
-    return EpochTable(table_root).compact(spark, ARTIST_TOTALS_SCHEMA, lambda rows: latest_per_key(rows, ["artist_id"]))
+    """Fold every epoch of the artist totals into one base of summed totals."""
+    return EpochTable(table_root).compact(
+        spark, ARTIST_TOTALS_SCHEMA, lambda rows: rows.groupBy("artist_id").agg(*_added_totals())
+    )
 
 
 def read_cell_table(spark: SparkSession, table_root: str) -> DataFrame:
@@ -94,38 +82,37 @@ def read_cell_table(spark: SparkSession, table_root: str) -> DataFrame:
     return cells.current_cells(merged.drop("epoch")).select("row_key", "family", "qualifier", "version", "value")
 
 
+def _added_totals() -> list[Column]:
+    return [F.sum("total_plays").alias("total_plays"), F.sum("play_rows").alias("play_rows")]
+
+
 def start_artist_totals_stream(
     play_lines: DataFrame, aliases: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Running plays and play rows per canonical artist as play lines arrive.
 
-    Lines are parsed in the stream, aliases resolved by a stream-static join with
-    the one-row-per-alias lookup (the alias rows are materialized once when the
-    stream starts), and totals kept in streaming state (one row per artist). Each
-    micro-batch writes the artists whose totals changed.
+    Each micro-batch sums its lines per artist id as written, looks up the aliases of
+    those ids, and writes what it adds per canonical artist as an epoch. Readers add the
+    epochs up. No streaming state is kept, and as the lookup meets one row per id, an
+    artist with a large share of the plays costs it no more than another.
     """
-    spark = play_lines.sparkSession
-    work_root(spark)
+    work_root(play_lines.sparkSession)
     # The lookup is fixed for the life of the stream: parse it once, not per micro-batch.
     lookup = aliases.checkpoint(eager=True)
-    # Streams run without adaptive execution, so the join strategy is decided here:
-    # broadcast only a lookup whose measured size is under the session threshold.
-    small = lookup.count() * LOOKUP_ROW_BYTES <= broadcast_threshold(spark)
-    parsed = parsing.parse_play_counts(play_lines)
-    canonical = plays.canonicalize_ids(parsed, "artist_id", lookup, broadcast=small)
-    totals = canonical.groupBy("artist_id").agg(
-        F.sum("plays").alias("total_plays"), F.count(F.lit(1)).alias("play_rows")
-    )
     sink = EpochTable(table_root)
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(sink.write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def apply_batch(batch: DataFrame, epoch_id: int) -> None:
+        written = parsing.parse_play_counts(batch).groupBy("artist_id").agg(
+            F.sum("plays").alias("total_plays"), F.count(F.lit(1)).alias("play_rows")
+        )
+        canonical = plays.canonicalize_ids(written, "artist_id", lookup)
+        sink.write_batch(canonical.groupBy("artist_id").agg(*_added_totals()), epoch_id)
+
+    writer = play_lines.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_artist_totals(spark: SparkSession, table_root: str) -> DataFrame:
-    """Latest running totals per artist."""
-    return EpochTable(table_root).read_latest(spark, ARTIST_TOTALS_SCHEMA, ["artist_id"])
+    """Running totals per artist."""
+    return EpochTable(table_root).read_merged(spark, ARTIST_TOTALS_SCHEMA, ["artist_id"], _added_totals())
