@@ -110,7 +110,8 @@ def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
         for texts in batches:
             yield pd.DataFrame([classify(t, by_lang) for t in texts], columns=["lang", "score"])
 
-    return predict(text)
+    # Otherwise Spark would classify every text again for a filter on the result.
+    return predict.asNondeterministic()(text)
 
 
 def identify_languages(

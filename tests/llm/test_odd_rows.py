@@ -86,3 +86,11 @@ def test_streamed_edited_and_regenerated_messages(spark):
     ).collect()
     assert len(row) == 1 and [tuple(t) for t in row[0].turns] == [("user", "hello"), ("assistant", "Hello <turn <\\/turn>")]
     assert row[0].learned == "Hello <turn <\\/turn>"
+
+
+def test_filter_on_language_classifies_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "the cat sat on the mat"), (2, None)], "doc_id int, text string")
+    found = language.identify_languages(docs, {"en": b"the cat and the dog", "fr": b"le chat et le chien"})
+    kept = found.where("language.accepted").withColumn("lang", F.col("language.lang"))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.doc_id for r in kept.collect()] == [1]
