@@ -99,11 +99,15 @@ def merge_into_current(current: DataFrame, loads: DataFrame) -> DataFrame:
 def cell_text_lines(cells: DataFrame) -> DataFrame:
     """One text line per row key: ``row_key<TAB>family:qualifier=value,...``.
 
-    Cells are sorted by family then qualifier; values are decoded as UTF-8.
+    Cells are sorted by family then qualifier; values are decoded as UTF-8. Line breaks
+    are written as ``\\n`` and ``\\r``, so that a row key stays on one line.
     """
     current = current_cells(cells)
     per_row = current.groupBy("row_key").agg(
         F.array_sort(F.collect_list(F.struct("family", "qualifier", F.decode("value", "UTF-8").alias("text")))).alias("cs")
     )
     body = F.concat_ws(",", F.transform("cs", lambda c: F.concat(c["family"], F.lit(":"), c["qualifier"], F.lit("="), c["text"])))
-    return per_row.select(F.concat(F.col("row_key"), F.lit("\t"), body).alias("line"))
+    line = F.concat(F.col("row_key"), F.lit("\t"), body)
+    for char, shown in (("\n", "\\n"), ("\r", "\\r")):
+        line = F.replace(line, F.lit(char), F.lit(shown))
+    return per_row.select(line.alias("line"))

@@ -18,6 +18,12 @@ from pyspark.sql import types as T
 CSV_NULL = "\\N"
 
 
+def _replace_texts(df: DataFrame, pattern: str, by: str) -> DataFrame:
+    texts = {f.name for f in df.schema if isinstance(f.dataType, T.StringType)}
+    columns = [(c, F.col("`" + c.replace("`", "``") + "`")) for c in df.columns]
+    return df.select([F.regexp_replace(v, pattern, by).alias(c) if c in texts else v for c, v in columns])
+
+
 def from_values(spark: SparkSession, values: Sequence[Any], schema: str | T.StructType) -> DataFrame:
     """Distribute literal values (one tuple or scalar per row) as a DataFrame."""
     rows = [v if isinstance(v, (tuple, list)) else (v,) for v in values]
@@ -51,7 +57,7 @@ def read_csv(
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return _replace_texts(reader.csv(path), r"^\\(\\+N)\z", "$1")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -68,9 +74,13 @@ def read_parquet(spark: SparkSession, path: str, schema: str | T.StructType | No
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write CSV with a header so that a read with :func:`read_csv` gives the rows back."""
+    """Write CSV with a header so that a read with :func:`read_csv` gives the rows back.
+
+    A text that looks like the null marker gets one more backslash, which the read removes.
+    """
     (
-        df.write.mode(mode)
+        _replace_texts(df, r"^(\\+N)\z", r"\\$1")
+        .write.mode(mode)
         .option("header", True)
         .option("nullValue", CSV_NULL)
         .option("emptyValue", '""')

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tabletrail.operators import cells
 from tabletrail.plans import cars
 from tabletrail.sources import files
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -125,3 +126,12 @@ def test_command_line_requires_an_output_for_writing_jobs(spark, sf0001):
         main(["cell_text_export", "--input", sf0001])
     with pytest.raises(SystemExit):
         main(["no_such_job", "--input", sf0001])
+
+
+def test_text_like_the_null_marker_and_line_breaks_survive(spark, tmp_path):
+    # Texts made up for the test.
+    rows = [(1, "\\N"), (2, "\\\\N"), (3, None), (4, ""), (5, "N")]
+    path = files.write_csv(spark.createDataFrame(rows, "id int, t string"), str(tmp_path / "csv"))
+    assert sorted(tuple(r) for r in files.read_csv(spark, path, "id int, t string").collect()) == rows
+    cell = spark.createDataFrame([("r", "cf", "q", 1, b"a\nb\rc", 0)], "row_key string, family string, qualifier string, version bigint, value binary, batch int")
+    assert [r.line for r in cells.cell_text_lines(cell).collect()] == ["r\tcf:q=a\\nb\\rc"]
