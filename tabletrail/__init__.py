@@ -5,4 +5,4 @@ operators and Spark ML estimators to reports and evaluated models. Every operato
 takes and returns DataFrames so that Catalyst plans the whole job.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

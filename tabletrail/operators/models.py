@@ -204,10 +204,12 @@ def als_estimator(user: str, item: str, rating: str, rank: int = 12, reg_param:
     )
 
 
-def solve_blocks(spark: SparkSession) -> int:
-    """Block count for ALS: one block per task slot of the session (the cores of
-    the cluster), so every solve uses all cores without more blocks than slots."""
-    return max(1, spark.sparkContext.defaultParallelism)
+def solve_blocks(ratings: int) -> int:
+    """Block count for ALS: one block for every five million ratings, at least eight.
+
+    Every user block exchanges factors with every item block, so the count follows the
+    data and not the cores that a session happens to have."""
+    return max(8, -(-ratings // 5_000_000))
 
 
 def latent_factors(model: ALSModel) -> DataFrame:

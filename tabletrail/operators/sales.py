@@ -20,7 +20,6 @@ QTY_TYPE = "decimal(12,0)"
 DISCOUNT_TYPE = "decimal(8,6)"
 
 
-
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Order lines with ``price``, ``quantity`` and ``discount_rate`` as exact decimals.
 

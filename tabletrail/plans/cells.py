@@ -1,7 +1,7 @@
 """Wide-column cell jobs over ``cell_versions``.
 
 Batch 0 rows are the stored table; batches 1 and up are later loads in arrival
-order. Jobs that change a table write it through :class:`CellTable` snapshots.
+order. Jobs that change a table merge into a :class:`CellTable`, bucket by bucket.
 """
 
 from __future__ import annotations
@@ -70,12 +70,12 @@ def load_batches(spark: SparkSession, base: str) -> DataFrame:
 def cell_upsert_job(spark: SparkSession, base: str, table_root: str) -> JobResult:
     """Merge every later load batch into the stored cell table at ``table_root``.
 
-    The table is created from the stored rows if absent; the merge writes the next
-    snapshot. Running it again after a stop, or twice, gives the same table.
+    The table is created from the stored rows if absent; the merge rewrites
+    the buckets that the loads touch. Running it again after a stop, or twice, gives the same table.
     """
     table = CellTable(spark, table_root)
     table.create_if_absent(cells.current_cells(stored_cells(spark, base)))
-    merged = table.apply(lambda current: cells.merge_into_current(current, load_batches(spark, base)))
+    merged = table.merge(load_batches(spark, base))
     return JobResult(table=merged, outputs={"cell_table": table_root})
 
 
@@ -87,7 +87,7 @@ def staff_cells_load_job(spark: SparkSession, base: str, table_root: str) -> Job
     """
     table = CellTable(spark, table_root)
     table.create_if_absent(cells.current_cells(stored_cells(spark, base)))
-    loaded = table.apply(lambda current: cells.merge_into_current(current, staff_name_puts(spark, base)))
+    loaded = table.merge(staff_name_puts(spark, base))
     counts = loaded.agg(
         F.count_distinct("row_key").alias("row_count"),
         F.count(F.lit(1)).alias("cell_count"),

@@ -169,7 +169,7 @@ def train_factorisation(
         "part", splits.keyed_part(key, [1 - test_share, test_share], ["train", "test"], split_seed)
     )
     model, _ = models.fit_or_load(
-        models.als_estimator(user, item, rating, blocks=models.solve_blocks(spark), **params),
+        models.als_estimator(user, item, rating, blocks=models.solve_blocks(ratings.count()), **params),
         labelled.where(F.col("part") == "train"),
         model_path,
         models.ALSModel,
@@ -204,7 +204,7 @@ def factorisation_workflow(
             F.count(F.lit(1)).alias("kept_rows"), F.count_if(F.col("part") == "train").alias("train_rows")
         ).first()
         model, _ = models.fit_or_load(
-            models.als_estimator(user, item, rating, blocks=models.solve_blocks(spark), **params),
+            models.als_estimator(user, item, rating, blocks=models.solve_blocks(sizes["train_rows"]), **params),
             rows.where(F.col("part") == "train"),
             model_path,
             models.ALSModel,

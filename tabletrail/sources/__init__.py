@@ -1 +1 @@
-"""Readers and writers: declared table schemas, text, CSV and Parquet files, cell snapshots."""
+"""Readers and writers: declared table schemas, text, CSV and Parquet files, the cell table."""

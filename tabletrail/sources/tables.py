@@ -45,6 +45,11 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+# Tables of codes, dates and numbers. No field of theirs holds a line break, so large CSV
+# files of them are read in splits.
+ONE_LINE_ROWS = ("order_headers", "order_lines", "staff_links", "map_points")
+
+
 def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` under the input folder ``base``."""
     return f"{base.rstrip('/')}/{name}.{fmt}"
@@ -55,9 +60,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
     The table is ``<name>.parquet`` (a file or a folder of part files) or, when
     there is none, ``<name>.csv`` with a header row, read with the same declared
-    schema.
+    schema. Only tables with free text may have line breaks inside quoted fields.
     """
     parquet = table_path(base, name)
     if not path_exists(spark, parquet) and path_exists(spark, table_path(base, name, "csv")):
-        return read_csv(spark, table_path(base, name, "csv"), SCHEMAS[name], multiline=True)
+        return read_csv(spark, table_path(base, name, "csv"), SCHEMAS[name], multiline=name not in ONE_LINE_ROWS)
     return spark.read.schema(SCHEMAS[name]).parquet(parquet)

@@ -85,12 +85,26 @@ def test_unfinished_snapshot_is_ignored(spark, tmp_path):
     root = str(tmp_path / "t")
     table = CellTable(spark, root)
     table.create_if_absent(spark.createDataFrame([("r1", "cf", "d", 1, b"a", 0)], CELL_SCHEMA))
-    os.makedirs(os.path.join(root, "snapshot=00000001"))  # a folder a stopped write left behind
+    os.makedirs(os.path.join(table.root, "write=00000001", "bucket=0"))  # a folder a stopped write left behind
     assert [r.row_key for r in table.read().collect()] == ["r1"]
-    table.apply(lambda cur: cells.upsert_cells(cur, spark.createDataFrame([("r2", "cf", "d", 1, b"b", 1)], CELL_SCHEMA)))
+    table.merge(spark.createDataFrame([("r2", "cf", "d", 1, b"b", 1)], CELL_SCHEMA))
     assert sorted(r.row_key for r in table.read().collect()) == ["r1", "r2"]
 
 
+def test_a_small_load_rewrites_only_its_bucket(spark, tmp_path):
+    root = str(tmp_path / "t")
+    table = CellTable(spark, root, buckets=8)
+    table.create_if_absent(spark.createDataFrame([(f"r{i}", "cf", "d", 1, b"old", 0) for i in range(100)], CELL_SCHEMA))
+    before = set(table.read().inputFiles())
+    load = spark.createDataFrame([("r7", "cf", "d", 2, b"new", 1)], CELL_SCHEMA)
+    CellTable(spark, root).merge(load)  # a table keeps its number of buckets
+    after = set(table.read().inputFiles())
+    assert len(os.listdir(root)) == 1 and len(before - after) == len(after - before) == 1
+    values = {r.row_key: bytes(r.value) for r in table.read().collect()}
+    assert values == {f"r{i}": b"new" if i == 7 else b"old" for i in range(100)}
+    assert table.merge(load.limit(0)).count() == table.merge(load).count() == 100
+
+
 def test_text_export_is_snappy(spark, sf0001, tmp_path):
     out = str(tmp_path / "export")
     job = cell_plans.cell_text_export_job(spark, sf0001, out)
