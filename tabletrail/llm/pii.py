@@ -29,9 +29,17 @@ _HINT = r"[0-9@]|(?:Mr|Ms|Dr|Mrs|Herr|Frau|Señora?|Monsieur|Madame|Г-н|Г-ж
 # A character is replaced by one of its own class, which keeps script, case and sound.
 _CLASSES = (
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
-    "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
-    "àâäáéèêëíîïóôöúùûü", "ÀÂÄÁÉÈÊËÍÎÏÓÔÖÚÙÛÜ",
+    "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕЁИОУЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
+    "àâäáåæéèêëíîïóôöøúùûü", "ÀÂÄÁÅÆÉÈÊËÍÎÏÓÔÖØÚÙÛÜ", "çčćđłñńřšśžźż", "ÇČĆĐŁÑŃŘŠŚŽŹŻ",
+    "αεηιουωάέήίόύώ", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 )
+# Other letters of names are replaced by one of these.
+_SMALL, _CAPITAL = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+# What the 16 digits of a hash become when a counterpart is made longer.
+_ADDED = {r"\p{IsCyrillic}": "аеиоулмнрстдбквг", r"\p{IsGreek}": "αειουλμνρστδβκφγ", "": "aeioulmnrstdbkvg"}
+# Numbers keep their length, and addresses of networks their form, for this many attempts.
+_SAME_LENGTH = 8
 
 
 def _kind(entity: Column) -> Column:
@@ -48,13 +56,28 @@ def _plain(kind: Column, entity: Column) -> Column:
     return F.when(kind == "email", F.lower(entity)).when(kind == "ip", entity).otherwise(plain)
 
 
+def _added(kind: Column, plain: Column, attempt: Column, digest: Column) -> Column:
+    """What makes a counterpart longer, so that there is a free one however many are taken.
+
+    Names and mail addresses grow by a letter with every attempt, numbers by a digit once
+    ``_SAME_LENGTH`` attempts failed.
+    """
+    letters = F.lit(None).cast("string")
+    for script, sixteen in reversed(_ADDED.items()):
+        letters = F.when(plain.rlike(script), F.translate(digest, "0123456789abcdef", sixteen)).otherwise(letters)
+    wordy = kind.isin("name", "email")
+    added = F.when(wordy, letters).otherwise(F.translate(digest, "abcdef", "012345"))
+    return F.substr(added, F.lit(1), F.when(wordy, attempt).otherwise(F.greatest(attempt - _SAME_LENGTH + 1, F.lit(0))))
+
+
 def surrogate(kind: Column, entity: Column, plain: Column, attempt: Column, key: str) -> Column:
     """The counterpart of an entity; ``attempt`` picks another one after a collision.
 
     Every letter or digit moves within its class by an amount that the key, the plain entity
     and its place decide. Layout, a phone number's country code, a card's first digit and
     the last letter of a name, which often shows gender, stay. Addresses of networks get
-    four new bytes, and mail goes to the reserved domain ``example``.
+    four new bytes, or one of the many addresses reserved for examples if those are taken,
+    and mail goes to the reserved domain ``example``. Later attempts also add characters.
     """
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, plain, attempt.cast("string")), 512)
     byte = lambda i: F.conv(F.substr(digest, F.pmod(i, F.lit(64)) * 2 + 1, F.lit(2)), 16, 10).cast("int")
@@ -64,16 +87,22 @@ def surrogate(kind: Column, entity: Column, plain: Column, attempt: Column, key:
 
     def moved(char: Column, i: Column) -> Column:
         place = F.length(F.regexp_replace(F.substr(source, F.lit(1), i + 1), r"[^\p{L}\p{N}]", ""))
-        out = char
+        pick = lambda letters, at: F.substr(F.lit(letters), F.pmod(at + byte(place), F.lit(len(letters))) + 1, F.lit(1))
+        other = F.when(char == F.lower(char), pick(_SMALL, F.lit(0))).otherwise(pick(_CAPITAL, F.lit(0)))
+        out = F.when((kind == "name") & (char != " "), other).otherwise(char)
         for letters in _CLASSES:
             at = F.instr(F.lit(letters), char)
-            new = F.substr(F.lit(letters), F.pmod(at - 1 + byte(place), F.lit(len(letters))) + 1, F.lit(1))
-            out = F.when(at > 0, new).otherwise(out)
+            out = F.when(at > 0, pick(letters, at - 1)).otherwise(out)
         last = (kind == "name") & ((i == F.length(source) - 1) | (F.substr(source, i + 2, F.lit(1)) == " "))
         return F.when((i < held) | last, char).otherwise(out)
 
     text = F.array_join(F.transform(F.split(source, ""), moved), "")
+    added = _added(kind, plain, attempt, F.reverse(digest))  # its start already moves the first letters
+    end = F.when(kind == "name", F.length(text) - 1).otherwise(F.length(text))
+    text = F.concat(F.substr(text, F.lit(1), end), added, F.substr(text, end + 1))
     network = F.concat_ws(".", F.pmod(byte(F.lit(0)), F.lit(223)) + 1, *[byte(F.lit(i)) for i in (1, 2, 3)])
+    example = F.concat_ws(":", F.lit("2001:db8"), *[F.substring(digest, i, 4) for i in range(1, 25, 4)])
+    network = F.when(attempt < _SAME_LENGTH, network).otherwise(example)
     host = F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), F.lower(F.substring_index(entity, "@", -1))), 256), 1, 8)
     return F.when(kind == "ip", network).when(kind == "email", F.concat(text, F.lit("@mail-"), host, F.lit(".example"))).otherwise(text)
 
@@ -82,7 +111,8 @@ def _attempts(entities: DataFrame, key: str) -> DataFrame:
     """Distinct ``kind, plain`` with the first ``attempt`` whose counterpart nobody else has.
 
     A counterpart must neither belong to two entities nor be a real entity of the corpus.
-    The smallest entity keeps a contested one and the rest try again until all differ.
+    The smallest entity keeps a contested one and the rest try again until all differ. Each
+    attempt draws from more counterparts than the one before, so this ends.
     """
     known = stored(entities.select("kind", "plain").distinct().withColumn("attempt", F.lit(0)), "pii-entities")
     while True:
