@@ -36,6 +36,11 @@ _CLASSES = (
 # Other letters of names are replaced by one of these.
 _SMALL, _CAPITAL = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# Characters that a number may be written with or without.
+_LAYOUT = r"[^\p{L}\p{N}+]"
+# A phone number's country code and the zero before an area code.
+_DIALLED_FIRST = r"^(?:(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?0?"
+
 # What the 16 digits of a hash become when a counterpart is made longer.
 _ADDED = {r"\p{IsCyrillic}": "аеиоулмнрстдбквг", r"\p{IsGreek}": "αειουλμνρστδβκφγ", "": "aeioulmnrstdbkvg"}
 # Numbers keep their length, and addresses of networks their form, for this many attempts.
@@ -51,9 +56,9 @@ def _kind(entity: Column) -> Column:
 
 
 def _plain(kind: Column, entity: Column) -> Column:
-    """An entity without layout: its letters and digits, lower-case in addresses."""
-    plain = F.regexp_replace(entity, r"[^\p{L}\p{N}]", "")
-    return F.when(kind == "email", F.lower(entity)).when(kind == "ip", entity).otherwise(plain)
+    """What tells entities apart: numbers without layout, mail addresses in lower case."""
+    plain = F.regexp_replace(entity, _LAYOUT, "")
+    return F.when(kind == "email", F.lower(entity)).when(kind.isin("ip", "name"), entity).otherwise(plain)
 
 
 def _added(kind: Column, plain: Column, attempt: Column, digest: Column) -> Column:
@@ -70,24 +75,23 @@ def _added(kind: Column, plain: Column, attempt: Column, digest: Column) -> Colu
     return F.substr(added, F.lit(1), F.when(wordy, attempt).otherwise(F.greatest(attempt - _SAME_LENGTH + 1, F.lit(0))))
 
 
-def surrogate(kind: Column, entity: Column, plain: Column, attempt: Column, key: str) -> Column:
-    """The counterpart of an entity; ``attempt`` picks another one after a collision.
+def surrogate(kind: Column, plain: Column, attempt: Column, key: str) -> Column:
+    """The plain counterpart of a plain entity; ``attempt`` picks another one after a collision.
 
-    Every letter or digit moves within its class by an amount that the key, the plain entity
-    and its place decide. Layout, a phone number's country code, a card's first digit and
-    the last letter of a name, which often shows gender, stay. Addresses of networks get
+    Every letter or digit moves within its class by an amount that the key, the entity and
+    its place decide. A phone number's country code and leading zero, a card's first digit
+    and the last letter of a name, which often shows gender, stay. Addresses of networks get
     four new bytes, or one of the many addresses reserved for examples if those are taken,
     and mail goes to the reserved domain ``example``. Later attempts also add characters.
     """
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, plain, attempt.cast("string")), 512)
     byte = lambda i: F.conv(F.substr(digest, F.pmod(i, F.lit(64)) * 2 + 1, F.lit(2)), 16, 10).cast("int")
-    source = F.when(kind == "email", F.substring_index(entity, "@", 1)).otherwise(entity)
-    held = F.when(kind == "phone", F.length(F.regexp_extract(source, r"^\+\d{1,3}", 0))).when(
+    source = F.when(kind == "email", F.substring_index(plain, "@", 1)).otherwise(plain)
+    held = F.when(kind == "phone", F.length(F.regexp_extract(source, _DIALLED_FIRST, 0))).when(
         kind == "card", F.lit(1)).when(kind == "iban", F.lit(2)).otherwise(F.lit(0))
 
     def moved(char: Column, i: Column) -> Column:
-        place = F.length(F.regexp_replace(F.substr(source, F.lit(1), i + 1), r"[^\p{L}\p{N}]", ""))
-        pick = lambda letters, at: F.substr(F.lit(letters), F.pmod(at + byte(place), F.lit(len(letters))) + 1, F.lit(1))
+        pick = lambda letters, at: F.substr(F.lit(letters), F.pmod(at + byte(i), F.lit(len(letters))) + 1, F.lit(1))
         other = F.when(char == F.lower(char), pick(_SMALL, F.lit(0))).otherwise(pick(_CAPITAL, F.lit(0)))
         out = F.when((kind == "name") & (char != " "), other).otherwise(char)
         for letters in _CLASSES:
@@ -103,12 +107,24 @@ def surrogate(kind: Column, entity: Column, plain: Column, attempt: Column, key:
     network = F.concat_ws(".", F.pmod(byte(F.lit(0)), F.lit(223)) + 1, *[byte(F.lit(i)) for i in (1, 2, 3)])
     example = F.concat_ws(":", F.lit("2001:db8"), *[F.substring(digest, i, 4) for i in range(1, 25, 4)])
     network = F.when(attempt < _SAME_LENGTH, network).otherwise(example)
-    host = F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), F.lower(F.substring_index(entity, "@", -1))), 256), 1, 8)
+    host = F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), F.substring_index(plain, "@", -1)), 256), 1, 8)
     return F.when(kind == "ip", network).when(kind == "email", F.concat(text, F.lit("@mail-"), host, F.lit(".example"))).otherwise(text)
 
 
-def _attempts(entities: DataFrame, key: str) -> DataFrame:
-    """Distinct ``kind, plain`` with the first ``attempt`` whose counterpart nobody else has.
+def _laid_out(kind: Column, entity: Column, made: Column) -> Column:
+    """A plain counterpart with the separators and capitals of the entity as it is written."""
+    local = F.substring_index(entity, "@", 1)
+    new = lambda i: F.substr(made, i + 1, F.lit(1))
+    capitals = F.transform(F.split(local, ""), lambda c, i: F.when(c == F.lower(c), new(i)).otherwise(F.upper(new(i))))
+    mail = F.concat(F.array_join(capitals, ""), F.substr(made, F.length(local) + 1))
+    before = lambda i: F.length(F.regexp_replace(F.substr(entity, F.lit(1), i), _LAYOUT, ""))
+    digits = F.transform(F.split(entity, ""), lambda c, i: F.when(c.rlike(_LAYOUT), c).otherwise(new(before(i))))
+    number = F.concat(F.array_join(digits, ""), F.substr(made, before(F.length(entity)) + 1))
+    return F.when(kind == "email", mail).when(kind.isin("ip", "name"), made).otherwise(number)
+
+
+def _counterparts(entities: DataFrame, key: str) -> DataFrame:
+    """Distinct ``kind, plain`` with ``made``, the first counterpart that nobody else has.
 
     A counterpart must neither belong to two entities nor be a real entity of the corpus.
     The smallest entity keeps a contested one and the rest try again until all differ. Each
@@ -116,15 +132,14 @@ def _attempts(entities: DataFrame, key: str) -> DataFrame:
     """
     known = stored(entities.select("kind", "plain").distinct().withColumn("attempt", F.lit(0)), "pii-entities")
     while True:
-        made = surrogate(F.col("kind"), F.col("plain"), F.col("plain"), F.col("attempt"), key)
-        named = known.withColumn("made", made)
+        named = known.withColumn("made", surrogate(F.col("kind"), F.col("plain"), F.col("attempt"), key))
         owners = named.groupBy("kind", "made").agg(F.min("plain").alias("owner"))
         real = known.select("kind", F.col("plain").alias("made"), F.lit(True).alias("real"))
         checked = named.join(owners, ["kind", "made"]).join(real, ["kind", "made"], "left")
         taken = (F.col("plain") != F.col("owner")) | F.col("real").isNotNull()
-        checked = stored(checked.select("kind", "plain", "attempt", taken.alias("taken")), "pii-checked")
+        checked = stored(checked.select("kind", "plain", "attempt", "made", taken.alias("taken")), "pii-checked")
         if checked.where("taken").isEmpty():
-            return checked.drop("taken")
+            return checked.select("kind", "plain", "made")
         known = checked.select("kind", "plain", (F.col("attempt") + F.col("taken").cast("int")).alias("attempt"))
 
 
@@ -142,8 +157,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     marked = stored(rows.where(F.size("_found") > 0).withColumn("_row", F.monotonically_increasing_id()), "pii-marked")
     single = marked.select("_row", F.posexplode("_found").alias("at", "entity")).withColumn("kind", _kind(F.col("entity")))
     single = single.withColumn("plain", _plain(F.col("kind"), F.col("entity")))
-    given = single.join(_attempts(single, key), ["kind", "plain"])
-    made = surrogate(F.col("kind"), F.col("entity"), F.col("plain"), F.col("attempt"), key)
+    given = single.join(_counterparts(single, key), ["kind", "plain"])
+    made = _laid_out(F.col("kind"), F.col("entity"), F.col("made"))
     listed = given.withColumn("made", made).groupBy("_row").agg(
         F.sort_array(F.collect_list(F.struct("at", "made", "kind"))).alias("new")
     )

@@ -16,3 +16,18 @@ def test_short_and_foreign_names_find_a_free_counterpart(spark):
     got = [t.removeprefix("Dr ") for t in replaced(spark, [f"Dr {n}" for n in names])]
     assert len(set(got)) == len(names) and not set(got) & set(names)
     assert [g[-1] for g in got] == [n[-1] for n in names]
+
+
+def test_two_word_names_stay_apart(spark):
+    parts = ["Li", "Wu", "Xu", "Yu", "Hu", "Lu", "Ma", "Ng", "Bo", "Do", "Ho", "Ko"]
+    names = [f"{a} {b}" for a in parts for b in parts]
+    got = [t.removeprefix("Mr ") for t in replaced(spark, [f"Mr {n}" for n in names])]
+    assert len(set(got)) == len(names) and not set(got) & set(names)
+
+
+def test_layouts_of_one_entity_share_a_counterpart(spark):
+    got = replaced(spark, ["+1 (555) 123-4567", "+1-555-123-4567", "4000 1234 5678 9010", "4000123456789010",
+                           "Jo.Doe@corp.example.com", "jo.doe@corp.example.com"])
+    digits = ["".join(c for c in t if c.isdigit()) for t in got[:4]]
+    assert digits[0] == digits[1] != "15551234567" and digits[0][0] == "1" and digits[2] == digits[3] != "4000123456789010"
+    assert got[0][:4] + got[0][7:9] + got[0][12] == "+1 () -" and got[4] != got[5] == got[4].lower()
