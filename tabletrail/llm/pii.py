@@ -12,6 +12,33 @@ from pyspark.sql import functions as F
 
 from tabletrail.llm.common import stored
 
+# How phone numbers are grouped. Runs of digits need a leading zero or a country code, as any
+# other number could look like them.
+_PHONES = (
+    # With a country code: North America, France, Spain, Britain, Germany, others.
+    r"(?:\+1[\h.-]?|001[\h.-])(?:\(\d{3}\)|\d{3})[\h.-]?\d{3}[\h.-]?\d{4}",
+    r"(?:\+|00)33[\h.-]?(?:\(0\)\h?)?[1-9](?:[\h.-]?\d){8}",
+    r"(?:\+|00)34[\h.-]?(?:\(\d{2}\)|\d{2})(?:[\h.-]?\d){7}",
+    r"(?:\+|00)44[\h.-]?(?:\(0\)\h?)?(?:\(\d{2,4}\)|\d{2})(?:[\h.-]?\d){6,8}",
+    r"(?:\+|00)49[\h./-]?(?:\(0\)\h?)?(?:\(0?\d{2,4}\)|\d{2,4})(?:\h?[/-]\h?|[\h.])?\d(?:[\h.-]?\d){4,7}",
+    r"\+\d{1,3}(?=(?:[\h.()-]{0,2}\d){6})(?:[\h.-]?(?:\(\d{1,4}\)|\d{1,4})){3,5}",
+    # North America.
+    r"(?:\+\d{1,3}[\h.-]?)?(?:\(\d{2,4}\)[\h.-]?|\d{3}[.-])\d{3,4}[\h.-]?\d{4}",
+    r"\d{3}\h\d{3}[\h.-]\d{4}",
+    # France; the separators are alike, unlike those of a date and a time.
+    r"0[1-9](?:(?:\h\d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4})",
+    # Spain, but no round millions.
+    r"[6-9]\d{2}(?!\h000\h000)(?:(?:\h\d{2}){3}|(?:\.\d{2}){3}|(?:-\d{2}){3}|(?:\h\d{3}){2}|(?:-\d{3}){2})",
+    r"(?:\([89]\d\)|[89]\d)\h\d{3}\h\d{2}\h\d{2}",
+    # British mobiles.
+    r"07\d{3}\h\d{3}\h?\d{3}",
+    # Germany and Britain, but no postal code before a phone number.
+    r"(?!\d{5}\h(?:0|\d{3}[\h.-]\d{3}[\h.-]\d{4}))"
+    r"(?:\(0[1-9]\d{1,3}\)\h?|0[1-9]\d{1,3}(?:\h?[/-]\h?|\h))\d(?:[\h-]?\d){4,7}",
+    # Without groups; book numbers can look the same.
+    r"(?<!ISBN(?:-10)?:?\h?)0[1-9]\d{8,9}|01[5-7]\d{9}",
+)
+
 # Kinds in the order in which they are tried at a position, and how each looks.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -19,7 +46,7 @@ PATTERNS = {
     "card": r"(?<![\d-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)",
+    "phone": rf"(?<![\d+])(?:{'|'.join(_PHONES)})(?!\d)",
     "name": r"(?<=\b(?:Mr|Ms|Dr|Mrs|Herr|Frau|Señor|Señora|Monsieur|Madame|Г-н|Г-жа)\.? )\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())

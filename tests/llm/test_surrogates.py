@@ -31,3 +31,27 @@ def test_layouts_of_one_entity_share_a_counterpart(spark):
     digits = ["".join(c for c in t if c.isdigit()) for t in got[:4]]
     assert digits[0] == digits[1] != "15551234567" and digits[0][0] == "1" and digits[2] == digits[3] != "4000123456789010"
     assert got[0][:4] + got[0][7:9] + got[0][12] == "+1 () -" and got[4] != got[5] == got[4].lower()
+
+
+PHONES = [
+    "555 123 4567", "(555) 123-4567", "555-123-4567", "+1 555 123 4567", "+1 (555) 123-4567", "+15551234567",
+    "06 12 34 56 78", "06.12.34.56.78", "0612345678", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "0033 6 12 34 56 78",
+    "030 1234567", "030/1234567", "(030) 123 45 67", "0151 23456789", "+49 30 1234567", "+49 (0)30 1234567", "+49 151 23456789",
+    "612 34 56 78", "612 345 678", "91 123 45 67", "+34 612 34 56 78", "+34 612 345 678", "+34 91 123 45 67",
+    "020 7946 0958", "07911 123456", "+44 20 7946 0958", "+44 (0)20 7946 0958", "06 12 34 56 78",
+]
+OTHER_NUMBERS = ["01.02.2024 12:30", "2024-05-12 10:30:00", "800 000 000", "1 234 567", "3.14159265", "ISBN 0306406152", "1999-2004", "123456789"]
+
+
+def test_phone_numbers_of_every_grouping_are_replaced_whole(spark):
+    got = replaced(spark, [f"a {n} 12 b" for n in PHONES] + [f"a {n} b" for n in OTHER_NUMBERS])
+    shape = lambda t: "".join("9" if c.isdigit() else c for c in t)
+    for number, text in zip(PHONES, got):
+        assert shape(text) == shape(f"a {number} 12 b") and text.endswith(" 12 b") and number not in text, (number, text)
+    assert got[len(PHONES):] == [f"a {n} b" for n in OTHER_NUMBERS]
+
+
+def test_postal_codes_do_not_hide_phone_numbers(spark):
+    got = replaced(spark, ["MA 02139 617-555-1234", "06000 04 93 12 34 56"])
+    assert got[0].startswith("MA 02139 ") and "1234" not in got[0]
+    assert got[1].startswith("06000 0") and "12 34 56" not in got[1]
