@@ -20,9 +20,22 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told and set ``lang`` to the one found."""
-    found = language.identify_languages(docs, language.fit_dictionaries(docs))
-    return found.where("language.accepted").withColumn("lang", F.col("language.lang")).select(docs.columns)
+    """Drop documents whose language can't be told and set ``lang`` to the one found.
+
+    Each half of the documents is judged with dictionaries fitted on the other, as a text
+    always compresses well after itself. Where the other half has no text with a document's
+    label, the label stays.
+    """
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+
+    def judged(part: int) -> DataFrame:
+        dictionaries = language.fit_dictionaries(docs.where(half != part))
+        found = language.identify_languages(docs.where(half == part), dictionaries)
+        alone = F.col("lang").isNotNull() & ~F.col("lang").isin(*dictionaries) & F.col("text").rlike(r"\p{L}")
+        lang = F.when(alone, F.col("lang")).otherwise(F.col("language.lang"))
+        return found.where(F.col("language.accepted") | alone).withColumn("lang", lang).select(docs.columns)
+
+    return judged(0).unionByName(judged(1))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
