@@ -45,9 +45,9 @@ SCHEMAS: dict[str, str] = {
 }
 
 
-# Tables of codes, dates and numbers. No field of theirs holds a line break, so large CSV
+# Tables of codes and numbers. No field of theirs holds a line break, so large CSV
 # files of them are read in splits.
-ONE_LINE_ROWS = ("order_headers", "order_lines", "staff_links", "map_points")
+ONE_LINE_ROWS = ("order_lines", "staff_links", "map_points")
 
 
 def table_path(base: str, name: str, fmt: str = "parquet") -> str:
@@ -55,14 +55,17 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base: str, name: str, multiline: bool | None = None) -> DataFrame:
     """Read one input table from ``base`` with its declared schema.
 
     The table is ``<name>.parquet`` (a file or a folder of part files) or, when
     there is none, ``<name>.csv`` with a header row, read with the same declared
-    schema. Only tables with free text may have line breaks inside quoted fields.
+    schema. ``multiline`` says whether quoted CSV fields may have line breaks; by default
+    they may in all tables with free text. Pass ``False`` to read a large file without any
+    in splits.
     """
     parquet = table_path(base, name)
     if not path_exists(spark, parquet) and path_exists(spark, table_path(base, name, "csv")):
-        return read_csv(spark, table_path(base, name, "csv"), SCHEMAS[name], multiline=name not in ONE_LINE_ROWS)
+        multiline = name not in ONE_LINE_ROWS if multiline is None else multiline
+        return read_csv(spark, table_path(base, name, "csv"), SCHEMAS[name], multiline=multiline)
     return spark.read.schema(SCHEMAS[name]).parquet(parquet)

@@ -108,6 +108,16 @@ def test_jobs_read_csv_tables(spark, sf0001, tmp_path):
     assert sorted(from_csv, key=repr) == sorted(from_parquet, key=repr)
 
 
+def test_csv_orders_keep_line_breaks_in_city_names(spark, tmp_path):
+    from tabletrail.sources.tables import SCHEMAS, read_table
+
+    # A made-up order whose city has a line break.
+    rows = [(1, "A", 2, "1996-07-04", "Rio\nde Janeiro", "Brazil", 1.5, None), (2, "B", 2, "1996-07-05", "Lyon", "France", 2.5, None)]
+    files.write_csv(spark.createDataFrame(rows, SCHEMAS["order_headers"]), str(tmp_path / "order_headers.csv"))
+    assert sorted(tuple(r) for r in read_table(spark, str(tmp_path), "order_headers").collect()) == rows
+    assert read_table(spark, str(tmp_path), "order_headers", multiline=False).count() == 3
+
+
 def test_every_command_line_job_runs(spark, sf0001, tmp_path, capsys):
     from tabletrail.__main__ import INPUT_JOBS, OUTPUT_JOBS, main
 
