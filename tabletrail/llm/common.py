@@ -75,17 +75,19 @@ def mixed(x: np.ndarray) -> np.ndarray:
         return x ^ (x >> np.uint64(33))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, lower: bool, in_word: np.ndarray = _IN_WORD
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the index of each row's first word (one more at the end).
 
-    A word is a longest run of characters other than space and the controls 9 to 13.
-    The hash is the sum of byte value times base**position, taken over all words at once.
+    A word is a longest run of characters other than space and the controls 9 to 13, or of
+    the bytes that ``in_word`` marks. The hash is the sum of byte value times base**position, taken over all words at once.
     """
     low, high = int(offsets[0]), int(offsets[-1])
     part, bounds = data[low:high], offsets - low
     if not len(part):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = _IN_WORD[part]
+    inside = in_word[part]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     at = bounds[:-1][bounds[:-1] < len(part)]

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletrail.llm import chat, language, mixing, near_dedup, packing, pii, quality, secret_scan, vectors, warc
+from tabletrail.llm import (
+    chat, language, manifest, mixing, near_dedup, packing, pii, quality, search, secret_scan, token_counts, vectors, warc,
+)
 from tabletrail.llm.common import read_input
 from tabletrail.session import new_work_dir
 
@@ -139,3 +141,29 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         }
 
     return warc.read_archives(spark, folder, summary).drop("file", "offset")
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that best match the words of every benchmark item."""
+    return search.rank_documents(read_input(spark, sf_dir, "documents"), read_input(spark, sf_dir, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Leaf, proof and root of every document in a hash tree per source, and whether damage shows.
+
+    The documents whose id has an even checksum are checked as a copy that lost its line
+    breaks; the others as they are.
+    """
+    docs = read_input(spark, sf_dir, "documents")
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaf = lambda text: manifest.leaf_hash([*map(F.col, ("doc_id", "source", "lang", "n_chars")), text])
+    leaves = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), leaf(damaged).alias("found"))
+    return manifest.build_manifest(leaves, "doc_id", "source", "leaf", "found")
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 512 tokens."""
+    counts = token_counts.count_tokens(
+        read_input(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    )
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)

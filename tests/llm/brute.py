@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -144,3 +146,64 @@ def targets(sizes: dict, weights: tuple = (5, 2, 1), most: float = 3) -> dict:
         if not over:
             return capped | share
         capped |= over
+
+
+_TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+_LOWER = {c: c + 32 for c in range(65, 91)}
+
+
+def ranked(docs: list[tuple], items: list[tuple], k: int = 10) -> list[tuple]:
+    """Item, rank, document and score of the ``k`` best documents for every item."""
+    held = [(d, Counter(_TERM.findall((t or "").translate(_LOWER)))) for d, t in docs]
+    held = [(d, terms) for d, terms in held if terms]
+    n_docs, n_terms = len(held), sum(terms.total() for _, terms in held)
+    df = Counter(t for _, terms in held for t in terms)
+    out = []
+    for item, text in items:
+        asked = set(_TERM.findall((text or "").translate(_LOWER)))
+        weight = {t: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df[t] + 1))) for t in asked}
+        scores = []
+        for d, terms in held:
+            m = 10 + 90 * terms.total() * n_docs // n_terms
+            score = sum(weight[t] * (10**9 * terms[t] // (1000 * terms[t] + 8 * m)) for t in asked & terms.keys())
+            if score:
+                scores.append((-score, d is not None, d))
+        out += [(item, i + 1, d, -s) for i, (s, _, d) in enumerate(sorted(scores)[:k])]
+    return out
+
+
+def _sha(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf(row: tuple) -> str:
+    return _sha(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in row))
+
+
+def manifest(rows: list[tuple]) -> list[tuple]:
+    """Results for rows of id, group, leaf and candidate: what ``build_manifest`` returns."""
+
+    def levels(nodes: list[str]) -> list[list[str]]:
+        out = [nodes]
+        while len(out[-1]) > 1:
+            out.append([_sha(*out[-1][i : i + 3]) for i in range(0, len(out[-1]), 3)])
+        return out
+
+    groups = defaultdict(list)
+    for i, group, node, candidate in rows:
+        groups[group].append((i is not None, i, node, candidate))
+    names = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    trees = {g: levels([r[2] for r in sorted(groups[g])]) for g in names}
+    top = levels([trees[g][-1][0] for g in names])
+    out = []
+    for k, g in enumerate(names):
+        for at, (_, i, node, folded) in enumerate(sorted(groups[g])):
+            siblings = []
+            for tree, j in ((trees[g], at), (top, k)):
+                for tier in tree[:-1]:
+                    first = j // 3 * 3
+                    left, right = tier[first:j], tier[j + 1 : first + 3]
+                    siblings += left + right
+                    folded, j = _sha(*left, folded, *right), j // 3
+            out.append((i, node, trees[g][-1][0], top[-1][0], _sha(*siblings), folded, folded == top[-1][0]))
+    return out
