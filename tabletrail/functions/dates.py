@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 _SLASH_SHORT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 _SLASH_LONG = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})\z"
+_ORDER_DATE = r"^(?:[0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{4}|[0-9]{2})|[0-9]{4}-[0-9]{2}-[0-9]{2})\z"
 
 
 def to_date(c: Column | str, fmt: str | None = None) -> Column:
@@ -24,27 +25,10 @@ def parse_order_date(c: Column | str, pivot: int = 50) -> Column:
     ``13/1/01``), gives null instead of failing the job.
     """
     t = F.trim(F.col(c) if isinstance(c, str) else c)
-
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(t, pattern, idx).cast("int")
-
-    short_year = part(_SLASH_SHORT, 3)
-    year = (
-        F.when(t.rlike(_SLASH_SHORT), F.when(short_year < pivot, 2000 + short_year).otherwise(1900 + short_year))
-        .when(t.rlike(_SLASH_LONG), part(_SLASH_LONG, 3))
-        .when(t.rlike(_ISO), part(_ISO, 1))
-    )
-    month = (
-        F.when(t.rlike(_SLASH_SHORT), part(_SLASH_SHORT, 1))
-        .when(t.rlike(_SLASH_LONG), part(_SLASH_LONG, 1))
-        .when(t.rlike(_ISO), part(_ISO, 2))
-    )
-    day = (
-        F.when(t.rlike(_SLASH_SHORT), part(_SLASH_SHORT, 2))
-        .when(t.rlike(_SLASH_LONG), part(_SLASH_LONG, 2))
-        .when(t.rlike(_ISO), part(_ISO, 3))
-    )
-    return F.try_to_date(F.concat_ws("-", year, month, day), "y-M-d")
+    year_first = F.regexp_replace(t, _SLASH, "$3-$1-$2")
+    short_year = F.when(F.substring(year_first, 3, 1) == "-", F.substring(year_first, 1, 2).try_cast("int"))
+    century = F.when(short_year < pivot, "20").when(short_year >= pivot, "19").otherwise("")
+    return F.when(t.rlike(_ORDER_DATE), F.try_to_date(F.concat(century, year_first), "y-M-d"))
 
 
 def parse_slash_date(c: Column | str, century_start: int = 1950) -> Column:

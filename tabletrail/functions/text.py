@@ -61,16 +61,16 @@ def is_int32(token: Column) -> Column:
     return F.coalesce(token.rlike(INT_TOKEN) & token.try_cast("int").isNotNull(), F.lit(False))
 
 
-def plain_decimal_or_null(c: Column | str, decimal_type: str) -> Column:
-    """Trimmed text as an exact decimal if it is digits with an optional fraction."""
+def plain_decimal_or_null(c: Column | str) -> Column:
+    """Trimmed text if it is digits with an optional fraction, of any length."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(decimal_type))
+    return F.when(t.rlike(PLAIN_DECIMAL), t)
 
 
-def digits_or_null(c: Column | str, decimal_type: str) -> Column:
-    """Trimmed text as an exact whole number if it is digits only."""
+def digits_or_null(c: Column | str) -> Column:
+    """Trimmed text if it is digits only, of any length."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DIGITS), t.try_cast(decimal_type))
+    return F.when(t.rlike(DIGITS), t)
 
 
 def normalized_label(c: Column | str) -> Column:

@@ -1,9 +1,10 @@
 """Order reporting: validated order lines, net prices, order totals and sales reports.
 
-Money is exact: price, quantity and discount text become decimals, products and
-sums stay decimal, and only finished figures turn into doubles. Sums therefore do
-not depend on how rows are partitioned. Reports aggregate lines to one row per
-order before joining to headers, so the join carries one row per order.
+Money is exact: price, quantity and discount are read as text and multiplied digit by
+digit, and sums turn into doubles only when they are finished (see
+:mod:`tabletrail.functions.money`). They do not depend on how rows are partitioned. Reports
+aggregate lines to one row per order before joining to headers, so the join carries one row
+per order.
 """
 
 from __future__ import annotations
@@ -12,64 +13,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrail.functions.dates import parse_order_date
+from tabletrail.functions.money import as_double, line_amount, line_value, sum_amounts
 from tabletrail.functions.text import digits_or_null, normalized_label, plain_decimal_or_null
 
-# Wide enough for 14-digit prices and 12-digit quantities; a total still holds 31 whole digits.
-PRICE_TYPE = "decimal(20,6)"
-QTY_TYPE = "decimal(12,0)"
-DISCOUNT_TYPE = "decimal(8,6)"
-
 
 def typed_lines(lines: DataFrame) -> DataFrame:
-    """Order lines with ``price``, ``quantity`` and ``discount_rate`` as exact decimals.
+    """Order lines with ``price``, ``quantity`` and ``discount_rate`` as trimmed number text.
 
-    Trimmed ``unit_price`` and ``discount`` must be plain decimals and ``qty`` digits
-    only; any other text (``$18.40``, ``18,40``, ``1.5``, ``5%``, blanks) is null.
+    ``unit_price`` and ``discount`` must be plain decimals and ``qty`` digits only; any
+    other text (``$18.40``, ``18,40``, ``1.5``, ``5%``, blanks) is null.
     """
     return lines.select(
         "order_id",
         "product_id",
-        plain_decimal_or_null("unit_price", PRICE_TYPE).alias("price"),
-        digits_or_null("qty", QTY_TYPE).alias("quantity"),
-        plain_decimal_or_null("discount", DISCOUNT_TYPE).alias("discount_rate"),
+        plain_decimal_or_null("unit_price").alias("price"),
+        digits_or_null("qty").alias("quantity"),
+        plain_decimal_or_null("discount").alias("discount_rate"),
     )
 
 
-def net_price(price: Column, quantity: Column, discount_rate: Column) -> Column:
-    """``price * quantity * (1 - discount)``, exact; null if any factor is null."""
-    return price * quantity * (F.lit(1).cast("decimal(1,0)") - discount_rate)
+def net_amount() -> Column:
+    """``price * quantity * (1 - discount)`` of a typed line; null parts if any factor is null."""
+    return line_amount(F.col("price"), F.col("quantity"), F.col("discount_rate"))
 
 
-def discount_amount(price: Column, quantity: Column, discount_rate: Column) -> Column:
-    """``price * quantity * discount``: the money given away, exact."""
-    return price * quantity * discount_rate
+def discount_amount() -> Column:
+    """``price * quantity * discount`` of a typed line: the money given away."""
+    return line_amount(F.col("price"), F.col("quantity"), F.col("discount_rate"), rest=False)
 
 
 def line_net_price(lines: DataFrame) -> DataFrame:
     """One row per order line (repeats kept): ``order_id, product_id, order_price``."""
-    t = typed_lines(lines)
-    return t.select(
-        "order_id",
-        "product_id",
-        net_price(F.col("price"), F.col("quantity"), F.col("discount_rate")).cast("double").alias("order_price"),
-    )
+    price = line_value(F.col("price"), F.col("quantity"), F.col("discount_rate"))
+    return typed_lines(lines).select("order_id", "product_id", price.alias("order_price"))
 
 
 def order_totals_exact(lines: DataFrame) -> DataFrame:
-    """``order_id, total`` with ``total`` the exact decimal sum of non-null net prices.
+    """``order_id, total`` with ``total`` the sum of non-null net prices as an amount.
 
-    One row per distinct ``order_id`` of the lines; null when no line has a net price.
+    One row per distinct ``order_id`` of the lines; null parts when no line has a net price.
     Partial aggregation runs before the shuffle, so repeated lines cost nothing extra.
     """
-    t = typed_lines(lines)
-    return t.groupBy("order_id").agg(
-        F.sum(net_price(F.col("price"), F.col("quantity"), F.col("discount_rate"))).alias("total")
-    )
+    return typed_lines(lines).groupBy("order_id").agg(sum_amounts(net_amount()).alias("total"))
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
     """Total net price per order id found in the lines, as a double."""
-    return order_totals_exact(lines).select("order_id", F.col("total").cast("double").alias("total"))
+    return order_totals_exact(lines).select("order_id", as_double("total").alias("total"))
 
 
 def orders_with_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -87,13 +77,8 @@ def with_order_period(orders: DataFrame, date_col: str = "order_date") -> DataFr
     return orders.withColumns({"order_year": F.year(d), "order_month": F.month(d)})
 
 
-def _exact_sum_as_double(c: str) -> Column:
-    return F.sum(c).cast("double")
-
-
-def _exact_mean_as_double(c: str) -> Column:
-    # Mean of the exact sum: the same double whichever engine or partitioning.
-    return F.sum(c).cast("double") / F.count(c)
+def _mean(c: str) -> Column:
+    return as_double(sum_amounts(c)) / F.count(as_double(c))
 
 
 def sales_by_month(orders_totals: DataFrame) -> DataFrame:
@@ -101,7 +86,7 @@ def sales_by_month(orders_totals: DataFrame) -> DataFrame:
     return (
         with_order_period(orders_totals)
         .groupBy("order_year", "order_month")
-        .agg(_exact_sum_as_double("total").alias("total_sales"))
+        .agg(as_double(sum_amounts("total")).alias("total_sales"))
     )
 
 
@@ -110,7 +95,7 @@ def sales_by_customer_year(orders_totals: DataFrame) -> DataFrame:
     return (
         with_order_period(orders_totals)
         .groupBy("customer_code", "order_year")
-        .agg(_exact_sum_as_double("total").alias("total_sales"))
+        .agg(as_double(sum_amounts("total")).alias("total_sales"))
     )
 
 
@@ -119,7 +104,7 @@ def mean_order_by_customer_year(orders_totals: DataFrame) -> DataFrame:
     return (
         with_order_period(orders_totals)
         .groupBy("customer_code", "order_year")
-        .agg(_exact_mean_as_double("total").alias("avg_total"))
+        .agg(_mean("total").alias("avg_total"))
     )
 
 
@@ -127,20 +112,19 @@ def mean_order_by_customer(orders_totals: DataFrame, name: str = "avg_total") ->
     """Mean order total per ``customer_code``, highest first, nulls last."""
     return (
         orders_totals.groupBy("customer_code")
-        .agg(_exact_mean_as_double("total").alias(name))
+        .agg(_mean("total").alias(name))
         .orderBy(F.col(name).desc_nulls_last(), F.col("customer_code").asc_nulls_last())
     )
 
 
-def _per_country(headers: DataFrame, lines: DataFrame, amount, name: str) -> DataFrame:
-    t = typed_lines(lines)
-    per_order = t.groupBy("order_id").agg(F.sum(amount(F.col("price"), F.col("quantity"), F.col("discount_rate"))).alias("amount"))
+def _per_country(headers: DataFrame, lines: DataFrame, amount: Column, name: str) -> DataFrame:
+    per_order = typed_lines(lines).groupBy("order_id").agg(sum_amounts(amount).alias("amount"))
     joined = headers.select("order_id", normalized_label("ship_country").alias("ship_country")).join(
         per_order, "order_id", "inner"
     )
     return (
         joined.groupBy("ship_country")
-        .agg(_exact_sum_as_double("amount").alias(name))
+        .agg(as_double(sum_amounts("amount")).alias(name))
         .orderBy(F.col(name).desc_nulls_last(), F.col("ship_country").asc_nulls_last())
     )
 
@@ -152,13 +136,13 @@ def sales_by_country(headers: DataFrame, lines: DataFrame) -> DataFrame:
     revenue (see :func:`revenue_by_country`). Lines are summed per order before the
     join; lines with a null factor are skipped and a country with none left gets null.
     """
-    return _per_country(headers, lines, discount_amount, "product_sales")
+    return _per_country(headers, lines, discount_amount(), "product_sales")
 
 
 def revenue_by_country(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Net revenue, ``price * quantity * (1 - discount)``, per normalized ship
     country, largest first; the same rules as :func:`sales_by_country`."""
-    return _per_country(headers, lines, net_price, "net_revenue")
+    return _per_country(headers, lines, net_amount(), "net_revenue")
 
 
 def top_by_count(df: DataFrame, key: Column, name: str, k: int, count_name: str = "order_count") -> DataFrame:
@@ -178,13 +162,13 @@ def quarantine_flags(lines: DataFrame) -> DataFrame:
     """Order lines with ``bad_field``: the first of unit_price, qty, discount that
     cannot be read, or null when all three can.
 
-    A field is readable when it becomes a typed value (see :func:`typed_lines`),
+    The form of the text decides alone, whatever its length (see :func:`typed_lines`),
     so the lines without a bad field are exactly those with a net price.
     """
     typed = {
-        "unit_price": plain_decimal_or_null("unit_price", PRICE_TYPE),
-        "qty": digits_or_null("qty", QTY_TYPE),
-        "discount": plain_decimal_or_null("discount", DISCOUNT_TYPE),
+        "unit_price": plain_decimal_or_null("unit_price"),
+        "qty": digits_or_null("qty"),
+        "discount": plain_decimal_or_null("discount"),
     }
     bad = (
         F.when(typed["unit_price"].isNull(), F.lit("unit_price"))
@@ -214,7 +198,7 @@ def orders_missing_total(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders that have lines but no line with a readable net price."""
     return (
         orders_with_totals(headers, lines)
-        .where(F.col("total").isNull())
+        .where(as_double("total").isNull())
         .select("order_id", "customer_code")
     )
 

@@ -1,7 +1,7 @@
 """Order reporting jobs and queries over ``order_headers`` and ``order_lines``.
 
 Inputs arrive as text: prices, quantities and discounts are validated and turned
-into exact decimals (see :mod:`tabletrail.operators.sales`), order dates are parsed
+into exact amounts (see :mod:`tabletrail.operators.sales`), order dates are parsed
 from several hand-typed forms, and ship countries are normalized for grouping.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions
 from pyspark.sql import types as T
 
 from tabletrail.functions.dates import parse_order_date
+from tabletrail.functions.money import as_double, sum_amounts
 from tabletrail.functions.text import normalized_label
 from tabletrail.operators import sales, stats
 from tabletrail.plans.results import JobResult
@@ -22,6 +23,7 @@ from tabletrail.sources.tables import SCHEMAS, read_table
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ---------
 
+# Decimals wide enough for ordinary lines; the jobs also take longer numbers.
 TYPED_ORDER_LINES_SQL = r"""
 typed_lines AS (
   SELECT order_id, product_id,
@@ -192,19 +194,17 @@ ORDER BY order_count DESC, ship_country ASC NULLS LAST
 LIMIT 5
 """
 
-# Spark SQL of the discount report, run over the inputs registered as views.
-DISCOUNT_BY_COUNTRY_SPARK_SQL = r"""
-WITH typed_lines AS (
-  SELECT order_id,
-    CASE WHEN trim(unit_price) RLIKE '^[0-9]+(\\.[0-9]+)?$' THEN try_cast(trim(unit_price) AS DECIMAL(20,6)) END AS price,
-    CASE WHEN trim(qty) RLIKE '^[0-9]+$' THEN try_cast(trim(qty) AS DECIMAL(12,0)) END AS quantity,
-    CASE WHEN trim(discount) RLIKE '^[0-9]+(\\.[0-9]+)?$' THEN try_cast(trim(discount) AS DECIMAL(8,6)) END AS discount_rate
-  FROM order_lines),
-per_order AS (
-  SELECT order_id, SUM(price * quantity * discount_rate) AS given FROM typed_lines GROUP BY order_id)
-SELECT lower(trim(h.ship_country)) AS ship_country, CAST(SUM(p.given) AS DOUBLE) AS product_sales
-FROM per_order p JOIN order_headers h ON p.order_id = h.order_id
-GROUP BY lower(trim(h.ship_country))
+# Spark SQL of the discount report, run over headers and the discount of each line as views.
+DISCOUNT_BY_COUNTRY_SPARK_SQL = """
+WITH per_order AS (
+  SELECT order_id, sum(given.exact) AS exact, sum(given.beyond) AS beyond FROM order_lines GROUP BY order_id),
+per_country AS (
+  SELECT lower(trim(h.ship_country)) AS ship_country, sum(p.exact) AS exact, sum(p.beyond) AS beyond
+  FROM per_order p JOIN order_headers h ON p.order_id = h.order_id
+  GROUP BY lower(trim(h.ship_country)))
+SELECT ship_country,
+       CASE WHEN beyond IS NULL THEN CAST(exact AS DOUBLE) ELSE coalesce(CAST(exact AS DOUBLE), 0) + beyond END AS product_sales
+FROM per_country
 ORDER BY product_sales DESC NULLS LAST, ship_country ASC NULLS LAST
 """
 
@@ -237,7 +237,7 @@ def order_sales_report_job(spark: SparkSession, input_dir: str, output_dir: str)
     run = runs.new_run_folder(output_dir)
     totals_path = write_parquet(
         sales.orders_with_totals(headers, flagged.drop("bad_field")).select(
-            "order_id", "customer_code", "order_date", "ship_country", "total"
+            "order_id", "customer_code", "order_date", "ship_country", "total", as_double("total").alias("order_total")
         ),
         f"{run}/order_totals",
     )
@@ -245,7 +245,7 @@ def order_sales_report_job(spark: SparkSession, input_dir: str, output_dir: str)
 
     table_path = write_parquet(
         totals.groupBy("customer_code").agg(
-            (F.sum("total").cast("double") / F.count("total")).alias("avg_order_total")
+            (as_double(sum_amounts("total")) / F.count("order_total")).alias("avg_order_total")
         ),
         f"{run}/mean_order_by_customer",
     )
@@ -283,12 +283,13 @@ def discount_report_job(spark: SparkSession, input_dir: str) -> JobResult:
     """Discount given away per ship country, written in SQL over named views.
 
     Both inputs are read with declared schemas, counted (a count reads no
-    columns) and registered as ``order_headers`` and ``order_lines`` for the SQL.
+    columns) and registered for the SQL, the lines with the discount of each.
     """
     headers = read_table(spark, input_dir, "order_headers")
     lines = read_table(spark, input_dir, "order_lines")
     counts = {"order_headers": headers.count(), "order_lines": lines.count()}
-    table = run_sql(spark, DISCOUNT_BY_COUNTRY_SPARK_SQL, order_headers=headers, order_lines=lines)
+    discounts = sales.typed_lines(lines).select("order_id", sales.discount_amount().alias("given"))
+    table = run_sql(spark, DISCOUNT_BY_COUNTRY_SPARK_SQL, order_headers=headers, order_lines=discounts)
     return JobResult(table=table, metrics=counts)
 
 
@@ -352,7 +353,7 @@ def orders_with_totals(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, "order_headers"), read_table(spark, base, "order_lines")
     )
     return joined.select(
-        "order_id", "customer_code", "order_date", "ship_country", F.col("total").cast("double").alias("total")
+        "order_id", "customer_code", "order_date", "ship_country", as_double("total").alias("total")
     )
 
 
@@ -502,7 +503,7 @@ def orders_per_employee(spark: SparkSession, base: str) -> DataFrame:
     headers = read_table(spark, base, "order_headers")
     totals = sales.order_totals_exact(read_table(spark, base, "order_lines"))
     per_employee = headers.select("order_id", "employee_id").join(totals, "order_id", "left").groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("order_count"), F.sum("total").cast("double").alias("total_sales")
+        F.count(F.lit(1)).alias("order_count"), as_double(sum_amounts("total")).alias("total_sales")
     )
     staff = read_table(spark, base, "staff").select("employee_id", "first_name", "last_name")
     return per_employee.join(staff, "employee_id", "left").select(
@@ -529,8 +530,8 @@ def sales_by_product(spark: SparkSession, base: str) -> DataFrame:
     t = sales.typed_lines(read_table(spark, base, "order_lines"))
     return t.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum(sales.net_price(F.col("price"), F.col("quantity"), F.col("discount_rate"))).cast("double").alias("net_sales"),
+        F.sum(F.col("quantity").try_cast("decimal(28,0)")).try_cast("bigint").alias("units"),
+        as_double(sum_amounts(sales.net_amount())).alias("net_sales"),
     )
 
 

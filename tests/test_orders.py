@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,7 +100,7 @@ def test_sums_are_exact(spark):
         "order_id bigint, product_id bigint, unit_price string, qty string, discount string",
     )
     typed = sales.order_totals_exact(lines).collect()[0]
-    assert typed.total == Decimal("3.00000000")
+    assert typed.total.exact == Decimal(3) and typed.total.beyond is None
 
 
 def test_export_refuses_existing_folder(spark, sf0001, tmp_path):
@@ -157,13 +157,13 @@ def test_play_parse_job_counts_rejects(spark, sf0001):
 
 def test_quarantine_complements_net_price(spark):
     lines = spark.createDataFrame(
-        [(1, 1, "10", "3", "0.1"), (1, 2, "123456789012345678", "1", "0"),  # digits, but too large for a price
+        [(1, 1, "10", "3", "0.1"), (1, 2, "123456789012345678", "1", "0"),
          (2, 3, "5.5", "99999999999", "0"), (2, 4, "1", "2", None), (3, 5, "2", "2", "0.25")],
         "order_id bigint, product_id bigint, unit_price string, qty string, discount string",
     )
     priced = {r.product_id for r in sales.line_net_price(lines).collect() if r.order_price is not None}
     flagged = {r.product_id: r.bad_field for r in sales.quarantine_flags(lines).collect() if r.bad_field}
-    assert priced == {1, 3, 5} and flagged == {2: "unit_price", 4: "discount"}
+    assert priced == {1, 2, 3, 5} and flagged == {4: "discount"}
     assert priced.isdisjoint(flagged) and priced | set(flagged) == {1, 2, 3, 4, 5}
 
 
@@ -215,3 +215,26 @@ def test_long_and_fine_amounts_count(spark):
     )
     got = {r.order_id: r.total for r in sales.order_totals(lines).collect()}
     assert got == pytest.approx({1: 1.23456, 2: 12345678901234.0, 3: 12345678901 * 0.87655})
+
+
+_NUMBERS = st.from_regex(r"[0-9]{1,25}(\.[0-9]{1,20})?", fullmatch=True) | st.sampled_from(["1.2345", "123456789012345", "0.00001"])
+_RATES = st.from_regex(r"0\.[0-9]{1,18}", fullmatch=True) | st.sampled_from(["0", "0.1233", "1.5", "0.1234567"])
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(_NUMBERS, st.from_regex("[0-9]{1,14}", fullmatch=True), _RATES), min_size=1, max_size=20))
+def test_net_prices_equal_exact_arithmetic(spark, parts):
+    lines = spark.createDataFrame(
+        [(i % 3, i, *p) for i, p in enumerate(parts)],
+        "order_id bigint, product_id bigint, unit_price string, qty string, discount string",
+    )
+    with localcontext(prec=120):
+        exact = [Decimal(p) * Decimal(q) * (1 - Decimal(d)) for p, q, d in parts]
+        totals = {k: float(sum(exact[k::3])) for k in range(min(3, len(parts)))}
+    got = {r.product_id: r.order_price for r in sales.line_net_price(lines).collect()}
+    for i, (numbers, value) in enumerate(zip(parts, exact)):
+        digits = sum(len(n.replace(".", "")) for n in numbers)
+        assert got[i] == (float(value) if digits < 38 else pytest.approx(float(value), rel=1e-14)), numbers
+    scale = sum(abs(float(v)) for v in exact)
+    assert {r.order_id: r.total for r in sales.order_totals(lines).collect()} == pytest.approx(totals, rel=1e-14, abs=1e-14 * scale)
+    assert sales.quarantine_flags(lines).where("bad_field is not null").isEmpty()

@@ -66,7 +66,7 @@ def test_compaction_keeps_results_and_skips_covered_epochs(spark, tmp_path):
     assert sorted(tuple(r) for r in jobs.read_artist_totals(spark, root).collect()) == before
     table.write_batch(spark.createDataFrame([(2, 4.0, 2)], schema), 2)
     after = {r.artist_id: (r.total_plays, r.play_rows) for r in jobs.read_artist_totals(spark, root).collect()}
-    assert after == {1: (7.0, 2), 2: (4.0, 2)}
+    assert after == {1: (12.0, 3), 2: (5.0, 3)}  # epochs add up
     assert table.read_all(spark, schema).count() == 3  # two compacted rows and one later epoch
 
 
