@@ -68,3 +68,11 @@ def as_double(amount: Column | str) -> Column:
     c = F.col(amount) if isinstance(amount, str) else amount
     exact = c["exact"].cast("double")
     return F.when(c["beyond"].isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + c["beyond"])
+
+
+def difference(amount: Column | str, less: Column | str) -> Column:
+    """One amount minus another, as exact as the two."""
+    a, b = (F.col(c) if isinstance(c, str) else c for c in (amount, less))
+    whole = lambda c: F.coalesce(c["exact"], F.lit(0)).cast(f"decimal(37,{_DECIMALS})")  # a digit fewer keeps the decimals
+    beyond = F.when(a["beyond"].isNotNull() | b["beyond"].isNotNull(), F.coalesce(a["beyond"], F.lit(0.0)) - F.coalesce(b["beyond"], F.lit(0.0)))
+    return F.struct((whole(a) - whole(b)).alias("exact"), beyond.alias("beyond"))

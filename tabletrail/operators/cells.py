@@ -111,3 +111,18 @@ def cell_text_lines(cells: DataFrame) -> DataFrame:
     for char, shown in (("\n", "\\n"), ("\r", "\\r")):
         line = F.replace(line, F.lit(char), F.lit(shown))
     return per_row.select(line.alias("line"))
+
+
+def cell_changes(cells: DataFrame) -> DataFrame:
+    """Cells that the loads (``batch`` above 0) added to the stored ones or changed, with old and new value.
+
+    Both states come from one aggregation over all versions: the winner among stored rows and
+    the winner among all. Applying the result to the stored table gives the merged one.
+    """
+    row = F.struct("version", "batch", "value")
+    both = cells.groupBy(*CELL_KEY).agg(F.max(F.when(F.col("batch") == 0, row)).alias("old"), F.max(row).alias("new"))
+    changed = (F.col("old.version") != F.col("new.version")) | (F.col("old.value") != F.col("new.value"))
+    return both.where(F.col("old").isNull() | changed).select(
+        *CELL_KEY, F.when(F.col("old").isNull(), "added").otherwise("replaced").alias("change"),
+        *[F.col(f"{state}.{c}").alias(f"{state}_{c}") for state in ("old", "new") for c in ("version", "value")],
+    )

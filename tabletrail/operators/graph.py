@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tabletrail.session import work_root
 
+# Share of a vertex's rank that it passes on along its edges.
+DAMPING = 0.85
+
 
 def graph_vertices(df: DataFrame, id: Column, **attrs: Column) -> DataFrame:
     """Vertex table: ``id`` (bigint) and named attribute columns."""
@@ -99,3 +102,80 @@ def hierarchy_depth(df: DataFrame, id: str, parent: str) -> DataFrame:
         F.when(resolved, F.col("hops").cast("int")).alias("depth"),
         F.when(resolved, F.col("top")).alias("top"),
     )
+
+
+def edge_ends(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distinct ids of the vertex table and of both ends of all edges, as ``id``."""
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+    return vertices.select("id").union(ends).distinct()
+
+
+def pagerank(vertices: DataFrame, edges: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """``id, pagerank`` of every vertex, ends of edges without a vertex row included.
+
+    Solves ``r(v) = 0.15 + 0.85 * sum(r(u) / out(u))`` over the edges from u to v. Repeated
+    edges and loops each count, and a vertex without outgoing edges passes nothing on. Rounds
+    go on until none of the ranks moves by more than ``tolerance`` of its value.
+
+    Before each round all ranks are multiplied by the one factor that makes their sum obey
+    the equation. This takes out the error that fades slowest, so few rounds are needed.
+    Edges between the same two vertices are merged first. Each round's ranks are checkpointed,
+    which cuts the lineage and lets adaptive execution split a hub's edges in the join.
+    """
+    work_root(edges.sparkSession)
+    parallel = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    out = edges.groupBy(F.col("src").alias("of")).agg(F.count(F.lit(1)).alias("out")).checkpoint()
+    shares = parallel.join(out, F.col("src") == F.col("of")).select("src", "dst", (F.col("n") / F.col("out")).alias("share")).checkpoint()
+    ranks = edge_ends(vertices, edges).withColumn("pagerank", F.lit(1.0)).checkpoint()
+    n = ranks.count()
+    change = 1.0 if n else 0.0
+    while change > tolerance:
+        passed = shares.join(ranks.withColumnRenamed("id", "src"), "src").select(
+            F.col("dst").alias("id"), (F.col("pagerank") * F.col("share")).alias("inflow"), F.lit(0.0).alias("old")
+        )
+        both = passed.union(ranks.select("id", F.lit(0.0), "pagerank"))
+        state = both.groupBy("id").agg(F.sum("inflow").alias("inflow"), F.sum("old").alias("old")).checkpoint()
+        total, inflow = state.agg(F.sum("old"), F.sum("inflow")).first()
+        factor = (1 - DAMPING) * n / (total - DAMPING * inflow)
+        new = 1 - DAMPING + DAMPING * factor * F.col("inflow")
+        change = state.agg(F.max(F.abs(new - factor * F.col("old")) / new)).first()[0]
+        ranks = state.select("id", new.alias("pagerank"))
+    return ranks
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, component, component_size`` of every vertex, ends of edges without a vertex row included.
+
+    The component is the smallest id that a path of edges in any direction leads to; a vertex
+    without edges to others is alone in its own.
+
+    Each round hangs a vertex's larger neighbours on the smallest id next to it, then does the
+    same with its smaller neighbours. A chain shrinks by a factor every round, so rounds grow
+    with the logarithm of the longest path. The smallest neighbours are checkpointed before
+    edges are joined to them: adaptive execution can then split the edges of a hub.
+    """
+    work_root(edges.sparkSession)
+
+    def hung(links: DataFrame) -> DataFrame:
+        """Links (``u, v``) with ``v`` replaced by the smallest id around ``u``, itself included."""
+        least = links.groupBy(F.col("u").alias("of")).agg(F.min("v").alias("least")).checkpoint()
+        return links.join(least, F.col("u") == F.col("of")).select("u", "v", F.least("u", "least").alias("least"))
+
+    links = edges.where("src <> dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    links = links.distinct().checkpoint()
+    before = None
+    while before != (before := _mark(links)):
+        both = links.union(links.select("v", "u"))
+        larger = hung(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        smaller = hung(larger.distinct())
+        links = smaller.select(F.explode(F.array("u", "v")).alias("u"), F.col("least").alias("v")).where("u <> v").distinct().checkpoint()
+    found = edge_ends(vertices, edges).join(links.withColumnRenamed("u", "id"), "id", "left").select(
+        "id", F.coalesce("v", "id").alias("component")
+    )
+    sizes = found.groupBy(F.col("component").alias("of")).agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
+    return found.join(sizes, F.col("component") == F.col("of")).select("id", "component", "component_size")
+
+
+def _mark(links: DataFrame) -> tuple:
+    """Number and checksum of links, to see whether a round changed any."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())

@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrail.functions.dates import parse_order_date
-from tabletrail.functions.money import as_double, line_amount, line_value, sum_amounts
+from tabletrail.functions.money import as_double, difference, line_amount, line_value, sum_amounts
 from tabletrail.functions.text import digits_or_null, normalized_label, plain_decimal_or_null
+from tabletrail.operators.relational import sort_ascending
+from tabletrail.operators.stats import rows_below
+from tabletrail.session import work_root
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -90,6 +93,50 @@ def sales_by_month(orders_totals: DataFrame) -> DataFrame:
     )
 
 
+def sales_trend(orders_totals: DataFrame) -> DataFrame:
+    """Sales per calendar month with the change from the month before and the year to date.
+
+    Only months with sales have a row; after a gap there is no month before to compare with,
+    so ``change`` is null. The windows run over one row per month.
+    """
+    months = with_order_period(orders_totals).where("order_year is not null").groupBy("order_year", "order_month").agg(
+        sum_amounts("total").alias("sales")
+    ).where(as_double("sales").isNotNull()).withColumn("number", F.col("order_year") * 12 + F.col("order_month"))
+    before = Window.orderBy("number").rangeBetween(-1, -1)
+    last, this_year = F.first("sales").over(before), Window.partitionBy("order_year").orderBy("order_month")
+    sums = F.struct(*[F.sum(f"sales.{part}").over(this_year).alias(part) for part in ("exact", "beyond")])
+    return sort_ascending(
+        months.select(
+            "order_year", "order_month", as_double("sales").alias("total_sales"),
+            F.when(last.isNotNull(), as_double(difference("sales", last))).alias("change"), as_double(sums).alias("year_to_date"),
+        ),
+        ["order_year", "order_month"],
+    )
+
+
+def customer_scores(headers: DataFrame, lines: DataFrame, grades: int = 5) -> DataFrame:
+    """Customers graded by how recently, how often and for how much they ordered.
+
+    A grade is 1 plus the share of customers with a strictly lower value, in ``grades``
+    steps, so equal values get equal grades. A customer without a readable order date counts
+    as the least recent, one without readable lines as having spent nothing.
+    """
+    work_root(headers.sparkSession)
+    orders = headers.where("customer_code is not null").select("order_id", "customer_code", parse_order_date("order_date").alias("day"))
+    per_customer = orders.join(order_totals_exact(lines), "order_id", "left").groupBy("customer_code").agg(
+        F.max("day").alias("last_order"), F.count(F.lit(1)).alias("order_count"), sum_amounts("total").alias("total")
+    )
+    spent = F.coalesce(as_double("total"), F.lit(0.0)).alias("total_sales")
+    graded = per_customer.select("customer_code", "last_order", "order_count", spent).checkpoint()
+    n = graded.count()
+    for name, value in (("recency", "last_order"), ("frequency", "order_count"), ("monetary", "total_sales")):
+        lower = rows_below(graded, value).select(F.col(value).alias("_value"), "below")
+        graded = graded.join(lower, F.col(value).eqNullSafe(F.col("_value"))).withColumn(
+            f"{name}_score", (F.lit(1) + F.floor(F.col("below") * grades / F.lit(max(n, 1)))).cast("int")
+        ).drop("_value", "below")
+    return graded
+
+
 def sales_by_customer_year(orders_totals: DataFrame) -> DataFrame:
     """Sum of order totals per ``customer_code, order_year``."""
     return (

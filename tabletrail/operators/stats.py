@@ -7,7 +7,7 @@ single small shuffle (or none for global figures), so cost is one scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tabletrail.functions.math import array_sum, bucket
 from tabletrail.session import work_root
@@ -195,3 +195,21 @@ def column_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     return wide.selectExpr(
         f"stack({len(df.columns)}, {entries}) AS (column_name, rows, nulls, blanks, approx_distinct)"
     )
+
+
+def rows_below(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values of a column (null lowest) with ``below``, the rows whose value is lower.
+
+    Equal values are counted before anything is sorted, the different ones are sorted in
+    range partitions, and only one sum per partition is gathered. The result is checkpointed,
+    so that a join with it can be split at a frequent value.
+    """
+    work_root(df.sparkSession)
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(F.col(col).asc_nulls_first()).withColumn("_part", F.spark_partition_id()).checkpoint()
+    up_to_here = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_part").agg(F.sum("_n").alias("_n")).select("_part", F.coalesce(F.sum("_n").over(up_to_here), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_part").orderBy(F.col(col).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_before") + F.coalesce("_within", F.lit(0))
+    placed = ranged.withColumn("_within", F.sum("_n").over(within)).join(F.broadcast(parts), "_part")
+    return placed.select(col, below.alias("below")).checkpoint()

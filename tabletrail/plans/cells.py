@@ -151,3 +151,22 @@ def cell_version_history(spark: SparkSession, base: str) -> DataFrame:
         F.max("version").alias("last_version"),
         F.count_distinct("batch").alias("batches"),
     )
+
+
+CELL_CHANGE_FEED_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, batch DESC, value DESC) AS place,
+         row_number() OVER (PARTITION BY row_key, family, qualifier, batch = 0 ORDER BY version DESC, value DESC) AS stored_place
+  FROM cell_versions),
+new AS (SELECT * FROM ranked WHERE place = 1),
+old AS (SELECT * FROM ranked WHERE batch = 0 AND stored_place = 1)
+SELECT n.row_key, n.family, n.qualifier, CASE WHEN o.row_key IS NULL THEN 'added' ELSE 'replaced' END AS change,
+       o.version AS old_version, o.value AS old_value, n.version AS new_version, n.value AS new_value
+FROM new n LEFT JOIN old o ON n.row_key = o.row_key AND n.family = o.family AND n.qualifier = o.qualifier
+WHERE o.row_key IS NULL OR o.version <> n.version OR o.value <> n.value
+"""
+
+
+def cell_change_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored cell that the loads added or replaced, to update downstream copies."""
+    return cells.cell_changes(read_table(spark, base, "cell_versions"))

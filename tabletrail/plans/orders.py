@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from tabletrail.functions.dates import parse_order_date
 from tabletrail.functions.money import as_double, sum_amounts
 from tabletrail.functions.text import normalized_label
-from tabletrail.operators import sales, stats
+from tabletrail.operators import baskets, sales, stats
+from tabletrail.operators.relational import sort_ascending
 from tabletrail.plans.results import JobResult
 from tabletrail.session import new_work_dir
 from tabletrail.sources import runs
@@ -570,3 +571,77 @@ def order_header_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows, nulls, blank text and approximate distinct values of every order-header
     column as read, to check a load of dirty input in one pass."""
     return stats.column_profile(read_table(spark, base, "order_headers"))
+
+
+# --- trends, customers and baskets ----------------------------------------------------------
+
+SALES_TREND_SQL = f"""
+WITH {TYPED_ORDER_LINES_SQL.strip()}, {PARSED_ORDER_DATES_SQL.strip()},
+months AS (
+  SELECT CAST(year(d.parsed_date) AS INT) AS order_year, CAST(month(d.parsed_date) AS INT) AS order_month, SUM(t.total) AS sales
+  FROM order_totals_exact t JOIN parsed_dates d ON d.order_id = t.order_id
+  WHERE d.parsed_date IS NOT NULL GROUP BY 1, 2 HAVING SUM(t.total) IS NOT NULL)
+SELECT m.order_year, m.order_month, CAST(m.sales AS DOUBLE) AS total_sales, CAST(m.sales - b.sales AS DOUBLE) AS change,
+       CAST(SUM(m.sales) OVER (PARTITION BY m.order_year ORDER BY m.order_month) AS DOUBLE) AS year_to_date
+FROM months m LEFT JOIN months b ON b.order_year * 12 + b.order_month = m.order_year * 12 + m.order_month - 1
+ORDER BY 1, 2
+"""
+
+CUSTOMER_SCORES_SQL = f"""
+WITH {TYPED_ORDER_LINES_SQL.strip()}, {PARSED_ORDER_DATES_SQL.strip()},
+customers AS (
+  SELECT h.customer_code, max(d.parsed_date) AS last_order, CAST(count(*) AS BIGINT) AS order_count,
+         CAST(coalesce(SUM(t.total), 0) AS DOUBLE) AS total_sales
+  FROM order_headers h JOIN parsed_dates d ON d.order_id = h.order_id LEFT JOIN order_totals_exact t ON t.order_id = h.order_id
+  WHERE h.customer_code IS NOT NULL GROUP BY 1)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order NULLS FIRST) - 1) // count(*) OVER () AS INT) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS INT) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_sales) - 1) // count(*) OVER () AS INT) AS monetary_score
+FROM customers
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+baskets AS (SELECT product_id, CAST(count(*) AS BIGINT) AS n FROM held GROUP BY 1),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, CAST(count(*) AS BIGINT) AS baskets_together
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, baskets_together, a.n AS baskets_a, b.n AS baskets_b,
+       baskets_together * CAST((SELECT count(DISTINCT order_id) FROM held) AS DOUBLE) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN baskets a ON a.product_id = product_a JOIN baskets b ON b.product_id = product_b
+"""
+
+
+def sales_trend_job(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
+    """Monthly sales with their trend, and sales per customer and year, both written in order.
+
+    The joined order totals are written once and both reports read them.
+    """
+    run = runs.new_run_folder(output_dir)
+    joined = sales.orders_with_totals(read_table(spark, input_dir, "order_headers"), read_table(spark, input_dir, "order_lines"))
+    totals = read_parquet(spark, write_parquet(joined.select("customer_code", "order_date", "total"), f"{run}/order_totals"))
+    customers = sort_ascending(sales.sales_by_customer_year(totals), ["customer_code", "order_year"])
+    outputs = {
+        "trend": write_parquet(sales.sales_trend(totals), f"{run}/trend"),
+        "sales_by_customer_year": write_parquet(customers, f"{run}/sales_by_customer_year"),
+    }
+    runs.commit(spark, run)
+    return JobResult(
+        table=sort_ascending(read_parquet(spark, outputs["trend"]), ["order_year", "order_month"]),
+        reports={"sales_by_customer_year": read_parquet(spark, outputs["sales_by_customer_year"])}, outputs=outputs,
+    )
+
+
+def sales_trend_report(spark: SparkSession, base: str) -> DataFrame:
+    """Sales per month in calendar order, with the change from the month before and the year to date."""
+    return sales_trend_job(spark, base, new_work_dir(spark, "sales_trend_report")).table
+
+
+def customer_rfm_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Customers scored 1 to 5 by how recently, how often and for how much they ordered."""
+    return sales.customer_scores(read_table(spark, base, "order_headers"), read_table(spark, base, "order_lines"))
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products ordered together and their lift, for cross-selling."""
+    return baskets.product_pairs(read_table(spark, base, "order_lines"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabletrail.operators import graph
 from tabletrail.operators.cells import pairs_to_cells
+from tabletrail.operators.relational import first_rows
 from tabletrail.plans.results import JobResult
 from tabletrail.sources.tables import read_table
 
@@ -65,6 +66,15 @@ SELECT employee_id,
 FROM ends
 """
 
+FIRST_HIRED_STAFF_SQL = """
+WITH hired AS (
+  SELECT employee_id, first_name, last_name,
+         CASE WHEN regexp_full_match(trim(hire_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(trim(hire_date) AS DATE) END AS hire_date
+  FROM staff)
+SELECT CAST(row_number() OVER (ORDER BY hire_date, employee_id) AS INT) AS rank, employee_id, first_name, last_name, hire_date
+FROM hired WHERE hire_date IS NOT NULL ORDER BY rank LIMIT 5
+"""
+
 # Spark SQL run over the staff table registered as a view; :total_staff is bound
 # to the row count taken when the table was read.
 STAFF_IN_STATE_SPARK_SQL = """
@@ -155,3 +165,23 @@ def staff_reporting_depth(spark: SparkSession, base: str) -> DataFrame:
     of their chain; null for both on a reporting cycle."""
     staff = read_table(spark, base, "staff")
     return graph.hierarchy_depth(staff, "employee_id", "reports_to").withColumnRenamed("top", "top_manager_id")
+
+
+def staff_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    """PageRank of every employee in the staff graph: whom do others point to?"""
+    return graph.pagerank(staff_vertices(spark, base), staff_graph_edges(spark, base))
+
+
+def staff_components(spark: SparkSession, base: str) -> DataFrame:
+    """The group of employees that each one is linked with, directly or through others."""
+    return graph.connected_components(staff_vertices(spark, base), staff_graph_edges(spark, base))
+
+
+def first_hired_staff(spark: SparkSession, base: str) -> DataFrame:
+    """The five employees hired first, ties to the smaller id; unreadable hire dates are left out."""
+    staff = read_table(spark, base, "staff")
+    day = F.trim("hire_date")
+    day = F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(day, "yyyy-MM-dd"))
+    hired = staff.select("employee_id", "first_name", "last_name", day.alias("hire_date")).where("hire_date is not null")
+    order = ["hire_date", "employee_id"]
+    return first_rows(hired, 5, order).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *hired.columns)

@@ -12,13 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabletrail.functions.dates import parse_order_date
 from tabletrail.operators import cells, parsing, plays
-from tabletrail.session import is_dir, work_root
+from tabletrail.session import is_dir, persisted, work_root
 from tabletrail.sources.tables import SCHEMAS
 from tabletrail.streaming.epoch_table import EpochTable
 
 CELL_TABLE_SCHEMA = "row_key string, family string, qualifier string, version bigint, value binary, batch int"
 ARTIST_TOTALS_SCHEMA = "artist_id int, total_plays double, play_rows bigint"
+MONTH_COUNTS_SCHEMA = "order_year int, order_month int, on_time_orders bigint, late_orders bigint"
+LATE_ORDERS_SCHEMA = f"{SCHEMAS['order_headers']}, order_day date, closed_on date"
+# Days after the end of a month in which its orders still count as on time.
+GRACE_DAYS = 30
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -116,3 +121,63 @@ def start_artist_totals_stream(
 def read_artist_totals(spark: SparkSession, table_root: str) -> DataFrame:
     """Running totals per artist."""
     return EpochTable(table_root).read_merged(spark, ARTIST_TOTALS_SCHEMA, ["artist_id"], _added_totals())
+
+
+def with_closing_day(headers: DataFrame) -> DataFrame:
+    """Add ``order_day``, the parsed order date, ``closed_on``, the day on which the books of
+    its month close, and ``late``, whether the order was recorded on that day (UTC) or later.
+
+    Orders without a readable date belong to no month, so they are never late.
+    """
+    day = parse_order_date("order_date")
+    dated = headers.withColumn("order_day", day)
+    closed = F.date_add(F.add_months(F.trunc("order_day", "month"), 1), GRACE_DAYS)
+    late = F.unix_seconds("recorded_at") >= F.unix_date("closed_on").cast("bigint") * 86400
+    return dated.withColumn("closed_on", closed).withColumn("late", F.coalesce(late, F.lit(False)))
+
+
+def start_late_orders_stream(
+    headers: DataFrame, counts_root: str, late_root: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Orders per month of the order date as they are recorded, late ones counted and kept apart.
+
+    Every month has a watermark of its own, the day its books close, and the time at which an
+    order was recorded is held against it. So the verdict doesn't depend on what else has
+    arrived, on the order of files or on where the stream is cut, and late rows are written to
+    a table for correction instead of being dropped. Both tables take each micro-batch once,
+    also when it is repeated after a stop between the two writes.
+    """
+    counts, late = EpochTable(counts_root), EpochTable(late_root)
+
+    def apply_batch(batch: DataFrame, epoch_id: int) -> None:
+        with persisted(with_closing_day(batch)) as judged:
+            late.write_batch(judged.where("late").drop("late"), epoch_id)
+            per_month = judged.groupBy(F.year("order_day").alias("order_year"), F.month("order_day").alias("order_month"))
+            counts.write_batch(
+                per_month.agg(F.count_if(~F.col("late")).alias("on_time_orders"), F.count_if("late").alias("late_orders")), epoch_id
+            )
+
+    writer = headers.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def _added_counts() -> list[Column]:
+    return [F.sum(c).alias(c) for c in ("on_time_orders", "late_orders")]
+
+
+def read_month_counts(spark: SparkSession, counts_root: str) -> DataFrame:
+    """On-time and late orders per month so far; one row without a month for unreadable dates."""
+    return EpochTable(counts_root).read_merged(spark, MONTH_COUNTS_SCHEMA, ["order_year", "order_month"], _added_counts())
+
+
+def compact_month_counts(spark: SparkSession, counts_root: str) -> str | None:
+    """Fold every epoch of the month counts into one base."""
+    return EpochTable(counts_root).compact(
+        spark, MONTH_COUNTS_SCHEMA, lambda rows: rows.groupBy("order_year", "order_month").agg(*_added_counts())
+    )
+
+
+def read_late_orders(spark: SparkSession, late_root: str) -> DataFrame:
+    """The late orders so far, each with its parsed date and the day its month closed."""
+    return EpochTable(late_root).read_all(spark, LATE_ORDERS_SCHEMA).drop("epoch")
