@@ -3,6 +3,10 @@
 Each detected entity gets a made-up counterpart of the same kind and layout, derived from
 the entity and a secret key. The same entity gets the same counterpart in every document,
 and different entities get different ones, so references stay intact.
+
+People are found by a title before their name. Each word of a name has a counterpart of its
+own, and all other mentions of that word in the document are replaced too: "Dr Anna Schmidt"
+and a later "Dr Schmidt" or "Anna" still belong together.
 """
 
 from __future__ import annotations
@@ -39,19 +43,24 @@ _PHONES = (
     r"(?<!ISBN(?:-10)?:?\h?)0[1-9]\d{8,9}|01[5-7]\d{9}",
 )
 
-# Kinds in the order in which they are tried at a position, and how each looks.
+# Kinds in the order in which they are tried at a position, and how each looks. Searches start
+# at the beginning of a run of letters only and don't go back into it, so long runs cost no more.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+){0,30}\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\d-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": rf"(?<![\d+])(?:{'|'.join(_PHONES)})(?!\d)",
-    "name": r"(?<=\b(?:Mr|Ms|Dr|Mrs|Herr|Frau|Señor|Señora|Monsieur|Madame|Г-н|Г-жа)\.? )\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# A capitalised word, which is a name where a title says so.
+_WORD = r"(?<!\p{L})\p{Lu}\p{L}++"
+_WOMEN = ("Ms", "Mrs", "Frau", "Señora", "Madame", "Г-жа")
+_TITLES = "|".join((*_WOMEN, "Mr", "Dr", "Herr", "Señor", "Monsieur", "Г-н"))
+_TITLED = rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLES})\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?"
 # No entity is without a digit, an at sign or a title before a name.
-_HINT = r"[0-9@]|(?:Mr|Ms|Dr|Mrs|Herr|Frau|Señora?|Monsieur|Madame|Г-н|Г-жа)\.? \p{Lu}"
+_HINT = rf"[0-9@]|(?:{_TITLES})\.? \p{{Lu}}"
 
 # A character is replaced by one of its own class, which keeps script, case and sound.
 _CLASSES = (
@@ -60,54 +69,72 @@ _CLASSES = (
     "àâäáåæéèêëíîïóôöøúùûü", "ÀÂÄÁÅÆÉÈÊËÍÎÏÓÔÖØÚÙÛÜ", "çčćđłñńřšśžźż", "ÇČĆĐŁÑŃŘŠŚŽŹŻ",
     "αεηιουωάέήίόύώ", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 )
-# Other letters of names are replaced by one of these.
-_SMALL, _CAPITAL = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Names are made of syllables: what the 16 digits of a hash become as consonants and as vowels.
+_SYLLABLES = {
+    r"\p{IsCyrillic}": ("бвгдзклмнпрстфхш", "аеиоуаеиоуаеиоуа"), r"\p{IsGreek}": ("βγδζθκλμνπρστφχψ", "αειουαειουαειουα"),
+    "": ("bdfgklmnprstvwzh", "aeiouaeiouaeioua"),
+}
 
 # Characters that a number may be written with or without.
 _LAYOUT = r"[^\p{L}\p{N}+]"
 # A phone number's country code and the zero before an area code.
 _DIALLED_FIRST = r"^(?:(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?0?"
 
-# What the 16 digits of a hash become when a counterpart is made longer.
-_ADDED = {r"\p{IsCyrillic}": "аеиоулмнрстдбквг", r"\p{IsGreek}": "αειουλμνρστδβκφγ", "": "aeioulmnrstdbkvg"}
+# What the 16 digits of a hash become when a mail address is made longer.
+_ADDED = "aeioulmnrstdbkvg"
 # Numbers keep their length, and addresses of networks their form, for this many attempts.
 _SAME_LENGTH = 8
 
 
 def _kind(entity: Column) -> Column:
-    kind = F.lit(None).cast("string")
+    kind = F.when(entity.rlike(r"^\p{Lu}\p{L}+$"), F.lit("name"))
     for name, pattern in reversed(PATTERNS.items()):
-        whole = rf"^(?:{pattern})$" if name != "name" else r"^\p{Lu}[\p{L} ]+$"
-        kind = F.when(entity.rlike(whole), F.lit(name)).otherwise(kind)
+        kind = F.when(entity.rlike(rf"^(?:{pattern})$"), F.lit(name)).otherwise(kind)
     return kind
 
 
 def _plain(kind: Column, entity: Column) -> Column:
-    """What tells entities apart: numbers without layout, mail addresses in lower case."""
+    """What tells entities apart: numbers without layout, mail addresses in lower case, names with one capital."""
     plain = F.regexp_replace(entity, _LAYOUT, "")
-    return F.when(kind == "email", F.lower(entity)).when(kind.isin("ip", "name"), entity).otherwise(plain)
+    name = F.concat(F.substring(entity, 1, 1), F.lower(F.substr(entity, F.lit(2))))
+    return F.when(kind == "email", F.lower(entity)).when(kind == "name", name).when(kind == "ip", entity).otherwise(plain)
+
 
+def _name(plain: Column, woman: Column, attempt: Column, digest: Column) -> Column:
+    """A name of syllables in the script of ``plain``, longer with every attempt.
 
-def _added(kind: Column, plain: Column, attempt: Column, digest: Column) -> Column:
+    It keeps the last letter, which often shows gender, and a woman's first name ends in a
+    vowel in any case.
+    """
+    made = F.lit(None).cast("string")
+    for script, (consonants, vowels) in reversed(_SYLLABLES.items()):
+        hard, soft = (F.translate(digest, "0123456789abcdef", letters) for letters in (consonants, vowels))
+        syllable = lambda i: F.concat(F.substr(hard, 2 * i, F.lit(1)), F.substr(soft, 2 * i + 1, F.lit(1)))
+        last = F.right(plain, F.lit(1))
+        open_end = F.instr(F.lit(vowels), last) > 0
+        end = F.concat(F.when(open_end, F.substring(hard, 1, 1)).otherwise(""), last, F.when(woman & ~open_end, vowels[0]).otherwise(""))
+        name = F.concat(F.array_join(F.transform(F.sequence(F.lit(1), attempt + 2), syllable), ""), end)
+        made = F.when(plain.rlike(script), name).otherwise(made)
+    return F.concat(F.upper(F.substring(made, 1, 1)), F.substr(made, F.lit(2)))
+
+
+def _added(kind: Column, attempt: Column, digest: Column) -> Column:
     """What makes a counterpart longer, so that there is a free one however many are taken.
 
-    Names and mail addresses grow by a letter with every attempt, numbers by a digit once
+    Mail addresses grow by a letter with every attempt, numbers by a digit once
     ``_SAME_LENGTH`` attempts failed.
     """
-    letters = F.lit(None).cast("string")
-    for script, sixteen in reversed(_ADDED.items()):
-        letters = F.when(plain.rlike(script), F.translate(digest, "0123456789abcdef", sixteen)).otherwise(letters)
-    wordy = kind.isin("name", "email")
-    added = F.when(wordy, letters).otherwise(F.translate(digest, "abcdef", "012345"))
-    return F.substr(added, F.lit(1), F.when(wordy, attempt).otherwise(F.greatest(attempt - _SAME_LENGTH + 1, F.lit(0))))
+    mail = kind == "email"
+    added = F.when(mail, F.translate(digest, "0123456789abcdef", _ADDED)).otherwise(F.translate(digest, "abcdef", "012345"))
+    return F.substr(added, F.lit(1), F.when(mail, attempt).otherwise(F.greatest(attempt - _SAME_LENGTH + 1, F.lit(0))))
 
 
-def surrogate(kind: Column, plain: Column, attempt: Column, key: str) -> Column:
+def surrogate(kind: Column, plain: Column, woman: Column, attempt: Column, key: str) -> Column:
     """The plain counterpart of a plain entity; ``attempt`` picks another one after a collision.
 
     Every letter or digit moves within its class by an amount that the key, the entity and
-    its place decide. A phone number's country code and leading zero, a card's first digit
-    and the last letter of a name, which often shows gender, stay. Addresses of networks get
+    its place decide. A phone number's country code and leading zero and a card's first digit
+    stay. Names are made anew from syllables, ending as ``woman`` says. Addresses of networks get
     four new bytes, or one of the many addresses reserved for examples if those are taken,
     and mail goes to the reserved domain ``example``. Later attempts also add characters.
     """
@@ -119,23 +146,20 @@ def surrogate(kind: Column, plain: Column, attempt: Column, key: str) -> Column:
 
     def moved(char: Column, i: Column) -> Column:
         pick = lambda letters, at: F.substr(F.lit(letters), F.pmod(at + byte(i), F.lit(len(letters))) + 1, F.lit(1))
-        other = F.when(char == F.lower(char), pick(_SMALL, F.lit(0))).otherwise(pick(_CAPITAL, F.lit(0)))
-        out = F.when((kind == "name") & (char != " "), other).otherwise(char)
+        out = char
         for letters in _CLASSES:
             at = F.instr(F.lit(letters), char)
             out = F.when(at > 0, pick(letters, at - 1)).otherwise(out)
-        last = (kind == "name") & ((i == F.length(source) - 1) | (F.substr(source, i + 2, F.lit(1)) == " "))
-        return F.when((i < held) | last, char).otherwise(out)
+        return F.when(i < held, char).otherwise(out)
 
     text = F.array_join(F.transform(F.split(source, ""), moved), "")
-    added = _added(kind, plain, attempt, F.reverse(digest))  # its start already moves the first letters
-    end = F.when(kind == "name", F.length(text) - 1).otherwise(F.length(text))
-    text = F.concat(F.substr(text, F.lit(1), end), added, F.substr(text, end + 1))
+    text = F.concat(text, _added(kind, attempt, F.reverse(digest)))  # its start already moves the first letters
     network = F.concat_ws(".", F.pmod(byte(F.lit(0)), F.lit(223)) + 1, *[byte(F.lit(i)) for i in (1, 2, 3)])
     example = F.concat_ws(":", F.lit("2001:db8"), *[F.substring(digest, i, 4) for i in range(1, 25, 4)])
     network = F.when(attempt < _SAME_LENGTH, network).otherwise(example)
     host = F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), F.substring_index(plain, "@", -1)), 256), 1, 8)
-    return F.when(kind == "ip", network).when(kind == "email", F.concat(text, F.lit("@mail-"), host, F.lit(".example"))).otherwise(text)
+    name = _name(plain, woman, attempt, digest)
+    return F.when(kind == "ip", network).when(kind == "name", name).when(kind == "email", F.concat(text, F.lit("@mail-"), host, F.lit(".example"))).otherwise(text)
 
 
 def _laid_out(kind: Column, entity: Column, made: Column) -> Column:
@@ -147,7 +171,8 @@ def _laid_out(kind: Column, entity: Column, made: Column) -> Column:
     before = lambda i: F.length(F.regexp_replace(F.substr(entity, F.lit(1), i), _LAYOUT, ""))
     digits = F.transform(F.split(entity, ""), lambda c, i: F.when(c.rlike(_LAYOUT), c).otherwise(new(before(i))))
     number = F.concat(F.array_join(digits, ""), F.substr(made, before(F.length(entity)) + 1))
-    return F.when(kind == "email", mail).when(kind.isin("ip", "name"), made).otherwise(number)
+    name = F.when(entity == F.upper(entity), F.upper(made)).otherwise(made)
+    return F.when(kind == "email", mail).when(kind == "ip", made).when(kind == "name", name).otherwise(number)
 
 
 def _counterparts(entities: DataFrame, key: str) -> DataFrame:
@@ -157,39 +182,56 @@ def _counterparts(entities: DataFrame, key: str) -> DataFrame:
     The smallest entity keeps a contested one and the rest try again until all differ. Each
     attempt draws from more counterparts than the one before, so this ends.
     """
-    known = stored(entities.select("kind", "plain").distinct().withColumn("attempt", F.lit(0)), "pii-entities")
+    known = entities.groupBy("kind", "plain").agg(F.coalesce(F.max("woman"), F.lit(False)).alias("woman"))
+    known = stored(known.withColumn("attempt", F.lit(0)), "pii-entities")
     while True:
-        named = known.withColumn("made", surrogate(F.col("kind"), F.col("plain"), F.col("attempt"), key))
+        named = known.withColumn("made", surrogate(F.col("kind"), F.col("plain"), F.col("woman"), F.col("attempt"), key))
         owners = named.groupBy("kind", "made").agg(F.min("plain").alias("owner"))
         real = known.select("kind", F.col("plain").alias("made"), F.lit(True).alias("real"))
         checked = named.join(owners, ["kind", "made"]).join(real, ["kind", "made"], "left")
         taken = (F.col("plain") != F.col("owner")) | F.col("real").isNotNull()
-        checked = stored(checked.select("kind", "plain", "attempt", "made", taken.alias("taken")), "pii-checked")
+        checked = stored(checked.select("kind", "plain", "woman", "attempt", "made", taken.alias("taken")), "pii-checked")
         if checked.where("taken").isEmpty():
             return checked.select("kind", "plain", "made")
-        known = checked.select("kind", "plain", (F.col("attempt") + F.col("taken").cast("int")).alias("attempt"))
+        known = checked.select("kind", "plain", "woman", (F.col("attempt") + F.col("taken").cast("int")).alias("attempt"))
+
+
+def _people(marked: DataFrame) -> DataFrame:
+    """``_row, kind, plain`` of every word in a titled name, and whether it is a woman's first name."""
+    titled = marked.select("_row", F.explode("_titled").alias("name"))
+    words = F.slice(F.split("name", " "), 2, 2)
+    each = titled.select("_row", F.regexp_replace("name", r"\.? .*", "").isin(*_WOMEN).alias("woman"), F.size(words).alias("n"), F.posexplode(words))
+    plain = _plain(F.lit("name"), F.col("col")).alias("plain")
+    first = F.max(F.col("woman") & (F.col("n") == 2) & (F.col("pos") == 0)).alias("woman")
+    return each.groupBy("_row", F.lit("name").alias("kind"), plain).agg(first)
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``entities``, the kinds found in order.
 
-    Covers what ``PATTERNS`` lists. Texts without any, empty and null ones stay as they are,
-    with an empty ``entities``. Repeated rows get equal texts. Earlier columns named
-    ``entities`` are replaced; the names ``_found`` and ``_row`` are taken.
+    Covers what ``PATTERNS`` lists and the names of people with a title. Texts without any,
+    empty and null ones stay as they are, with an empty ``entities``. Repeated rows get equal
+    texts. Earlier columns named ``entities`` are replaced; the names ``_found``, ``_titled``
+    and ``_row`` are taken.
     """
-    docs = docs.drop("entities")
-    found = F.when(F.col(text).rlike(_HINT), F.regexp_extract_all(text, F.lit(_ANY), 0))
-    rows = docs.withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
-    clean = rows.where(F.size("_found") == 0).drop("_found").withColumn("entities", F.array().cast("array<string>"))
+    docs, none = docs.drop("entities"), F.array().cast("array<string>")
+    # Where somebody is named, all capitalised words are looked at, to find later mentions.
+    listed = lambda pattern: F.coalesce(F.when(F.col(text).rlike(_HINT), F.regexp_extract_all(text, F.lit(pattern), 0)), none)
+    rows = docs.withColumn("_titled", listed(_TITLED))
+    named = F.size("_titled") > 0
+    rows = rows.withColumn("_found", F.when(named, listed(f"{_ANY}|{_WORD}")).otherwise(listed(_ANY)))
+    clean = rows.where(F.size("_found") == 0).drop("_found", "_titled").withColumn("entities", none)
     marked = stored(rows.where(F.size("_found") > 0).withColumn("_row", F.monotonically_increasing_id()), "pii-marked")
     single = marked.select("_row", F.posexplode("_found").alias("at", "entity")).withColumn("kind", _kind(F.col("entity")))
-    single = single.withColumn("plain", _plain(F.col("kind"), F.col("entity")))
-    given = single.join(_counterparts(single, key), ["kind", "plain"])
-    made = _laid_out(F.col("kind"), F.col("entity"), F.col("made"))
-    listed = given.withColumn("made", made).groupBy("_row").agg(
-        F.sort_array(F.collect_list(F.struct("at", "made", "kind"))).alias("new")
-    )
-    between = F.split(text, _ANY)
+    single = single.withColumn("plain", _plain(F.col("kind"), F.col("entity"))).join(_people(marked), ["_row", "kind", "plain"], "left")
+    single = stored(single, "pii-single")
+    entity = (F.col("kind") != "name") | F.col("woman").isNotNull()
+    given = single.where(entity).join(_counterparts(single.where(entity), key), ["kind", "plain"])
+    given = given.withColumn("made", _laid_out(F.col("kind"), F.col("entity"), F.col("made"))).select("_row", "at", "made", "kind")
+    words = single.where(~entity).select("_row", "at", F.col("entity").alias("made"), F.lit(None).cast("string").alias("kind"))
+    new = given.union(words).groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("at", "made", "kind"))).alias("new"))
+    between = F.when(named, F.split(text, f"{_ANY}|{_WORD}")).otherwise(F.split(text, _ANY))
     pair = F.zip_with(between, F.col("new")["made"], lambda b, m: F.concat(b, F.coalesce(m, F.lit(""))))
-    replaced = marked.join(listed, "_row").withColumns({text: F.array_join(pair, ""), "entities": F.col("new")["kind"]})
+    kinds = F.filter(F.col("new")["kind"], lambda k: k.isNotNull())
+    replaced = marked.join(new, "_row").withColumns({text: F.array_join(pair, ""), "entities": kinds})
     return clean.unionByName(replaced.select(clean.columns))

@@ -55,3 +55,21 @@ def test_postal_codes_do_not_hide_phone_numbers(spark):
     got = replaced(spark, ["MA 02139 617-555-1234", "06000 04 93 12 34 56"])
     assert got[0].startswith("MA 02139 ") and "1234" not in got[0]
     assert got[1].startswith("06000 0") and "12 34 56" not in got[1]
+
+
+def test_a_person_stays_the_same_person(spark):
+    first, second, third = replaced(spark, [
+        "Dr Anna Schmidt came. Dr Schmidt left. Anna slept. Berlin slept. SCHMIDT!", "Frau Ingrid Schmidt und Herr Paul Weiß", "Anna and Paul",
+    ])
+    words = first.replace(".", "").replace("!", "").split()
+    name, surname = words[1], words[2]
+    assert words == ["Dr", name, surname, "came", "Dr", surname, "left", name, "slept", "Berlin", "slept", surname.upper()]
+    assert name[-1] == "a" and surname[-1] == "t" and not {name, surname} & {"Anna", "Schmidt"}
+    assert second.split()[2] == surname and second.split()[1][-1] == "a" and second.split()[5] != "Paul"
+    assert third == "Anna and Paul"  # nobody is named here
+
+
+def test_long_runs_take_linear_time(spark):
+    texts = ["a" * 1_000_000 + " 1", "x@" + "ab." * 100_000 + "com", "Mr " + "A" + "b" * 500_000, "Ab" * 300_000 + " Dr Bo", "1 " * 300_000, "a.b" * 300_000 + "@"]
+    got = replaced(spark, texts)
+    assert got[0] == texts[0] and got[4:] == texts[4:] and all(g != t for g, t in zip(got[1:4], texts[1:4]))
