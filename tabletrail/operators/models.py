@@ -9,6 +9,8 @@ storage and reuses it, so a job stopped after a long fit resumes from the model.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -16,7 +18,7 @@ from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssemble
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tabletrail.sources import runs
 
@@ -212,6 +214,29 @@ def solve_blocks(ratings: int) -> int:
     return max(8, -(-ratings // 5_000_000))
 
 
+def recommend_unrated(model: ALSModel, ratings: DataFrame, user: str, item: str, k: int = 10) -> DataFrame:
+    """The ``k`` best items for every user among those the user hasn't rated: ``user, rank, item, predicted_rating``.
+
+    Somebody who rated n items has ``k`` new ones among the best ``k + n``, so that many are
+    ranked, and the rated ones are taken out. Users are served in groups of like n, which
+    keeps the lists in proportion to the ratings however many one user gave.
+    """
+    rated = ratings.select(user, item).distinct()
+    counted = rated.groupBy(user).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    most = counted.agg(F.max("n")).first()[0] or 0
+    groups, low, high = [], 0, 32
+    while low < most:
+        users = counted.where((F.col("n") > low) & (F.col("n") <= high)).select(user)
+        best = model.recommendForUserSubset(users, min(high, most) + k)
+        groups.append(best.select(user, F.inline("recommendations")))
+        low, high = high, 4 * high
+    if not groups:
+        return ratings.select(user, F.lit(1).alias("rank"), item, F.lit(0.0).cast("float").alias("predicted_rating")).limit(0)
+    new = reduce(DataFrame.union, groups).join(rated, [user, item], "left_anti")
+    rank = F.row_number().over(Window.partitionBy(user).orderBy(F.desc("rating"), item))
+    return new.withColumn("rank", rank).where(F.col("rank") <= k).select(user, "rank", item, F.col("rating").alias("predicted_rating"))
+
+
 def latent_factors(model: ALSModel) -> DataFrame:
     """``kind`` ('user' or 'item'), ``id`` and ``features`` of a fitted ALS model."""
     users = model.userFactors.select(F.lit("user").alias("kind"), "id", "features")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tabletrail.functions.math import array_sum, bucket
+from tabletrail.functions.text import INT_TOKEN, NUMBER_TOKEN, is_int32
 from tabletrail.session import work_root
 
 
@@ -213,3 +214,28 @@ def rows_below(df: DataFrame, col: str) -> DataFrame:
     below = F.col("_before") + F.coalesce("_within", F.lit(0))
     placed = ranged.withColumn("_within", F.sum("_n").over(within)).join(F.broadcast(parts), "_part")
     return placed.select(col, below.alias("below")).checkpoint()
+
+
+# Types that text can have, each holding all values of those before it.
+_TEXT_TYPES = ("int", "bigint", "double", "string")
+
+
+def text_types(df: DataFrame) -> DataFrame:
+    """``position, column_name, inferred_type, row_count`` of every column of a table of texts.
+
+    The type is the narrowest that all values of the column read as. One aggregation keeps
+    the widest type needed so far, so the order of rows doesn't matter. A column without
+    values is a string.
+    """
+    def needed(c: Column) -> Column:
+        digits = c.rlike(INT_TOKEN)
+        number = c.rlike(NUMBER_TOKEN) | c.rlike(r"^[+-]?(NaN|Infinity|Inf)\z")
+        wider = F.when(digits & c.try_cast("bigint").isNotNull(), 1).when(number, 2).otherwise(3)
+        return F.when(c.isNotNull(), F.when(is_int32(c), 0).otherwise(wider))
+
+    widest = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*[F.coalesce(F.max(needed(F.col(c))), F.lit(3)) for c in df.columns]).alias("types"))
+    name = lambda values, at: F.get(F.array(*[F.lit(v) for v in values]), at)
+    return widest.select("row_count", F.posexplode("types").alias("at", "type")).select(
+        (F.col("at") + 1).alias("position"), name(df.columns, F.col("at")).alias("column_name"),
+        name(_TEXT_TYPES, F.col("type")).alias("inferred_type"), "row_count",
+    )

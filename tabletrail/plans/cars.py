@@ -235,3 +235,9 @@ def cars_of_year(spark: SparkSession, base: str) -> DataFrame:
 
 CARS_OF_YEAR_SQL = f"SELECT * FROM car_specs WHERE year = {CARS_OF_YEAR}"
 CAR_SPECS_ROUNDTRIP_SQL = "SELECT * FROM car_specs"
+
+
+def csv_types_job(spark: SparkSession, csv_path: str) -> JobResult:
+    """Narrowest type of every column of a CSV file with a header, from all of its rows."""
+    types = stats.text_types(read_csv(spark, csv_path, multiline=True))
+    return JobResult(table=types.drop("row_count"), metrics={"rows_read": types.first()["row_count"]})

@@ -18,7 +18,7 @@ from tabletrail.operators.relational import sort_ascending
 from tabletrail.plans.results import JobResult
 from tabletrail.session import new_work_dir
 from tabletrail.sources import runs
-from tabletrail.sources.files import read_parquet, run_sql, write_parquet
+from tabletrail.sources.files import read_csv_lines, read_parquet, run_sql, write_parquet, write_partitioned
 from tabletrail.sources.tables import SCHEMAS, read_table
 
 
@@ -645,3 +645,53 @@ def customer_rfm_scores(spark: SparkSession, base: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of products ordered together and their lift, for cross-selling."""
     return baskets.product_pairs(read_table(spark, base, "order_lines"))
+
+
+SALES_TABLE = (
+    "order_id bigint, customer_code string, order_date date, ship_country string, product_id bigint, "
+    "unit_price double, qty double, discount double, order_year int"
+)
+
+SALES_TABLE_SQL = f"""
+WITH {TYPED_ORDER_LINES_SQL.strip()}, {PARSED_ORDER_DATES_SQL.strip()}
+SELECT h.order_id, h.customer_code, d.parsed_date AS order_date, h.ship_country, l.product_id, CAST(l.price AS DOUBLE) AS unit_price,
+       CAST(l.quantity AS DOUBLE) AS qty, CAST(l.discount_rate AS DOUBLE) AS discount, CAST(year(d.parsed_date) AS INT) AS order_year
+FROM typed_lines l JOIN order_headers h ON h.order_id = l.order_id JOIN parsed_dates d ON d.order_id = h.order_id
+WHERE l.price IS NOT NULL AND l.quantity IS NOT NULL AND l.discount_rate IS NOT NULL
+"""
+
+
+def sales_load_job(spark: SparkSession, headers_csv: str, lines_csv: str, output_dir: str) -> JobResult:
+    """Order headers and lines from CSV files to one typed sales table, partitioned by order year.
+
+    The files hold one record per line (see :func:`~tabletrail.sources.files.write_csv_lines`),
+    so files of any size are read in splits. Lines without an order or with an unreadable field
+    are kept with the reason under ``status=rejected`` of the same write. Each run writes a new
+    folder under ``output_dir`` and commits it last, so a rerun replaces the table.
+    """
+    read = {name: Observation(f"{name}_loaded") for name in ("order_headers", "order_lines")}
+    source = lambda path, name: read_csv_lines(spark, path, SCHEMAS[name]).observe(read[name], F.count(F.lit(1)).alias("rows"))
+    day = parse_order_date("order_date")
+    headers = source(headers_csv, "order_headers").select(
+        "order_id", "customer_code", day.alias("order_date"), "ship_country", F.year(day).alias("order_year"), F.lit(True).alias("known")
+    )
+    joined = sales.quarantine_flags(source(lines_csv, "order_lines")).join(headers, "order_id", "left")
+    reason = F.coalesce("bad_field", F.when(F.col("known").isNull(), F.lit("order_id")))
+    fields = ("unit_price", "qty", "discount")
+    rows = joined.withColumn("reason", reason).select(
+        "order_id", "customer_code", "order_date", "ship_country", "product_id",
+        *[F.when(F.col("reason").isNull(), F.trim(c)).try_cast("double").alias(c) for c in fields],
+        *[F.when(F.col("reason").isNotNull(), F.col(c)).alias(f"{c}_text") for c in fields], "reason",
+        F.when(F.col("reason").isNull(), "loaded").otherwise("rejected").alias("status"), "order_year",
+    )
+    run = runs.new_run_folder(output_dir)
+    written = write_partitioned(rows, f"{run}/sales", ["status", "order_year"])
+    runs.commit(spark, run)
+    texts = [f"{c}_text" for c in fields]
+    both = read_parquet(spark, written, f"{SALES_TABLE}, {', '.join(f'{c} string' for c in [*texts, 'reason', 'status'])}")
+    return JobResult(
+        table=both.where("status = 'loaded'").drop(*texts, "reason", "status"),
+        metrics={name: seen.get["rows"] for name, seen in read.items()},
+        reports={"rejected": both.where("status = 'rejected'").select("order_id", "product_id", *texts, "reason")},
+        outputs={"sales": written},
+    )

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from tabletrail.operators import models, parsing
+from tabletrail.operators import metrics, models, parsing, splits
 from tabletrail.plans.results import JobResult
 from tabletrail.plans.workflows import factorisation_workflow, train_factorisation
-from tabletrail.session import input_mark, stable_work_dir
+from tabletrail.session import input_mark, new_work_dir, persisted, stable_work_dir
+from tabletrail.sources import runs
+from tabletrail.sources.files import read_parquet, write_parquet
 from tabletrail.sources.tables import read_table
 
 
@@ -104,3 +106,64 @@ def rating_factors(spark: SparkSession, base: str) -> DataFrame:
     """Latent user and movie factor vectors of the fitted rating model."""
     model, _ = rating_model(spark, base)
     return models.latent_factors(model)
+
+
+# --- recommendations and choice of a model -------------------------------------------------------
+
+# Candidate regularisations, smallest first; a tie goes to the larger one.
+REGULARISATIONS = (0.03, 0.1, 0.3)
+
+
+def movie_recommendations_job(spark: SparkSession, input_dir: str, output_dir: str, k: int = 10) -> JobResult:
+    """Fit the rating model on all ratings and write the ``k`` best unrated movies of every user.
+
+    Lines read and rejected are counted by the parser in the pass that feeds the fit. The
+    result is a new run folder under ``output_dir``, committed last, so a rerun replaces it.
+    """
+    counted = Observation("recommendation_lines_read")
+    run = runs.new_run_folder(output_dir)
+    with persisted(parsed_ratings(spark, input_dir, counted)) as ratings:
+        blocks = models.solve_blocks(ratings.count())
+        if ratings.isEmpty():
+            raise ValueError("no readable rating to fit a model on")
+        model = models.fit_als(ratings, "user_id", "movie_id", "rating", blocks=blocks, **ALS_PARAMS)
+        best = models.recommend_unrated(model, ratings, "user_id", "movie_id", k)
+        path = write_parquet(best, f"{run}/recommendations")
+    runs.commit(spark, run)
+    return JobResult(table=read_parquet(spark, path), metrics=dict(counted.get), outputs={"recommendations": path})
+
+
+def movie_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """The ten movies that each user is predicted to like best among those not rated yet."""
+    return movie_recommendations_job(spark, base, new_work_dir(spark, "movie_recommendations")).table
+
+
+def movie_model_selection_job(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
+    """Compare regularisations of the rating model on one held-out part and save the best model.
+
+    A hash of the line id holds out the same fifth of the ratings for every candidate. Pairs
+    with a user or movie that no training row has are left out of the error. The chosen model
+    is saved in a new run folder under ``output_dir``.
+    """
+    run = runs.new_run_folder(output_dir)
+    part = splits.keyed_part("line_id", [1 - TEST_SHARE, TEST_SHARE], ["train", "test"], SPLIT_SEED)
+    found = []
+    with persisted(parsed_ratings(spark, input_dir).withColumn("part", part)) as rows:
+        blocks = models.solve_blocks(rows.count())
+        train, held_out = rows.where("part = 'train'"), rows.where("part = 'test'")
+        for strength in REGULARISATIONS:
+            model = models.fit_als(train, "user_id", "movie_id", "rating", blocks=blocks, **{**ALS_PARAMS, "reg_param": strength})
+            error = metrics.scored_error(model.transform(held_out), "rating", "prediction").first()
+            found.append((strength, error["scored_rows"], error["rmse"], model))
+        best = min(found, key=lambda f: (float("inf") if f[2] is None else f[2], -f[0]))
+        best[3].save(f"{run}/model")
+    runs.commit(spark, run)
+    table = spark.createDataFrame(
+        [(*f[:3], f is best) for f in found], "regularisation double, scored_rows bigint, rmse double, chosen boolean"
+    )
+    return JobResult(table=table, outputs={"model": f"{run}/model"})
+
+
+def movie_model_selection(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out error of the rating model at three regularisations, with the chosen one."""
+    return movie_model_selection_job(spark, base, new_work_dir(spark, "movie_model_selection")).table

@@ -7,10 +7,10 @@ a declared schema on the way back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +60,44 @@ def read_csv(
     return _replace_texts(reader.csv(path), r"^\\(\\+N)\z", "$1")
 
 
+# How characters that would end a line, and the backslash itself, stand in one-line CSV.
+_ONE_LINE = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def _with_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with a change made to every string column."""
+    return df.select([change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else f.name for f in df.schema])
+
+
+def _one_line_options(io: DataFrameReader | DataFrameWriter) -> DataFrameReader | DataFrameWriter:
+    io = io.option("header", True).option("nullValue", CSV_NULL).option("emptyValue", "").option("escape", '"')
+    return io.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+
+
+def write_csv_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write CSV with a header and every record on one line, for :func:`read_csv_lines`.
+
+    Line breaks in texts become ``\\n`` and ``\\r`` and backslashes ``\\s``; a null is ``\\N``.
+    """
+    def encoded(c: Column) -> Column:
+        for char, shown in _ONE_LINE:
+            c = F.replace(c, F.lit(char), F.lit(shown))
+        return c
+
+    _one_line_options(_with_texts(df, encoded).write.mode(mode)).option("quoteAll", True).csv(path)
+    return path
+
+
+def read_csv_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read what :func:`write_csv_lines` wrote. As no record spans lines, a large file is read by many tasks."""
+    def decoded(c: Column) -> Column:
+        for char, shown in reversed(_ONE_LINE):
+            c = F.replace(c, F.lit(shown), F.lit(char))
+        return c
+
+    return _with_texts(_one_line_options(spark.read.schema(schema)).csv(path), decoded)
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header and inferred column types (costs an extra scan)."""
     return spark.read.option("header", True).option("inferSchema", True).csv(path)
