@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+# Letters, with numbers such as ½ and Ⅷ, which isalpha tells apart.
+_LETTERS = re.compile(r"[^\W\d_]+")
 # Bytes of text compressed at a time, so that the dictionary counts for all of a long text.
 _BLOCK = 8192
 # Texts of fewer bytes are measured from several starting points, as whole bytes are too coarse.
@@ -82,7 +83,7 @@ def _by_words(data: bytes, by_lang: dict[str, Compressor]) -> tuple[str, float]:
 
 def classify(text: str | None, by_lang: dict[str, Compressor]) -> tuple[str, float]:
     """The best language of a text and the share of bytes it saves against the second best."""
-    if not text or not by_lang or not _LETTER.search(text):
+    if not text or not by_lang or not any(any(map(str.isalpha, m.group())) for m in _LETTERS.finditer(text)):
         return UNDETERMINED, 0.0
     data = _plain(text)
     if len(data) < _SHORT:

@@ -8,7 +8,9 @@ in those of one. Candidates are counted by hash, so the values themselves are no
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -44,8 +46,10 @@ def find_spans(text: str, kinds: list) -> list[dict]:
             for m in pattern.finditer(text):
                 if m.end(group) - m.start(group) >= least:
                     out.append((m.start(), order, kind, m.end(), m.group(group)))
+    out.sort()
+    starts, reach = [s for s, *_ in out], [0, *accumulate((e for *_, e, _ in out), max)]
     for m in _OPAQUE.finditer(text):
-        if not any(s < m.end() and m.start() < e for s, _, _, e, _ in out):
+        if reach[bisect_left(starts, m.end())] <= m.start():  # nothing that starts before its end reaches into it
             out.append((m.start(), len(kinds), "opaque", m.end(), m.group()))
     return [
         {"kind": k, "start": s, "end": e, "hash": xxhash.xxh3_64_intdigest(v.encode()) - (1 << 63)}
@@ -75,13 +79,14 @@ def candidate_spans(docs: DataFrame, id: str, owner: str, repository: str, text:
 
 def scan_secrets(
     docs: DataFrame, id: str = "doc_id", owner: str = "source", repository: str | None = None,
-    text: str = "text", max_owners: int = 2,
+    text: str = "text", max_owners: int = 2, max_repositories: int = 100,
 ) -> DataFrame:
     """The credentials of every document, with how widely each is copied.
 
     Returns a row per row of ``docs``: the id column and ``spans``, an array of ``kind,
     start, end, owners, repositories, live`` by start, then by kind as in ``CREDENTIALS``.
-    A span is ``live`` if at most ``max_owners`` owners have its value. Spans of the kind
+    A span is ``live`` if at most ``max_owners`` owners have its value, in about
+    ``max_repositories`` repositories at most: a key in more is an example. Spans of the kind
     ``opaque`` (long mixed runs) are dropped unless live. Without ``repository``, each
     document is one. A null text has no spans, null owners count as one owner, and other
     columns are dropped.
@@ -96,7 +101,9 @@ def scan_secrets(
         .groupBy("hash")
         .agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    judged = single.join(spread, single["span.hash"] == spread["hash"]).withColumn("live", F.col("owners") <= max_owners)
+    judged = single.join(spread, single["span.hash"] == spread["hash"]).withColumn(
+        "live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    )
     order = F.array_position(F.array(*[F.lit(k) for k, *_ in CREDENTIALS], F.lit("opaque")), F.col("span.kind"))
     listed = (
         judged.where((F.col("span.kind") != "opaque") | F.col("live"))

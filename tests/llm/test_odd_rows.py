@@ -94,3 +94,22 @@ def test_filter_on_language_classifies_each_text_once(spark):
     kept = found.where("language.accepted").withColumn("lang", F.col("language.lang"))
     assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert [r.doc_id for r in kept.collect()] == [1]
+
+
+def test_long_texts_full_of_credentials(spark):
+    # Made-up keys: each "abc..." run is mixed, each token follows a name.
+    text = " ".join(f"token={i:08d} aB3{i:021d}x" for i in range(30_000))
+    kinds = secret_scan._compiled()
+    spans = secret_scan.find_spans(text, kinds)
+    assert sum(s["kind"] == "opaque" for s in spans) == sum(s["kind"] == "assign" for s in spans) == 30_000
+
+
+def test_a_key_in_many_documents_of_one_owner_is_an_example(spark):
+    docs = spark.range(150).select(F.col("id").alias("doc_id"), F.lit("password = hunter22x").alias("text"), F.lit("a").alias("source"))
+    live = lambda d: {s.live for r in secret_scan.scan_secrets(d).collect() for s in r.spans}
+    assert live(docs) == {False} and live(docs.limit(20)) == {True}
+
+
+def test_numbers_are_no_letters():
+    by_lang = language.compressors({"en": b"the cat", "fr": b"le chat"})
+    assert {language.classify(t, by_lang) for t in ("½ ² ³", "Ⅷ", "12_", "", None)} == {("und", 0.0)}
