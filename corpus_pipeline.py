@@ -14,9 +14,13 @@ from tabletrail.llm.common import read_input, stored
 from tabletrail.llm.queries import tokenizer_file, word_count
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Adds ``_key``: the id with a hash of the text, as an id may stand for several texts."""
-    return docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key, and the key's name, which no other column has.
+
+    The key is the id with a hash of the text, as an id may stand for several texts.
+    """
+    key = max(docs.columns, key=len) + "_key"
+    return docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash"))), key
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,47 +28,61 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Each half of the documents is judged with dictionaries fitted on the other, as a text
     always compresses well after itself. Where the other half has no text with a document's
-    label, the label stays.
+    label, the label stays. Null texts and those without a letter go; repeated rows are
+    judged alike; other columns stay as they are, whatever their names.
     """
     half = F.pmod(F.xxhash64("text"), F.lit(2))
 
     def judged(part: int) -> DataFrame:
         dictionaries = language.fit_dictionaries(docs.where(half != part))
-        found = language.identify_languages(docs.where(half == part), dictionaries)
-        alone = F.col("lang").isNotNull() & ~F.col("lang").isin(*dictionaries) & F.col("text").rlike(r"\p{L}")
-        lang = F.when(alone, F.col("lang")).otherwise(F.col("language.lang"))
-        return found.where(F.col("language.accepted") | alone).withColumn("lang", lang).select(docs.columns)
+        rows = docs.where(half == part).select("text", F.struct(*docs.columns).alias("doc"))
+        found = language.identify_languages(rows, dictionaries)
+        given = F.col("doc.lang")
+        alone = given.isNotNull() & ~given.isin(*dictionaries) & F.col("text").rlike(r"\p{L}")
+        lang = F.when(alone, given).otherwise(F.col("language.lang"))
+        kept = found.where(F.col("language.accepted") | alone)
+        return kept.select([lang.alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
     return judged(0).unionByName(judged(1))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word runs."""
-    keyed = _keyed(docs)
-    groups = near_dedup.near_duplicates(keyed, id="_key", shingle_words=5, similarity=0.8)
-    kept = stored(groups.where("kept").groupBy("_key").agg(F.count(F.lit(1)).alias("n")), "pipeline-kept")
-    single = keyed.join(kept.where("n = 1"), "_key", "left_semi")
-    repeated = keyed.join(kept.where("n > 1"), "_key", "left_semi").dropDuplicates(["_key"])
+    """Keep one document of each group that shares 80 % of its five-word runs.
+
+    Of repeated rows one stays. Null and empty texts are alike with nothing but their own
+    repeats.
+    """
+    keyed, key = _keyed(docs)
+    groups = near_dedup.near_duplicates(keyed, id=key, shingle_words=5, similarity=0.8)
+    kept = stored(groups.where("kept").groupBy(key).agg(F.count(F.lit(1)).alias("n")), "pipeline-kept")
+    single = keyed.join(kept.where("n = 1").select(key), key, "left_semi")
+    repeated = keyed.join(kept.where("n > 1").select(key), key, "left_semi").dropDuplicates([key])
     return single.union(repeated).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace live-looking credentials in the texts; widely copied examples stay."""
-    keyed = _keyed(docs)
-    found = secret_scan.scan_secrets(keyed, id="_key")
-    live = found.select("_key", F.filter("spans", lambda s: s["live"]).alias("live")).where("size(live) > 0")
-    joined = keyed.join(live.dropDuplicates(["_key"]), "_key", "left")
-    text = F.when(F.col("live").isNotNull(), secret_scan.redact(F.col("text"), F.col("live"))).otherwise(F.col("text"))
-    columns = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return joined.select(columns)
+    """Replace live-looking credentials in the texts; widely copied examples stay.
+
+    All rows stay, repeated ones too. Null texts stay null.
+    """
+    keyed, key = _keyed(docs)
+    found, live = secret_scan.scan_secrets(keyed, id=key), f"{key}_live"
+    spans = found.select(key, F.filter("spans", lambda s: s["live"]).alias(live)).where(F.size(live) > 0)
+    joined = keyed.join(spans.dropDuplicates([key]), key, "left")
+    text = F.when(F.col(live).isNotNull(), secret_scan.redact(F.col("text"), F.col(live))).otherwise(F.col("text"))
+    return joined.select([text.alias("text") if c == "text" else F.col(c) for c in docs.columns])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights."""
-    keyed = _keyed(docs)
-    mix = mixing.mix_sources(keyed, word_count(F.col("text")), id="_key", weights=(5, 2, 1), max_repeat=3)
-    copies = mix.where("copies > 0").groupBy("_key").agg(F.max("copies").alias("_copies"))
-    taken = keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    """Repeat or leave out documents so that the sources meet their target weights.
+
+    A null source is a source of its own. Texts without a word have no size, so they may go.
+    """
+    keyed, key = _keyed(docs)
+    mix = mixing.mix_sources(keyed, word_count(F.col("text")), id=key, weights=(5, 2, 1), max_repeat=3)
+    times = f"{key}_times"
+    copies = mix.where("copies > 0").groupBy(key).agg(F.max("copies").alias(times))
+    taken = keyed.join(copies, key).withColumn(f"{key}_copy", F.explode(F.sequence(F.lit(1), times)))
     return taken.select(docs.columns)
 
 
