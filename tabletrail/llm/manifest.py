@@ -150,6 +150,7 @@ def build_manifest(leaves: DataFrame, id: str, group: str, leaf: str, candidate:
     rows = leaves.select(
         F.col(group).cast("string").alias("name"), F.col(id).alias("id"), F.col(leaf).alias("node"), F.col(candidate).alias("candidate")
     )
+    rows = stored(rows, "manifest-input")  # texts are hashed once, not again to find the range of each partition
     placed = numbered(rows, ["name", "id", "node"], "manifest-rows")
     groups = placed.groupBy("name").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
     groups = numbered(groups, ["name"], "manifest-groups").select(F.col("name").alias("of"), "first", "size", F.col("place").alias("tree"))
