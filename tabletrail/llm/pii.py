@@ -106,15 +106,16 @@ def _name(plain: Column, woman: Column, attempt: Column, digest: Column) -> Colu
     It keeps the last letter, which often shows gender, and a woman's first name ends in a
     vowel in any case.
     """
-    made = F.lit(None).cast("string")
-    for script, (consonants, vowels) in reversed(_SYLLABLES.items()):
-        hard, soft = (F.translate(digest, "0123456789abcdef", letters) for letters in (consonants, vowels))
-        syllable = lambda i: F.concat(F.substr(hard, 2 * i, F.lit(1)), F.substr(soft, 2 * i + 1, F.lit(1)))
-        last = F.right(plain, F.lit(1))
-        open_end = F.instr(F.lit(vowels), last) > 0
-        end = F.concat(F.when(open_end, F.substring(hard, 1, 1)).otherwise(""), last, F.when(woman & ~open_end, vowels[0]).otherwise(""))
-        name = F.concat(F.array_join(F.transform(F.sequence(F.lit(1), attempt + 2), syllable), ""), end)
-        made = F.when(plain.rlike(script), name).otherwise(made)
+    consonants, vowels = (F.lit(letters) for letters in _SYLLABLES[""])
+    for script in filter(None, _SYLLABLES):
+        here = plain.rlike(script)
+        consonants, vowels = (F.when(here, x).otherwise(y) for x, y in zip(_SYLLABLES[script], (consonants, vowels)))
+    letter = lambda letters, i: F.substr(letters, F.conv(F.substr(digest, i, F.lit(1)), 16, 10).cast("int") + 1, F.lit(1))
+    syllables = F.transform(F.sequence(F.lit(1), attempt + 2), lambda i: F.concat(letter(consonants, 2 * i), letter(vowels, 2 * i + 1)))
+    last = F.right(plain, F.lit(1))
+    open_end = F.contains(vowels, last)
+    end = F.when(open_end, F.concat(letter(consonants, F.lit(1)), last)).when(woman, F.concat(last, F.substr(vowels, F.lit(1), F.lit(1)))).otherwise(last)
+    made = F.concat(F.array_join(syllables, ""), end)
     return F.concat(F.upper(F.substring(made, 1, 1)), F.substr(made, F.lit(2)))
 
 
@@ -129,7 +130,12 @@ def _added(kind: Column, attempt: Column, digest: Column) -> Column:
     return F.substr(added, F.lit(1), F.when(mail, attempt).otherwise(F.greatest(attempt - _SAME_LENGTH + 1, F.lit(0))))
 
 
-def surrogate(kind: Column, plain: Column, woman: Column, attempt: Column, key: str) -> Column:
+def _digest(key: str) -> Column:
+    """What decides a counterpart: a keyed hash of kind, plain entity and attempt."""
+    return F.sha2(F.concat_ws("\x1f", F.lit(key), "kind", "plain", F.col("attempt").cast("string")), 512)
+
+
+def surrogate(kind: Column, plain: Column, woman: Column, attempt: Column, digest: Column, key: str) -> Column:
     """The plain counterpart of a plain entity; ``attempt`` picks another one after a collision.
 
     Every letter or digit moves within its class by an amount that the key, the entity and
@@ -138,7 +144,6 @@ def surrogate(kind: Column, plain: Column, woman: Column, attempt: Column, key:
     four new bytes, or one of the many addresses reserved for examples if those are taken,
     and mail goes to the reserved domain ``example``. Later attempts also add characters.
     """
-    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, plain, attempt.cast("string")), 512)
     byte = lambda i: F.conv(F.substr(digest, F.pmod(i, F.lit(64)) * 2 + 1, F.lit(2)), 16, 10).cast("int")
     source = F.when(kind == "email", F.substring_index(plain, "@", 1)).otherwise(plain)
     held = F.when(kind == "phone", F.length(F.regexp_extract(source, _DIALLED_FIRST, 0))).when(
@@ -185,7 +190,9 @@ def _counterparts(entities: DataFrame, key: str) -> DataFrame:
     known = entities.groupBy("kind", "plain").agg(F.coalesce(F.max("woman"), F.lit(False)).alias("woman"))
     known = stored(known.withColumn("attempt", F.lit(0)), "pii-entities")
     while True:
-        named = known.withColumn("made", surrogate(F.col("kind"), F.col("plain"), F.col("woman"), F.col("attempt"), key))
+        parts = [F.col(c) for c in ("kind", "plain", "woman", "attempt", "digest")]
+        named = known.withColumn("digest", _digest(key)).withColumn("made", surrogate(*parts, key))
+        named = stored(named.drop("digest"), "pii-made")
         owners = named.groupBy("kind", "made").agg(F.min("plain").alias("owner"))
         real = known.select("kind", F.col("plain").alias("made"), F.lit(True).alias("real"))
         checked = named.join(owners, ["kind", "made"]).join(real, ["kind", "made"], "left")
