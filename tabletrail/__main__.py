@@ -16,7 +16,7 @@ import sys
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from tabletrail.plans import cars, cells, numbers, orders, passengers, points, ratings, staff
+from tabletrail.plans import cars, cells, numbers, orders, passengers, planning, points, ratings, staff
 from tabletrail.plans import music
 
 # Jobs taking (spark, input) and those taking (spark, input, output).
@@ -38,6 +38,11 @@ OUTPUT_JOBS = {
     "cell_upsert": cells.cell_upsert_job,
     "staff_cells_load": cells.staff_cells_load_job,
     "cell_text_export": cells.cell_text_export_job,
+    "cell_sorted_files": cells.cell_sorted_files_job,
+    "sales_trend": orders.sales_trend_job,
+    "product_demand_forecast": planning.product_demand_job,
+    "team_sales_report": planning.team_sales_job,
+    "similar_artists": music.similar_artists_job,
 }
 
 

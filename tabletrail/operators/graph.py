@@ -176,6 +176,33 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return found.join(sizes, F.col("component") == F.col("of")).select("id", "component", "component_size")
 
 
+def triangles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, neighbours, triangles, clustering`` of every vertex, ends of edges without a vertex row included.
+
+    Two vertices are neighbours if any edge joins them; direction, repeats and loops don't
+    matter. ``triangles`` counts the pairs of a vertex's neighbours that are neighbours of each
+    other, and ``clustering`` is their share of all such pairs, null with fewer than two neighbours.
+
+    Each link belongs to its end with fewer neighbours. Of m links no vertex then owns more than
+    sqrt(2 m), so even a hub linked with everyone pairs few of them, and every triangle is found
+    once, at the vertex that owns two of its sides.
+    """
+    work_root(edges.sparkSession)
+    links = edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
+    counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("neighbours")).checkpoint()
+    ends = links
+    for end in ("a", "b"):
+        ends = ends.join(counts.select(F.col("id").alias(end), F.struct("neighbours", "id").alias(f"{end}_size")), end)
+    owned = ends.select(F.least("a_size", "b_size")["id"].alias("owner"), F.greatest("a_size", "b_size")["id"].alias("other")).checkpoint()
+    pairs = owned.withColumnRenamed("other", "a").join(owned.withColumnRenamed("other", "b"), "owner").where("a < b")
+    found = pairs.join(links, ["a", "b"]).select(F.explode(F.array("owner", "a", "b")).alias("id"))
+    per_vertex = found.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    near, closed = F.coalesce("neighbours", F.lit(0)), F.coalesce("triangles", F.lit(0))
+    return edge_ends(vertices, edges).join(counts, "id", "left").join(per_vertex, "id", "left").select(
+        "id", near.alias("neighbours"), closed.alias("triangles"), F.when(near > 1, closed * 2 / (near * (near - 1))).alias("clustering")
+    )
+
+
 def _mark(links: DataFrame) -> tuple:
     """Number and checksum of links, to see whether a round changed any."""
     return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())

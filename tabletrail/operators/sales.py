@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabletrail.functions.dates import parse_order_date
 from tabletrail.functions.money import as_double, difference, line_amount, line_value, sum_amounts
 from tabletrail.functions.text import digits_or_null, normalized_label, plain_decimal_or_null
+from tabletrail.operators.hierarchy import branch_totals
 from tabletrail.operators.relational import sort_ascending
 from tabletrail.operators.stats import rows_below
 from tabletrail.session import work_root
@@ -137,6 +138,51 @@ def customer_scores(headers: DataFrame, lines: DataFrame, grades: int = 5) -> Da
     return graded
 
 
+def retention_cohorts(headers: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, with the share that orders again in later months.
+
+    ``months_later`` counts calendar months from the cohort's month. Orders without a customer
+    or a readable date are left out. A customer's distinct months are collected in one
+    aggregation, so even one with most of the orders is a single short list.
+    """
+    month = F.trunc(parse_order_date("order_date"), "month")
+    orders = headers.select("customer_code", month.alias("month")).where("customer_code is not null and month is not null")
+    customers = orders.groupBy("customer_code").agg(F.collect_set("month").alias("months"))
+    active = customers.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    number = lambda c: F.year(c) * 12 + F.month(c)
+    cohorts = active.groupBy("cohort_month", (number("month") - number("cohort_month")).alias("months_later")).agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    # Everyone in a cohort ordered in its own month.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_later", "cohort_size", "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention")
+    )
+
+
+def team_sales(staff: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Members, orders and net sales of every employee's team: the employee and all who report
+    to them, directly or through others (see :func:`~tabletrail.operators.hierarchy.branch_totals`).
+
+    Orders are summed per employee before the staff lookup.
+    """
+    handled = headers.select("order_id", "employee_id").where("employee_id is not null").join(order_totals_exact(lines), "order_id", "left")
+    own = handled.groupBy("employee_id").agg(F.count(F.lit(1)).alias("team_orders"), sum_amounts("total").alias("team_sales"))
+    members = staff.select("employee_id", "reports_to", F.lit(1).cast("bigint").alias("team_size")).join(own, "employee_id", "left")
+    members = members.withColumn("team_orders", F.coalesce("team_orders", F.lit(0)))
+    teams = branch_totals(members, "employee_id", "reports_to", {"team_size": F.sum, "team_orders": F.sum, "team_sales": sum_amounts})
+    return teams.withColumn("team_sales", F.coalesce(as_double("team_sales"), F.lit(0.0)))
+
+
+def product_months(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Quantity ordered per ``product_id`` and ``month`` (months since year 0), over lines with a
+    readable quantity whose order has a readable date."""
+    day = parse_order_date("order_date")
+    dated = headers.select("order_id", (F.year(day) * 12 + F.month(day) - 1).alias("month")).where("month is not null")
+    counted = typed_lines(lines).select("order_id", "product_id", F.col("quantity").cast("double").alias("qty")).where("qty is not null")
+    return counted.join(dated, "order_id").groupBy("product_id", "month").agg(F.sum("qty").alias("qty"))
+
+
 def sales_by_customer_year(orders_totals: DataFrame) -> DataFrame:
     """Sum of order totals per ``customer_code, order_year``."""
     return (

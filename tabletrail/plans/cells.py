@@ -13,6 +13,8 @@ from tabletrail.operators import cells
 from tabletrail.plans.results import JobResult
 from tabletrail.plans.staff import staff_name_puts
 from tabletrail.session import new_work_dir
+from tabletrail.sources import runs
+from tabletrail.sources.cell_files import read_sorted_cells, write_sorted_cells
 from tabletrail.sources.cell_store import CellTable
 from tabletrail.sources.files import write_text
 from tabletrail.sources.tables import read_table
@@ -170,3 +172,19 @@ WHERE o.row_key IS NULL OR o.version <> n.version OR o.value <> n.value
 def cell_change_feed(spark: SparkSession, base: str) -> DataFrame:
     """Every stored cell that the loads added or replaced, to update downstream copies."""
     return cells.cell_changes(read_table(spark, base, "cell_versions"))
+
+
+def cell_sorted_files_job(spark: SparkSession, base: str, output_dir: str) -> JobResult:
+    """Write the current stored cells as files of similar size in key order and read them back.
+
+    Each run writes a new folder and commits it last, so a run after a stop starts from nothing.
+    """
+    run = runs.new_run_folder(output_dir)
+    written = write_sorted_cells(cells.current_cells(stored_cells(spark, base)), f"{run}/cells")
+    runs.commit(spark, run)
+    return JobResult(table=read_sorted_cells(spark, written), outputs={"cells": written})
+
+
+def cell_sorted_files(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored cell with its place in files sorted by key, ready for a bulk load."""
+    return cell_sorted_files_job(spark, base, new_work_dir(spark, "cell_sorted_files")).table

@@ -75,6 +75,19 @@ SELECT CAST(row_number() OVER (ORDER BY hire_date, employee_id) AS INT) AS rank,
 FROM hired WHERE hire_date IS NOT NULL ORDER BY rank LIMIT 5
 """
 
+STAFF_TRIANGLES_SQL = """
+WITH near AS (
+  SELECT DISTINCT src AS a, dst AS b FROM staff_links WHERE src <> dst UNION SELECT DISTINCT dst, src FROM staff_links WHERE src <> dst),
+ids AS (SELECT employee_id AS id FROM staff UNION SELECT src FROM staff_links UNION SELECT dst FROM staff_links),
+counts AS (SELECT a AS id, CAST(count(*) AS BIGINT) AS k FROM near GROUP BY 1),
+closed AS (
+  SELECT x.a AS id, CAST(count(*) AS BIGINT) AS n
+  FROM near x JOIN near y ON x.a = y.a AND x.b < y.b JOIN near z ON z.a = x.b AND z.b = y.b GROUP BY 1)
+SELECT id, coalesce(k, 0) AS neighbours, coalesce(n, 0) AS triangles,
+       CASE WHEN k > 1 THEN coalesce(n, 0) * 2 / CAST(k * (k - 1) AS DOUBLE) END AS clustering
+FROM ids LEFT JOIN counts USING (id) LEFT JOIN closed USING (id)
+"""
+
 # Spark SQL run over the staff table registered as a view; :total_staff is bound
 # to the row count taken when the table was read.
 STAFF_IN_STATE_SPARK_SQL = """
@@ -177,6 +190,11 @@ def staff_components(spark: SparkSession, base: str) -> DataFrame:
     return graph.connected_components(staff_vertices(spark, base), staff_graph_edges(spark, base))
 
 
+def staff_triangles(spark: SparkSession, base: str) -> DataFrame:
+    """How many of each employee's contacts are linked to each other, to find close-knit groups."""
+    return graph.triangles(staff_vertices(spark, base), staff_graph_edges(spark, base))
+
+
 def first_hired_staff(spark: SparkSession, base: str) -> DataFrame:
     """The five employees hired first, ties to the smaller id; unreadable hire dates are left out."""
     staff = read_table(spark, base, "staff")
