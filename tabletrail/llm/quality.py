@@ -34,18 +34,21 @@ RULES = (
     Rule("echoed_words", "n_echoed_words", "n_words", None, 0.3),
 )
 
-# Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "it", "for", "was", "on", "are", "with", "as", "be", "this",
-    "le", "la", "les", "de", "des", "et", "un", "une", "du", "est", "que", "qui", "dans", "pour", "pas", "par",
-    "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "nicht", "ein", "eine", "sich", "auf", "dem",
-    "el", "los", "las", "y", "en", "por", "con", "una", "su", "del", "se", "no", "es", "al", "lo",
-)
+# Frequent function words by language.
+STOP_WORDS = {
+    "en": ("the", "of", "and", "to", "in", "is", "that", "it", "for", "was", "on", "are", "with", "as", "be", "this"),
+    "fr": ("le", "la", "les", "de", "des", "et", "un", "une", "du", "est", "que", "qui", "dans", "pour", "pas", "par"),
+    "de": ("der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "nicht", "ein", "eine", "sich", "auf", "dem"),
+    "es": ("el", "los", "las", "y", "en", "por", "con", "una", "su", "del", "se", "no", "es", "al", "lo"),
+}
+
+# UTF-8 bytes per character above which a text is in a script that none of these languages use.
+_OTHER_SCRIPT = 1.5
 
 _SPACE = r"[\x09-\x0D\x20]+"
 
 
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
+def measured(docs: DataFrame, text: str = "text", lang: str | None = None) -> DataFrame:
     """``docs`` with a struct column ``measures`` of long counts over the whole text.
 
     ``n_words`` (runs of characters other than space and the controls 9 to 13),
@@ -53,7 +56,8 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_dup_lines`` (those equal to an earlier one), ``n_stop_words``,
     ``n_echoed_words`` (equal to the word before), and
     ``n_repeat_words`` (words in runs of five that occur twice or more). A null text
-    counts as empty. An earlier column named ``measures`` is replaced; the names
+    counts as empty. ``n_stop_words`` is null, which breaks no rule, for texts in other scripts
+    than Latin and where the column ``lang`` names a language without stop words. An earlier column named ``measures`` is replaced; the names
     ``_words``, ``_lines``, ``_runs`` and ``_ranked`` are taken.
     """
     clean = F.coalesce(F.col(text), F.lit(""))
@@ -75,13 +79,18 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         places, F.struct(F.lit(-5).alias("last"), F.lit(0).alias("n")),
         lambda a, i: F.struct(i.alias("last"), (a["n"] + F.least(F.lit(5), i - a["last"])).alias("n")), lambda a: a["n"],
     )
+    listed = F.octet_length(clean) <= _OTHER_SCRIPT * F.length(clean)
+    if lang:
+        listed &= F.coalesce(F.col(lang).isin(*STOP_WORDS), F.lit(True))
+    stop_words = {w for words in STOP_WORDS.values() for w in words}
+    n_stop_words = F.size(F.filter("_words", lambda w: F.lower(w).isin(*sorted(stop_words))))
     counts = {
         "n_words": F.size("_words"),
         "word_chars": F.length(F.array_join("_words", "")),
         "n_symbols": F.regexp_count(clean, F.lit(r"[#*$%&|<>]")),
         "n_lines": F.size("_lines"),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-        "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))),
+        "n_stop_words": F.when(listed, n_stop_words),
         "n_echoed_words": F.size(F.filter("_words", lambda w, i: (i > 0) & (w == F.get("_words", i - 1)))),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
     }

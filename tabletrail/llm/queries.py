@@ -39,7 +39,7 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Length, symbol and repetition counts of every document, and whether it passes the quality rules."""
-    docs = quality.measured(read_input(spark, sf_dir, "documents").select("doc_id", "text"))
+    docs = quality.measured(read_input(spark, sf_dir, "documents").select("doc_id", "text", "lang"), lang="lang")
     m = F.col("measures")
     failed = (m["n_words"] < _LEAST_WORDS) | (100 * m["n_repeat_words"] > _MOST_REPEATED_PERCENT * m["n_words"])
     broken = quality.broken_rules(m)

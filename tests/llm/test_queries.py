@@ -13,9 +13,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabletrail.llm import queries
+from tabletrail.llm import quality, queries
 from tests.conftest import data_root
 from tests.llm import brute
 
@@ -132,3 +133,13 @@ def test_documents_without_personal_data(spark, base):
     assert before and not before & after
     clean = Counter((i, t) for i, t in rows if t is None or not re.search("[0-9@]", t))
     assert not clean - Counter((r.doc_id, r.text) for r in got)
+
+
+def test_stop_words_are_expected_of_listed_languages_only(spark):
+    # Sentences made up for the test: Russian, Polish, and English without function words.
+    russian = " ".join(f"{w} летом{i} рядом со старым домом" for i, w in enumerate(["Солнце", "Река", "Ветер"] * 5))
+    polish = " ".join(f"{w}{i} stoi obok starego domu" for i, w in enumerate(["Drzewo", "Kot", "Rower"] * 5))
+    rows = [(1, russian, None), (2, russian, "en"), (3, polish, "pl"), (4, polish, None), (5, polish, "en"), (6, None, None)]
+    docs = quality.measured(spark.createDataFrame(rows, "id int, text string, lang string"), lang="lang")
+    got = {r.id: r.broken for r in docs.select("id", quality.broken_rules(F.col("measures")).alias("broken")).collect()}
+    assert got == {1: [], 2: [], 3: [], 4: ["stop_words"], 5: ["stop_words"], 6: []}
