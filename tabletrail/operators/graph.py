@@ -62,8 +62,8 @@ def hierarchy_depth(df: DataFrame, id: str, parent: str) -> DataFrame:
     than its parent's; ``top`` is the node reached at depth 0. Nodes on a cycle,
     or whose chain runs into one, get null for both.
 
-    Pointer jumping: every round joins each unresolved node to the state of its
-    current ancestor, doubling the hops it covers, so a chain of length L resolves
+    Pointer jumping: every round joins the unresolved nodes alone to the state of their
+    current ancestors, doubling the hops it covers, so a chain of length L resolves
     in about log2(L) rounds, each one join of a table with one row per node. After
     ceil(log2 n) + 2 rounds a node still unresolved cannot reach a root, which is
     exact for cycles rather than a cap. Each round's state is checkpointed to the
@@ -83,19 +83,14 @@ def hierarchy_depth(df: DataFrame, id: str, parent: str) -> DataFrame:
     n = state.count()
     rounds = math.ceil(math.log2(max(n, 2))) + 2
     for _ in range(rounds):
-        if state.where(F.col("anc").isNotNull()).isEmpty():
+        pending = state.where("anc is not null")
+        if pending.isEmpty():
             break
         ahead = state.select(
             F.col("node").alias("anc"), F.col("anc").alias("anc2"), F.col("hops").alias("hops2"), F.col("top").alias("top2")
         )
-        jumped = state.join(ahead, "anc", "left")
-        pending = F.col("anc").isNotNull()
-        state = jumped.select(
-            "node",
-            F.when(pending, F.col("anc2")).alias("anc"),
-            F.when(pending, F.col("hops") + F.col("hops2")).otherwise(F.col("hops")).alias("hops"),
-            F.when(pending, F.col("top2")).otherwise(F.col("top")).alias("top"),
-        ).checkpoint(eager=True)
+        jumped = pending.join(ahead, "anc").select("node", F.col("anc2").alias("anc"), F.col("hops") + F.col("hops2"), F.col("top2"))
+        state = state.where("anc is null").union(jumped).checkpoint(eager=True)
     resolved = F.col("anc").isNull() & F.col("top").isNotNull()
     return state.select(
         F.col("node").alias(id),

@@ -99,17 +99,18 @@ def crosstab_long(df: DataFrame, row: Column | str, col: Column | str, row_name:
 
     Every value of ``row`` meets every value of ``col`` that occurs in the input
     (null is a value), with ``count`` 0 for pairs that never occur together. Counts
-    come from one grouped aggregation. For the grid, one axis is dealt into parts by
-    hash and the other copied to each part, so every part is built by itself and
-    neither axis has to fit on the driver.
+    come from one grouped aggregation. For the grid, the axis with more values is dealt
+    into parts by hash and the other copied to each part, so every part is built by itself
+    and neither axis has to fit on the driver.
     """
     pairs = df.select(_col(row).alias(row_name), _col(col).alias(col_name))
     # The pair counts are at most grid-sized; a reliable checkpoint computes them
     # in one pass over the input and serves the small reads that follow.
     work_root(df.sparkSession)
     counts = pairs.groupBy(row_name, col_name).agg(F.count(F.lit(1)).alias("count")).checkpoint(eager=True)
-    dealt = counts.select(row_name).distinct().withColumn("__part", F.pmod(F.xxhash64(row_name), F.lit(AXIS_PARTS)).cast("int"))
-    copied = counts.select(col_name).distinct().withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(AXIS_PARTS - 1))))
+    few, many = sorted([row_name, col_name], key=lambda axis: counts.select(axis).distinct().count())
+    dealt = counts.select(many).distinct().withColumn("__part", F.pmod(F.xxhash64(many), F.lit(AXIS_PARTS)).cast("int"))
+    copied = counts.select(few).distinct().withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(AXIS_PARTS - 1))))
     grid = dealt.join(copied, "__part").drop("__part")
     found = counts.select(
         F.col(row_name).alias("__row"), F.col(col_name).alias("__col"), F.col("count").alias("__count")
@@ -216,6 +217,16 @@ def rows_below(df: DataFrame, col: str) -> DataFrame:
     return placed.select(col, below.alias("below")).checkpoint()
 
 
+def frequency_ranks(df: DataFrame, col: str) -> DataFrame:
+    """Every value of a column with ``place``, from 0 for the most frequent; equal counts go by value, nulls are left out.
+
+    The values are ranked where they are, so a column with very many different ones is no problem.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg((-F.count(F.lit(1))).alias("fewer"))
+    placed = rows_below(counts.select(F.struct("fewer", col).alias("order")), "order")
+    return placed.select(f"order.{col}", F.col("below").alias("place"))
+
+
 # Types that text can have, each holding all values of those before it.
 _TEXT_TYPES = ("int", "bigint", "double", "string")
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tabletrail.functions import math as fm
 from tabletrail.functions.text import normalized_label
 from tabletrail.operators import metrics, models, relational, splits, stats
-from tabletrail.operators.models import fit_category_index
 from tabletrail.plans.workflows import classification_workflow, prepare_classification, train_classification
 from tabletrail.session import input_mark, stable_work_dir
 from tabletrail.sources.tables import read_table
@@ -108,9 +107,7 @@ def passenger_count_by_gender(spark: SparkSession, base: str) -> DataFrame:
 
 def gender_index(spark: SparkSession, base: str) -> DataFrame:
     """Numeric index of each exact gender label, most frequent first."""
-    model = fit_category_index(_passengers(spark, base), "Gender", "GenderCat")
-    labels = model.labelsArray[0]
-    return spark.createDataFrame([(g, float(i)) for i, g in enumerate(labels)], "Gender string, gender_index double")
+    return stats.frequency_ranks(_passengers(spark, base), "Gender").select("Gender", F.col("place").cast("double").alias("gender_index"))
 
 
 def classification_accuracy(spark: SparkSession, base: str) -> DataFrame:
