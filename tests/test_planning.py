@@ -6,6 +6,7 @@ import math
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,54 @@ def test_similar_artists_ranks_ties_by_id(spark):
     assert by_artist[5][0][1:] == (2, 4, 1.0) and 50 not in by_artist
 
 
+def _listeners(spark, users: int, artists: int, each: int):
+    draw = random.Random(7)
+    rows = [(u, a - 20) for u in range(users) for a in [0, *draw.sample(range(1, artists), each)]]
+    return spark.createDataFrame(rows, "user_id int, artist_id int")
+
+
+def test_similar_artists_of_listeners_dealt_to_several_tasks(spark):
+    heard = _listeners(spark, 300, 90, 12)
+    want = sorted(plays.similar_artists(heard, 10).collect())
+    by_user = defaultdict(set)
+    for r in heard.collect():
+        by_user[r.artist_id].add(r.user_id)
+    alike = {a: sorted((-len(x & y) / len(x | y), b) for b, y in by_user.items() if b != a and x & y)[:10] for a, x in by_user.items()}
+    assert [(r.artist_id, r.rank, r.similar_artist_id, -r.similarity) for r in want] == [
+        (a, i, b, s) for a in sorted(alike) for i, (s, b) in enumerate(alike[a], 1)
+    ]
+    assert sorted(plays.similar_artists(heard, 10, many=16).collect()) == want
+
+
+def test_long_lists_are_counted_in_several_goes(monkeypatch):
+    six, seven = 4 << 32 | 6, 9 << 32 | 7  # listeners and id
+    lists = [pa.record_batch({"artist": pa.array([a]), "heard": pa.array([[six, seven]])}) for a in [3 << 32 | 5] * 3 + [six] * 3]
+    whole = pa.Table.from_batches(plays._count_shared(lists, 1, 99)).to_pylist()
+    assert [tuple(r.values()) for r in whole] == [(5, 6, 7, 3), (6, 7, 13, 3)]
+    monkeypatch.setattr(plays, "PAIRS_HELD", 3)
+    goes = pa.Table.from_batches(plays._count_shared(lists, 1, 99)).to_pylist()
+    counts = defaultdict(int)
+    for r in goes:
+        counts[r["artist_id"], r["similar_artist_id"]] += r["shared"]
+    assert counts == {(5, 6): 3, (5, 7): 3, (6, 7): 3}
+
+
+def _shuffled_rows(plan) -> int:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return _shuffled_rows(plan.plan())
+    written = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(_shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_similar_artists_shuffles_lists_rather_than_pairs(spark):
+    similar = plays.similar_artists(_listeners(spark, 200, 5000, 60), 3)
+    similar.collect()
+    assert 200 * 61 < _shuffled_rows(similar._jdf.queryExecution().executedPlan()) < 200 * 61 * 60 / 2 / 2
+
+
 START, UNTIL = month_number(1997, 1), month_number(2003, 7)
 
 
