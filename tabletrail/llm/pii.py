op6_replace_pii: search texts with cheaper patterns

Symptom: op6_replace_pii spent 1284 CPU seconds per GB of documents, nearly all of it searching texts that hold no personal data.
Evidence: the two stages that search all texts took 655 of about 660 task seconds on 0.51 GB; each ran the pattern for digits, at signs and titles twice per text, and texts that passed it tried every kind at every character.
Fix: plain substring tests decide whether a text needs the search for titles or mail, texts without a digit skip the numbers, and number patterns are only tried at a digit, plus sign or bracket; matches stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 759 -> 314 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 6276 -> 1671 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 12.48 -> 12.48 GB, longest task 86 -> 22 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 0.6 GB of input CPU 328 -> 262 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -11,6 +11,9 @@ and a later "Dr Schmidt" or "Anna" still belong together.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,14 +56,15 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": rf"(?<![\d+])(?:{'|'.join(_PHONES)})(?!\d)",
 }
-_ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# Most characters can't begin a number, so one look at the first spares trying every kind there.
+_DIGITS_FIRST = "|".join(f"(?:{PATTERNS[kind]})" for kind in ("ip", "card", "ssn", "phone"))
+_NUMBER = rf"(?=[\d+(])(?:{_DIGITS_FIRST})|(?:{PATTERNS['iban']})"
+_ANY = rf"(?:{PATTERNS['email']})|{_NUMBER}"
 # A capitalised word, which is a name where a title says so.
 _WORD = r"(?<!\p{L})\p{Lu}\p{L}++"
 _WOMEN = ("Ms", "Mrs", "Frau", "Señora", "Madame", "Г-жа")
-_TITLES = "|".join((*_WOMEN, "Mr", "Dr", "Herr", "Señor", "Monsieur", "Г-н"))
-_TITLED = rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLES})\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?"
-# No entity is without a digit, an at sign or a title before a name.
-_HINT = rf"[0-9@]|(?:{_TITLES})\.? \p{{Lu}}"
+_TITLES = (*_WOMEN, "Mr", "Dr", "Herr", "Señor", "Monsieur", "Г-н")
+_TITLED = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(_TITLES)})\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?"
 
 # A character is replaced by one of its own class, which keeps script, case and sound.
 _CLASSES = (
@@ -222,11 +226,14 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     and ``_row`` are taken.
     """
     docs, none = docs.drop("entities"), F.array().cast("array<string>")
+    # Plain tests for a title, an at sign and a digit spare most texts the long patterns.
+    listed = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), 0)
+    has = lambda part: F.contains(F.col(text), F.lit(part))
+    rows = docs.withColumn("_titled", F.when(reduce(or_, map(has, _TITLES)), listed(_TITLED)).otherwise(none))
     # Where somebody is named, all capitalised words are looked at, to find later mentions.
-    listed = lambda pattern: F.coalesce(F.when(F.col(text).rlike(_HINT), F.regexp_extract_all(text, F.lit(pattern), 0)), none)
-    rows = docs.withColumn("_titled", listed(_TITLED))
     named = F.size("_titled") > 0
-    rows = rows.withColumn("_found", F.when(named, listed(f"{_ANY}|{_WORD}")).otherwise(listed(_ANY)))
+    found = F.when(named, listed(f"{_ANY}|{_WORD}")).when(has("@"), listed(_ANY)).when(F.col(text).rlike("[0-9]"), listed(_NUMBER))
+    rows = rows.withColumn("_found", found.otherwise(none))
     clean = rows.where(F.size("_found") == 0).drop("_found", "_titled").withColumn("entities", none)
     marked = stored(rows.where(F.size("_found") > 0).withColumn("_row", F.monotonically_increasing_id()), "pii-marked")
     single = marked.select("_row", F.posexplode("_found").alias("at", "entity")).withColumn("kind", _kind(F.col("entity")))

@@ -73,3 +73,20 @@ def test_long_runs_take_linear_time(spark):
     texts = ["a" * 1_000_000 + " 1", "x@" + "ab." * 100_000 + "com", "Mr " + "A" + "b" * 500_000, "Ab" * 300_000 + " Dr Bo", "1 " * 300_000, "a.b" * 300_000 + "@"]
     got = replaced(spark, texts)
     assert got[0] == texts[0] and got[4:] == texts[4:] and all(g != t for g, t in zip(got[1:4], texts[1:4]))
+
+
+def test_kinds_are_found_in_order_with_and_without_mail(spark):
+    numbers = "(030) 1234567, 10.1.2.3, DE12 3456 7890 1234 5678 90, 123-45-6789 and 4111 1111 1111 1111"
+    kinds = ["phone", "ip", "iban", "ssn", "card"]
+    texts = {numbers: kinds, f"jo@corp.example.com {numbers}": ["email", *kinds], f"Mr Bo {numbers}": ["name", *kinds],
+             "Mr Bo": ["name"], "Mr bo": [], "Drum @ 12": [], "": [], None: []}
+    docs = spark.createDataFrame([(t,) for t in texts] * 2, "text string")
+    got = pii.replace_personal_data(docs.withColumn("was", docs.text), "key").collect()
+    assert len(got) == 2 * len(texts) and all(r.entities == texts[r.was] for r in got)
+
+
+def test_one_pattern_sorts_out_texts_without_personal_data(spark):
+    docs = spark.createDataFrame([("plain",), ("call 030 1234567",)], "text string")
+    plan = pii.replace_personal_data(docs, "key")._jdf.queryExecution().optimizedPlan().toString()
+    (clean,) = [line for line in plan.splitlines() if "Filter" in line and "regexp_extract_all" in line]
+    assert clean.count("RLIKE") == 1
