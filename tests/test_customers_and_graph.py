@@ -71,6 +71,18 @@ def test_a_huge_basket_is_paired_in_parts(spark):
     assert baskets.product_pairs(df.limit(0)).count() == 0
 
 
+def test_missing_ids_and_repeated_lines_in_baskets(spark):
+    lines = [(None, 1), (None, 2), (1, None), (2, 1), (2, 2), (2, 2), (3, None), (3, 1)]
+    got = baskets.product_pairs(spark.createDataFrame(lines, "order_id bigint, product_id bigint")).collect()
+    assert [tuple(r) for r in got] == [(1, 2, 2, 3, 2, 2 * 4.0 / (3.0 * 2))]  # lines without an order are a basket too
+
+
+def test_only_huge_baskets_and_pairs_are_shuffled(spark):
+    df = spark.createDataFrame([(1, 1), (1, 2)], "order_id bigint, product_id bigint")
+    plan = baskets.product_pairs(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def _exact_ranks(ids: list[int], links: list[tuple[int, int]]) -> dict[int, float]:
     at = {v: i for i, v in enumerate(ids)}
     out = defaultdict(int)
