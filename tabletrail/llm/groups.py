@@ -80,8 +80,8 @@ def may_meet(table: pa.Table) -> np.ndarray:
 
 def roots(linked: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links, the first row of each row's connected part."""
-    out = np.full(len(linked), -1)
-    for i in range(len(linked)):
+    out = np.where(linked.any(0), -1, np.arange(len(linked)))  # most rows have no link
+    for i in np.flatnonzero(out < 0):
         if out[i] < 0:
             front = np.array([i])
             out[i] = i

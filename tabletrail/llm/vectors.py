@@ -45,7 +45,7 @@ def coded(vectors: DataFrame, id: str, embedding: str, bits: int, tables: int) -
         for batch in batches:
             classes, codes, units = [], [], []
             for row in batch.column(1):
-                v = np.array(row.as_py() if row.is_valid else [], dtype=np.float64)  # null components become nan
+                v = row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.empty(0)  # null components become nan
                 top = np.abs(v).max(initial=0)
                 if not top or not np.isfinite(top):
                     classes.append(None), codes.append(None), units.append(None)
@@ -95,23 +95,22 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", embedding: str = "embed
     met = met.select("class", "table", F.explode(meetings(F.col("group"), F.col("parts"), F.col("class"))).alias("m"))
     met = met.select("class", "table", "m.*").join(classes.select("class", "n", "codes", "vector"), "class")
 
+    nothing = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("links", pa.int64())]).empty_table()
+
     def compare(table: pa.Table) -> pa.Table:
-        classes, number = table["class"].to_pylist(), table["n"].to_numpy()
-        units = np.stack([np.frombuffer(v.as_py(), np.float64) for v in table["vector"]])
-        codes = np.stack(table["codes"].to_numpy())
+        units = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float64).reshape(len(table), -1)
         linked = may_meet(table) & (units @ units.T >= cosine)
         a, b = np.nonzero(linked)
+        if not len(a):
+            return nothing
+        number, codes = table["n"].to_numpy(), np.stack(table["codes"].to_numpy())
         new = np.ones(len(a), bool)
         for earlier in range(table["table"][0].as_py()):  # pairs that an earlier table has counted
             new &= codes[a, earlier] != codes[b, earlier]
-        links = np.bincount(a[new], number[b[new]], len(classes)).astype(np.int64)
+        links = np.bincount(a[new], number[b[new]], len(table)).astype(np.int64)
         root = roots(linked)
         some = np.flatnonzero((links > 0) | (root != np.arange(len(root))))
-        return pa.table({
-            "a": pa.array([classes[i] for i in some], pa.binary()),
-            "b": pa.array([classes[root[i]] for i in some], pa.binary()),
-            "links": pa.array(links[some], pa.int64()),
-        })
+        return pa.table({"a": table["class"].take(some), "b": table["class"].take(root[some]), "links": links[some]})
 
     found = stored(per_group(met, compare, "a binary, b binary, links bigint"), "vector-links")
     parts = connected_components(found.select("a", "b"), "vector").withColumnRenamed("node", "class")

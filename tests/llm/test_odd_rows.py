@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabletrail.llm import chat, language, mixing, near_dedup, packing, pii, quality, secret_scan, vectors, warc
+from tabletrail.llm import chat, groups, language, mixing, near_dedup, packing, pii, quality, secret_scan, vectors, warc
 from tabletrail.llm.queries import tokenizer_file, word_count
 
 # Texts made up for these tests; the credentials and the mail address are not real.
@@ -60,6 +63,25 @@ def test_vectors_that_link_with_nothing(spark):
     assert vectors.near_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_without_links_are_left_after_their_cosines(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(vectors, "per_group", lambda rows, work, schema: taken.append((rows, work)) or spark.createDataFrame([], schema))
+    monkeypatch.setattr(vectors, "roots", lambda linked: pytest.fail("nothing is linked here"))
+    circle = [(i, [math.cos(i * math.pi / 6), math.sin(i * math.pi / 6)]) for i in range(12)]
+    vectors.near_vectors(spark.createDataFrame(circle, "vec_id int, embedding array<double>"))
+    (rows, work), = taken
+    met = list(groups._runs(iter(rows.sort(*groups.KEYS).toArrow().to_batches()), groups.KEYS))
+    assert met and not any(work(group).num_rows for group in met)
+
+
+def test_first_rows_of_connected_parts():
+    linked = np.zeros((9, 9), bool)
+    for a, b in [(1, 4), (4, 7), (2, 3), (8, 5), (6, 6)]:
+        linked[a, b] = linked[b, a] = True
+    assert groups.roots(linked).tolist() == [0, 1, 2, 2, 1, 5, 6, 1, 5]
+    assert groups.roots(linked[:0, :0]).tolist() == []
+
+
 def test_pages_that_quote_archives(spark, tmp_path):
     quoted = "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\nContent-Length: 99\r\n\r\ny" + "é" * 3000
     pages = [(1, "u", "plain"), (2, "u", quoted), (3, None, None), (4, "u\r\nv", "plain"), (5, "u", "end\r\n\r\n"), (6, "u", quoted + "z")]
